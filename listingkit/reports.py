@@ -16,9 +16,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from listingkit.operators import clean, metrics, radius
-from listingkit.sources.layers import read_bronze, read_silver
-from listingkit.schemas import DEFAULT_RADIUS_KM
+from listingkit.operators import clean, history, market, metrics, quality, radius
+from listingkit.plans import bronze as bronze_plans
+from listingkit.sources import cards, pages
+from listingkit.sources.layers import read_bronze, read_silver, schema_report
+from listingkit.schemas import BRONZE_SCHEMA, DEFAULT_RADIUS_KM
 
 # Centre of the main metro market (degrees) used by the radius reports.
 CENTRE_LAT = 15.85
@@ -125,3 +127,179 @@ def explode_subcategories(spark: SparkSession, tables_dir: str) -> DataFrame:
 def category_subcategory_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Label occurrences within each category."""
     return metrics.category_subcategory_counts(silver(spark, tables_dir))
+
+
+def gold_category_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Silver listings per category, stamped with the run time (not stored)."""
+    return metrics.category_counts(silver(spark, tables_dir), RUN_TIME)
+
+
+def gold_subcategory_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Label occurrences across silver, stamped with the run time (not stored)."""
+    return metrics.subcategory_counts(silver(spark, tables_dir), RUN_TIME)
+
+
+def gold_price_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Silver with running averages and unit prices (not stored)."""
+    return metrics.price_metrics(silver(spark, tables_dir), RUN_TIME)
+
+
+# --- market summaries over silver -------------------------------------------
+
+
+def furnished_share_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return market.furnished_share_by_category(silver(spark, tables_dir))
+
+
+def bedroom_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return market.bedroom_distribution(silver(spark, tables_dir))
+
+
+def year_built_decades(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return market.year_built_decades(silver(spark, tables_dir))
+
+
+def price_outliers_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return market.price_outliers_by_category(silver(spark, tables_dir))
+
+
+def category_price_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return market.category_price_stats(silver(spark, tables_dir))
+
+
+def price_per_area_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return market.price_per_area_by_category(silver(spark, tables_dir))
+
+
+def price_per_area_by_subdivision(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return market.price_per_area_by_subdivision(silver(spark, tables_dir))
+
+
+def top_listings_by_price(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return market.top_listings_by_price(silver(spark, tables_dir), k=10)
+
+
+def top_subdivisions_by_price(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return market.top_subdivisions_by_price(silver(spark, tables_dir), k=20, min_listings=5)
+
+
+def new_development_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return market.new_development_share(silver(spark, tables_dir))
+
+
+def subcategory_pair_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return market.subcategory_pair_counts(silver(spark, tables_dir))
+
+
+def running_avg_price_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return market.running_avg_price_by_category(silver(spark, tables_dir))
+
+
+def rolling_avg_price_7d(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return market.rolling_avg_price_7d(silver(spark, tables_dir))
+
+
+def listing_density_grid(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return market.listing_density_grid(silver(spark, tables_dir))
+
+
+def cross_sku_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return market.cross_sku_duplicates(silver(spark, tables_dir))
+
+
+# --- listing history over bronze --------------------------------------------
+
+
+def daily_price_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return history.daily_price_index(bronze(spark, tables_dir))
+
+
+def daily_new_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return history.daily_new_listings(bronze(spark, tables_dir))
+
+
+def days_on_market(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return history.days_on_market(bronze(spark, tables_dir))
+
+
+def relisted_after_gap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return history.relisted_after_gap(bronze(spark, tables_dir), min_gap_days=14)
+
+
+def weekly_active_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return history.weekly_active_listings(bronze(spark, tables_dir))
+
+
+def sku_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return history.sku_conflicts(bronze(spark, tables_dir))
+
+
+def sku_price_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return history.sku_price_changes(bronze(spark, tables_dir))
+
+
+def sku_price_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return history.sku_price_history(bronze(spark, tables_dir))
+
+
+# --- data quality -------------------------------------------------------------
+
+
+def bronze_field_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.bronze_field_profile(bronze(spark, tables_dir))
+
+
+def cast_failure_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.cast_failure_report(bronze(spark, tables_dir))
+
+
+def geo_point_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.geo_point_anomalies(bronze(spark, tables_dir))
+
+
+def search_point_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.search_point_check(table(spark, tables_dir, "search_points"))
+
+
+def bronze_schema_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored bronze table's columns against the declared bronze schema."""
+    stored = table(spark, tables_dir, "bronze_listings")
+    return schema_report(spark, stored, BRONZE_SCHEMA)
+
+
+# --- pages --------------------------------------------------------------------
+
+
+def _pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return pages.scan_pages(spark, f"{tables_dir.rstrip('/')}/listing_pages.parquet", ("fetched_at",))
+
+
+def page_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored pages projected to the declared page columns."""
+    return pages.scan_pages(spark, f"{tables_dir.rstrip('/')}/listing_pages.parquet")
+
+
+def page_status_split(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return pages.page_status_flags(page_scan(spark, tables_dir))
+
+
+def failed_pages_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return pages.failed_pages_report(_pages(spark, tables_dir))
+
+
+def page_status_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return pages.page_status_summary(_pages(spark, tables_dir))
+
+
+def cards_per_page(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cards and cards with a listing block on every successfully fetched page."""
+    ok = bronze_plans.distinct_ok_pages(_pages(spark, tables_dir))
+    per_page = cards.page_cards(ok, ("url", "fetched_at")).dropDuplicates(["page_id"])
+    return cards.card_counts(per_page, ("url", "fetched_at"))
+
+
+def listing_card_extract(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Listing-block attributes of every card on every successfully fetched page."""
+    ok = bronze_plans.distinct_ok_pages(_pages(spark, tables_dir))
+    per_page = cards.page_cards(ok).dropDuplicates(["page_id"])
+    return cards.explode_cards(per_page)
