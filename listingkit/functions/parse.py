@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 _NUMBER = r"[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?"
 _LENIENT_NUMBER = rf"^\s*({_NUMBER})\s*$"
 # The words a number parser accepts for the non-finite values.
-_NON_FINITE = r"^\s*([+-]?)(nan|inf|infinity)\s*$"
+_NON_FINITE = r"(?i)^\s*([+-]?)(nan|inf|infinity)\s*$"
 # A plain decimal (no exponent) with optional sign and white space; the
 # integer part and the sign are captured for truncation.
 _PLAIN_DECIMAL = r"^\s*([+-]?)([0-9]*)(?:\.[0-9]*)?\s*$"
@@ -103,18 +103,17 @@ def parse_number_list(c: Column | str) -> Column:
 
 
 def split_geo_point(c: Column | str) -> tuple[Column, Column]:
-    """Latitude (element 0) and longitude (element 1) of a geo point.
+    """Latitude (element 0) and longitude (element 1) of an ``array<double>`` geo point.
 
-    Accepts an ``array<double>`` or coordinate text (``'14.5,121'`` or
-    ``'[14.5,121]'``).  Missing elements give NULL; no range check and no
-    reordering is done.
+    Missing elements give NULL; no range check and no reordering is done.
+    Geo points stored as text go through :func:`split_geo_text` instead.
     """
     c = _col(c)
     return F.get(c, 0), F.get(c, 1)
 
 
 def split_geo_text(c: Column | str) -> tuple[Column, Column]:
-    """As :func:`split_geo_point`, for geo points stored as text."""
+    """As :func:`split_geo_point`, for text such as ``'14.5,121'`` or ``'[14.5,121]'``."""
     parts = F.split(F.translate(_col(c), "[]", ""), ",")
     return (
         F.trim(F.get(parts, 0)).try_cast("double"),
