@@ -16,10 +16,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from listingkit.operators import clean, history, market, metrics, quality, radius
+from listingkit.operators import clean, history, market, metrics, quality, radius, search
 from listingkit.plans import bronze as bronze_plans
-from listingkit.sources import cards, pages
-from listingkit.sources.layers import read_bronze, read_silver, schema_report
+from listingkit.plans import gold as gold_plans
+from listingkit.plans import refresh as refresh_plans
+from listingkit.plans import silver as silver_plans
+from listingkit.plans import storage
+from listingkit.sources import cards, layers, pages
+from listingkit.sources.layers import read_bronze, read_silver, schema_report, write_layer
 from listingkit.schemas import BRONZE_SCHEMA, DEFAULT_RADIUS_KM
 
 # Centre of the main metro market (degrees) used by the radius reports.
@@ -29,6 +33,8 @@ RADIUS_KM = DEFAULT_RADIUS_KM
 # Processing time and ingestion day stamped by the stored runs.
 RUN_TIME = "2026-09-02 00:00:00"
 RUN_DAY = "2026-09-02"
+# Day at whose end silver is rebuilt by the point-in-time report.
+AS_OF_DAY = "2026-06-01"
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -111,11 +117,6 @@ def split_geo_point(spark: SparkSession, tables_dir: str) -> DataFrame:
     return clean.add_coordinates(b).select("date_ingested", "page_id", "pos", "latitude", "longitude")
 
 
-def silver_listings_build(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Silver built from stored bronze (not written; see the stored-run jobs)."""
-    return clean.build_silver(bronze(spark, tables_dir), RUN_TIME)
-
-
 # --- gold metrics and counts -------------------------------------------------
 
 
@@ -129,21 +130,6 @@ def category_subcategory_counts(spark: SparkSession, tables_dir: str) -> DataFra
     return metrics.category_subcategory_counts(silver(spark, tables_dir))
 
 
-def gold_category_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Silver listings per category, stamped with the run time (not stored)."""
-    return metrics.category_counts(silver(spark, tables_dir), RUN_TIME)
-
-
-def gold_subcategory_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Label occurrences across silver, stamped with the run time (not stored)."""
-    return metrics.subcategory_counts(silver(spark, tables_dir), RUN_TIME)
-
-
-def gold_price_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Silver with running averages and unit prices (not stored)."""
-    return metrics.price_metrics(silver(spark, tables_dir), RUN_TIME)
-
-
 # --- market summaries over silver -------------------------------------------
 
 
@@ -303,3 +289,141 @@ def listing_card_extract(spark: SparkSession, tables_dir: str) -> DataFrame:
     ok = bronze_plans.distinct_ok_pages(_pages(spark, tables_dir))
     per_page = cards.page_cards(ok).dropDuplicates(["page_id"])
     return cards.explode_cards(per_page)
+
+
+# --- stored runs ----------------------------------------------------------------
+
+
+def _run_root(spark: SparkSession, name: str) -> str:
+    return storage.new_location(spark, name)
+
+
+def _stored_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _pages(spark, tables_dir)
+
+
+def bronze_listings_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Parse the stored pages into a new bronze table (and failed-pages table); read it back."""
+    root = _run_root(spark, "bronze_listings_load")
+    bronze_plans.load_bronze(_stored_pages(spark, tables_dir), f"{root}/bronze", f"{root}/failed_pages", RUN_DAY)
+    return read_bronze(spark, f"{root}/bronze")
+
+
+def _last_fetch_day(pages_df: DataFrame):
+    return pages_df.where(pages.is_ok()).agg(F.max(F.to_date("fetched_at"))).first()[0]
+
+
+def bronze_day_append(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Replace the last fetch day of a day-partitioned copy of bronze with that day's pages."""
+    root = _run_root(spark, "bronze_day_append")
+    path = f"{root}/bronze"
+    bronze_plans.create_day_partitioned_bronze(bronze(spark, tables_dir), path)
+    page_df = _stored_pages(spark, tables_dir)
+    bronze_plans.append_bronze_day(page_df, path, _last_fetch_day(page_df))
+    return bronze_plans.read_day_partitioned_bronze(spark, path)
+
+
+def bronze_exact_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Compact a stored copy of bronze in place, removing pages appended twice."""
+    root = _run_root(spark, "bronze_exact_dedup")
+    path = f"{root}/bronze"
+    write_layer(bronze(spark, tables_dir), path)
+    bronze_plans.compact_bronze(spark, path)
+    return read_bronze(spark, path)
+
+
+def silver_listings_build(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Build silver from stored bronze, write it, and read it back."""
+    root = _run_root(spark, "silver_listings_build")
+    silver_plans.silver_job(spark, f"{tables_dir.rstrip('/')}/bronze_listings.parquet", f"{root}/silver", RUN_TIME)
+    return read_silver(spark, f"{root}/silver")
+
+
+def silver_listings_notebook_build(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The alternative silver profile of stored bronze."""
+    return clean.build_silver_notebook(bronze(spark, tables_dir), RUN_DAY, RUN_TIME)
+
+
+def silver_as_of_date(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Silver as it stood at the end of AS_OF_DAY, rebuilt from the bronze history."""
+    return silver_plans.silver_as_of(bronze(spark, tables_dir), AS_OF_DAY, RUN_TIME)
+
+
+def silver_merge_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Upsert the last bronze day into a stored copy of silver; read the result back."""
+    root = _run_root(spark, "silver_merge_day")
+    path = f"{root}/silver"
+    write_layer(silver(spark, tables_dir), path)
+    b = bronze(spark, tables_dir)
+    last_day = b.agg(F.max("date_ingested")).first()[0]
+    silver_plans.merge_silver_day(spark, path, b, last_day, RUN_TIME)
+    return read_silver(spark, path)
+
+
+def gold_price_metrics_build(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store the gold price metrics of stored silver; read them back."""
+    root = _run_root(spark, "gold_price_metrics_build")
+    write_layer(metrics.price_metrics(silver(spark, tables_dir), RUN_TIME), f"{root}/gold_price_metrics")
+    return spark.read.parquet(f"{root}/gold_price_metrics")
+
+
+def gold_category_counts_build(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store the category counts of stored silver; read them back."""
+    root = _run_root(spark, "gold_category_counts_build")
+    write_layer(metrics.category_counts(silver(spark, tables_dir), RUN_TIME), f"{root}/gold_category_counts")
+    return spark.read.parquet(f"{root}/gold_category_counts")
+
+
+def gold_subcategory_counts_build(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store the label counts of stored silver; read them back."""
+    root = _run_root(spark, "gold_subcategory_counts_build")
+    write_layer(metrics.subcategory_counts(silver(spark, tables_dir), RUN_TIME), f"{root}/gold_subcategory_counts")
+    return spark.read.parquet(f"{root}/gold_subcategory_counts")
+
+
+def gold_layer_build(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write all three gold tables from stored silver and return the radius average."""
+    root = _run_root(spark, "gold_layer_build")
+    return gold_plans.gold_job(
+        spark,
+        f"{tables_dir.rstrip('/')}/silver_listings.parquet",
+        gold_plans.GoldPaths.under(root),
+        CENTRE_LAT,
+        CENTRE_LON,
+        RADIUS_KM,
+        RUN_TIME,
+    )
+
+
+def listing_layers_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pages to bronze, silver and gold in one run; the radius average of the new silver."""
+    root = _run_root(spark, "listing_layers_refresh")
+    return refresh_plans.refresh_layers(
+        spark,
+        _stored_pages(spark, tables_dir),
+        refresh_plans.LayerPaths.under(root),
+        CENTRE_LAT,
+        CENTRE_LON,
+        RADIUS_KM,
+        RUN_DAY,
+        RUN_TIME,
+    )
+
+
+def layer_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write stored silver to a new path as unpartitioned Parquet and read it back."""
+    root = _run_root(spark, "layer_sink")
+    return layers.write_and_read_back(spark, silver(spark, tables_dir), f"{root}/silver")
+
+
+# --- buyer searches -------------------------------------------------------------
+
+
+def radius_price_by_point(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Listings and mean price within every valid search centre's radius."""
+    return search.radius_price_by_point(silver(spark, tables_dir), table(spark, tables_dir, "search_points"))
+
+
+def nearest_listings_top_k(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five listings nearest to every valid search centre."""
+    return search.nearest_listings(silver(spark, tables_dir), table(spark, tables_dir, "search_points"), k=5)
