@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from listingkit.operators import clean, history, market, metrics, quality, radius, search
+from listingkit.operators import approx, clean, groups, history, market, metrics, models, quality, radius, search
 from listingkit.plans import bronze as bronze_plans
 from listingkit.plans import gold as gold_plans
 from listingkit.plans import refresh as refresh_plans
@@ -427,3 +427,41 @@ def radius_price_by_point(spark: SparkSession, tables_dir: str) -> DataFrame:
 def nearest_listings_top_k(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The five listings nearest to every valid search centre."""
     return search.nearest_listings(silver(spark, tables_dir), table(spark, tables_dir, "search_points"), k=5)
+
+
+# --- approximate summaries and property groups ----------------------------------
+
+
+def approx_distinct_skus_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approx.approx_distinct_skus_daily(bronze(spark, tables_dir))
+
+
+def approx_price_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approx.approx_price_quantiles(silver(spark, tables_dir))
+
+
+def approx_top_subdivisions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approx.approx_top_subdivisions(bronze(spark, tables_dir))
+
+
+def duplicate_listing_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return groups.duplicate_listing_groups(bronze(spark, tables_dir))
+
+
+# --- models ---------------------------------------------------------------------
+
+
+def price_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return models.price_model(silver(spark, tables_dir))
+
+
+def category_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return models.category_model(silver(spark, tables_dir))
+
+
+def price_anomaly_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return models.price_anomaly_model(silver(spark, tables_dir))
+
+
+def listing_geo_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return models.listing_geo_clusters(silver(spark, tables_dir), k=8)
