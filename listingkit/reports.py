@@ -23,6 +23,7 @@ from listingkit.plans import refresh as refresh_plans
 from listingkit.plans import silver as silver_plans
 from listingkit.plans import storage
 from listingkit.sources import cards, layers, pages
+from listingkit.streaming import streams
 from listingkit.sources.layers import read_bronze, read_silver, schema_report, write_layer
 from listingkit.schemas import BRONZE_SCHEMA, DEFAULT_RADIUS_KM
 
@@ -465,3 +466,50 @@ def price_anomaly_model(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def listing_geo_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
     return models.listing_geo_clusters(silver(spark, tables_dir), k=8)
+
+
+# --- streams --------------------------------------------------------------------
+# Each report runs its stream over the stored table until everything available
+# has been processed, then returns the sink's current state.
+
+
+def pages_to_bronze_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    root = _run_root(spark, "pages_to_bronze_stream")
+    streams.pages_to_bronze_stream(
+        spark, f"{tables_dir.rstrip('/')}/listing_pages.parquet", f"{root}/bronze", f"{root}/failed_pages", f"{root}/_checkpoint"
+    )
+    return streams.read_stream_bronze(spark, f"{root}/bronze")
+
+
+def silver_listings_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    root = _run_root(spark, "silver_listings_stream")
+    streams.silver_listings_stream(
+        spark, f"{tables_dir.rstrip('/')}/bronze_listings.parquet", f"{root}/silver", f"{root}/_checkpoint"
+    )
+    return streams.read_stream_silver(spark, f"{root}/silver")
+
+
+def category_counts_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    root = _run_root(spark, "category_counts_stream")
+    streams.category_counts_stream(spark, f"{tables_dir.rstrip('/')}/bronze_listings.parquet", root)
+    return streams.read_latest(spark, f"{root}/category_counts")
+
+
+def radius_average_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    root = _run_root(spark, "radius_average_stream")
+    streams.radius_average_stream(
+        spark, f"{tables_dir.rstrip('/')}/bronze_listings.parquet", root, CENTRE_LAT, CENTRE_LON, RADIUS_KM
+    )
+    return streams.read_latest(spark, f"{root}/radius_average")
+
+
+def daily_listing_counts_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    root = _run_root(spark, "daily_listing_counts_stream")
+    streams.daily_listing_counts_stream(spark, f"{tables_dir.rstrip('/')}/bronze_listings.parquet", root)
+    return streams.read_daily_listing_counts(spark, root)
+
+
+def fetch_status_windows_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    root = _run_root(spark, "fetch_status_windows_stream")
+    streams.fetch_status_windows_stream(spark, f"{tables_dir.rstrip('/')}/listing_pages.parquet", root)
+    return spark.read.parquet(f"{root}/windows")
