@@ -48,19 +48,21 @@ def distinct_ok_pages(pages: DataFrame) -> DataFrame:
     return ok.where(F.col("html").isNotNull())
 
 
-def pages_to_bronze(pages: DataFrame, ingest_date: dt.date | str | Column | None = None) -> DataFrame:
+def pages_to_bronze(pages: DataFrame, ingest_date: dt.date | str | None = None, day_from_fetch: bool = False) -> DataFrame:
     """Bronze rows for the successfully fetched pages, one per card with a block.
 
     Each page_id is parsed once even when its fetch was stored twice (copies
-    are identical, so one parsed copy per page_id is kept).
-    ``ingest_date`` is a day, a column expression over the pages (for
-    example the fetch date), or None for today.
+    are identical, so one parsed copy per page_id is kept).  Rows are dated
+    ``ingest_date`` (today when None), or with the calendar date of the
+    page's ``fetched_at`` when ``day_from_fetch`` is set.  The date is applied
+    after parsing, so only page_id, html (and fetched_at) reach Python.
     """
-    day = ingest_date if isinstance(ingest_date, Column) else date_value(ingest_date)
-    ok = distinct_ok_pages(pages).withColumn("date_ingested", day.cast("date"))
-    per_page = page_cards(ok, ("date_ingested",)).dropDuplicates(["page_id"])
-    cards = explode_cards(per_page, ("date_ingested",))
-    return listing_fields(cards, ("page_id", "pos", "date_ingested")).select(*BRONZE_COLUMNS)
+    carry = ("fetched_at",) if day_from_fetch else ()
+    per_page = page_cards(distinct_ok_pages(pages), carry).dropDuplicates(["page_id"])
+    cards = explode_cards(per_page, carry)
+    day = F.to_date("fetched_at") if day_from_fetch else date_value(ingest_date)
+    rows = listing_fields(cards, ("page_id", "pos", *carry)).withColumn("date_ingested", day.cast("date"))
+    return rows.select(*BRONZE_COLUMNS)
 
 
 def load_bronze(

@@ -119,7 +119,7 @@ def pages_to_bronze_stream(
         pages = pages.persist()
         try:
             pages.select("page_id").write.mode("overwrite").parquet(_batch_path(ledger_root, batch_id))
-            rows = pages_to_bronze(pages, F.to_date("fetched_at"))
+            rows = pages_to_bronze(pages, day_from_fetch=True)
             rows.write.mode("overwrite").parquet(_batch_path(f"{bronze_root.rstrip('/')}/rows", batch_id))
             pages.where(~is_ok()).select("page_id", "url", "status_code", "fetched_at", "html").write.mode(
                 "overwrite"
