@@ -17,7 +17,7 @@ from listingkit.schemas import NOTEBOOK_SILVER_COLUMNS, SILVER_COLUMNS
 
 # Pages per index bucket.  A bucket holds at most this many pages of one
 # day, each with a bounded number of cards.
-PAGE_BUCKET_WIDTH = 256
+PAGE_BUCKET_WIDTH = 2048
 
 
 def timestamp_value(now: dt.datetime | str | None) -> Column:

@@ -10,9 +10,10 @@ same buckets):
    aggregated with map-side combine;
 2. exclusive prefix totals are taken over that summary, which has one row per
    bucket rather than per listing row;
-3. the summary is joined back (adaptive execution broadcasts it when it is
-   small and falls back to a shuffle join when it is not) and a window
-   *partitioned by bucket* finishes the numbering or running totals.
+3. a window *partitioned by bucket* finishes the numbering or running totals,
+   and the summary is joined back on the same bucket columns (adaptive
+   execution broadcasts it when it is small; otherwise the join reuses the
+   window's hash partitioning, so only the small side is shuffled).
 
 Bucket size is bounded by construction (a bucket holds a bounded range of
 pages or indexes of one day), so no task sees more than that many rows.
@@ -24,22 +25,42 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 _BUCKET_PREFIX = "__bucket_"
 
 
-def _bucket_frame(df: DataFrame, buckets: Sequence[Column]) -> tuple[DataFrame, list[str]]:
-    names = [f"{_BUCKET_PREFIX}{i}" for i in range(len(buckets))]
-    return df.withColumns(dict(zip(names, buckets))), names
+def _placeholder(dtype: T.DataType) -> Column:
+    """A constant of ``dtype`` standing in for NULL next to an is-NULL flag."""
+    if isinstance(dtype, T.StringType):
+        return F.lit("")
+    if isinstance(dtype, T.DateType):
+        return F.lit("1970-01-01").cast("date")
+    if isinstance(dtype, (T.TimestampType, T.TimestampNTZType)):
+        return F.lit("1970-01-01 00:00:00").cast(dtype)
+    if isinstance(dtype, T.BooleanType):
+        return F.lit(False)
+    return F.lit(0).cast(dtype)
 
 
-def _null_safe_join(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
-    renamed = right.select(*[F.col(k).alias(f"{k}_r") for k in keys], *[c for c in right.columns if c not in keys])
-    cond = None
-    for k in keys:
-        term = left[k].eqNullSafe(renamed[f"{k}_r"])
-        cond = term if cond is None else cond & term
-    return left.join(renamed, cond, "inner").drop(*[f"{k}_r" for k in keys])
+def _keyed(df: DataFrame, exprs: list[Column], prefix: str) -> tuple[DataFrame, list[str], list[Column]]:
+    """Add each key as an is-NULL flag and a NULL-free value column.
+
+    Joining and partitioning on these plain columns treats NULL as a value of
+    its own, and lets the join reuse the window's hash partitioning instead
+    of shuffling the large side again.  Returns the frame, the new column
+    names and the ascending (NULLs first) ordering over them.
+    """
+    names, order = [], []
+    for i, expr in enumerate(exprs):
+        raw = f"{prefix}{i}_raw"
+        df = df.withColumn(raw, expr)
+        dtype = df.schema[raw].dataType
+        flag, value = f"{prefix}{i}_n", f"{prefix}{i}_v"
+        df = df.withColumns({flag: F.col(raw).isNull(), value: F.coalesce(F.col(raw), _placeholder(dtype))}).drop(raw)
+        names += [flag, value]
+        order += [F.col(flag).desc(), F.col(value).asc()]
+    return df, names, order
 
 
 def global_row_index(
@@ -52,19 +73,17 @@ def global_row_index(
 
     ``buckets`` are expressions whose lexicographic order agrees with the
     order of ``order_by`` (for example ``date_ingested`` and
-    ``floor(page_id / 256)`` for an order by date, page and position).  Rows
+    ``floor(page_id / 2048)`` for an order by date, page and position).  Rows
     that tie on every ``order_by`` column receive consecutive numbers in an
     unspecified order.
     """
-    framed, keys = _bucket_frame(df, buckets)
+    framed, keys, key_order = _keyed(df, list(buckets), _BUCKET_PREFIX)
     counts = framed.groupBy(*keys).agg(F.count(F.lit(1)).alias("__n"))
-    prior = Window.orderBy(*[F.col(k).asc_nulls_first() for k in keys]).rowsBetween(
-        Window.unboundedPreceding, -1
-    )
+    prior = Window.orderBy(*key_order).rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(*keys, F.coalesce(F.sum("__n").over(prior), F.lit(0)).alias("__start"))
     local = Window.partitionBy(*keys).orderBy(*[F.col(c).asc_nulls_first() for c in order_by])
     numbered = framed.withColumn("__local", F.row_number().over(local))
-    out = _null_safe_join(numbered, offsets, keys)
+    out = numbered.join(offsets, keys)
     out = out.withColumn(name, (F.col("__start") + F.col("__local") - 1).cast("long"))
     return out.drop("__start", "__local", *keys)
 
@@ -87,22 +106,18 @@ def running_means(
     measure to an output column holding its running non-NULL count.
     """
     with_counts = with_counts or {}
-    keyed = list(partition_by)
-    framed, bkeys = _bucket_frame(df, buckets)
+    framed, pkeys, _ = _keyed(df, [F.col(c) for c in partition_by], "__part_")
+    framed, bkeys, bucket_order = _keyed(framed, list(buckets), _BUCKET_PREFIX)
+    keys = pkeys + bkeys
     vals = {f"__v{i}": expr for i, expr in enumerate(measures.values())}
     framed = framed.withColumns(vals)
     aggs = []
     for v in vals:
         aggs += [F.sum(v).alias(f"{v}_s"), F.count(v).alias(f"{v}_c")]
-    summary = framed.groupBy(*keyed, *bkeys).agg(*aggs)
-    prior = (
-        Window.partitionBy(*keyed)
-        .orderBy(*[F.col(k).asc_nulls_first() for k in bkeys])
-        .rowsBetween(Window.unboundedPreceding, -1)
-    )
+    summary = framed.groupBy(*keys).agg(*aggs)
+    prior = Window.partitionBy(*pkeys).orderBy(*bucket_order).rowsBetween(Window.unboundedPreceding, -1)
     offsets = summary.select(
-        *keyed,
-        *bkeys,
+        *keys,
         *[
             F.coalesce(F.sum(F.coalesce(f"{v}_s", F.lit(0.0))).over(prior), F.lit(0.0)).alias(f"{v}_ps")
             for v in vals
@@ -110,7 +125,7 @@ def running_means(
         *[F.coalesce(F.sum(f"{v}_c").over(prior), F.lit(0)).alias(f"{v}_pc") for v in vals],
     )
     local = (
-        Window.partitionBy(*keyed, *bkeys)
+        Window.partitionBy(*keys)
         .orderBy(*[F.col(c).asc_nulls_first() for c in order_by])
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
@@ -120,7 +135,7 @@ def running_means(
             **{f"{v}_lc": F.count(v).over(local) for v in vals},
         }
     )
-    out = _null_safe_join(framed, offsets, keyed + bkeys)
+    out = framed.join(offsets, keys)
     results = {}
     for out_name, v in zip(measures.keys(), vals):
         total_c = F.col(f"{v}_pc") + F.col(f"{v}_lc")
@@ -129,7 +144,7 @@ def running_means(
         if out_name in with_counts:
             results[with_counts[out_name]] = total_c.cast("long")
     out = out.withColumns(results)
-    drop = list(vals) + bkeys
+    drop = list(vals) + keys
     for v in vals:
         drop += [f"{v}_ps", f"{v}_pc", f"{v}_ls", f"{v}_lc"]
     return out.drop(*drop)

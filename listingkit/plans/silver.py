@@ -16,7 +16,7 @@ from listingkit.operators.ordering import global_row_index
 from listingkit.sources.layers import check_schema, conform, read_bronze, write_layer
 from listingkit.schemas import BRONZE_SCHEMA, SILVER_COLUMNS, SILVER_SCHEMA
 
-PAGE_BUCKET_WIDTH = 256
+PAGE_BUCKET_WIDTH = 2048
 
 
 def silver_job(spark: SparkSession, bronze_path: str, silver_path: str, now=None, mode: str = "errorifexists") -> None:

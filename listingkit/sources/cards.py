@@ -15,6 +15,7 @@ tokenizer: one pass per page, no shuffle, and only ``page_id`` and ``html``
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
@@ -30,7 +31,11 @@ VOID_ELEMENTS = frozenset(
     ["area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"]
 )
 
-CARDS_TYPE = T.ArrayType(T.MapType(T.StringType(), T.StringType()))
+# Cards leave Python as JSON text (one string per card, NULL without a
+# block) and become maps on the JVM side, which is much cheaper than
+# converting nested maps through Arrow.
+CARDS_TEXT_TYPE = T.ArrayType(T.StringType())
+ATTRS_TYPE = T.MapType(T.StringType(), T.StringType())
 
 
 class _CardScanner(HTMLParser):
@@ -100,20 +105,30 @@ def page_cards(
     """
     carry = tuple(carry)
     inp = pages.select("page_id", *carry, "html")
+    # Parsing is CPU-bound Python: when the input arrives in fewer splits than
+    # the cluster has cores (a small table in one file), spread the pages out
+    # first.  Large inputs already come in many splits and are not shuffled.
+    parallelism = pages.sparkSession.sparkContext.defaultParallelism
+    if inp.rdd.getNumPartitions() < parallelism:
+        inp = inp.repartition(parallelism)
     out_schema = T.StructType(
         [T.StructField("page_id", T.LongType())]
         + [inp.schema[c] for c in carry]
-        + [T.StructField("cards", CARDS_TYPE)]
+        + [T.StructField("cards", CARDS_TEXT_TYPE)]
     )
 
     def parse(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            cards = [scan_cards(h, card_class, info_class) for h in batch["html"]]
             out = batch.drop(columns=["html"])
-            out["cards"] = cards
+            out["cards"] = [
+                [None if c is None else json.dumps(c) for c in scan_cards(h, card_class, info_class)]
+                for h in batch["html"]
+            ]
             yield out
 
-    return inp.mapInPandas(parse, out_schema)
+    parsed = inp.mapInPandas(parse, out_schema)
+    as_maps = F.transform("cards", lambda c: F.from_json(c, ATTRS_TYPE))
+    return parsed.withColumn("cards", as_maps)
 
 
 def explode_cards(per_page: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
