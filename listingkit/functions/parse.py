@@ -19,7 +19,7 @@ _LENIENT_NUMBER = rf"^\s*({_NUMBER})\s*$"
 _NON_FINITE = r"(?i)^\s*([+-]?)(nan|inf|infinity)\s*$"
 # A plain decimal (no exponent) with optional sign and white space; the
 # integer part and the sign are captured for truncation.
-_PLAIN_DECIMAL = r"^\s*([+-]?)([0-9]*)(?:\.[0-9]*)?\s*$"
+_INT_HEAD = r"^\s*([+-]?[0-9]*)"
 _PLAIN_DECIMAL_CHECK = r"^\s*[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)\s*$"
 
 
@@ -32,10 +32,11 @@ def lenient_double(c: Column | str) -> Column:
 
     Surrounding white space is ignored; sign, decimal point and exponent are
     allowed; ``NaN`` and ``Infinity`` keep their meaning; anything else
-    (``N/A``, ``''``, ``1,200``, ``120 sqm``) gives NULL.
+    (``N/A``, ``''``, ``1,200``, ``120 sqm``, ``5d``) gives NULL.  One pattern
+    check decides the common case; Spark's own string-to-double cast (which
+    ignores surrounding white space) then converts the text.
     """
     c = _col(c)
-    number = F.regexp_extract(c, _LENIENT_NUMBER, 1)
     word = F.lower(F.regexp_extract(c, _NON_FINITE, 2))
     sign = F.regexp_extract(c, _NON_FINITE, 1)
     non_finite = (
@@ -43,11 +44,7 @@ def lenient_double(c: Column | str) -> Column:
         .when((word != "") & (sign == "-"), F.lit(float("-inf")))
         .when(word != "", F.lit(float("inf")))
     )
-    return (
-        F.when(c.isNull(), F.lit(None).cast("double"))
-        .when(number != "", number.try_cast("double"))
-        .otherwise(non_finite)
-    )
+    return F.when(c.rlike(_LENIENT_NUMBER), c.try_cast("double")).otherwise(non_finite)
 
 
 def truncating_int(c: Column | str) -> Column:
@@ -58,11 +55,9 @@ def truncating_int(c: Column | str) -> Column:
     taken from the text itself, so no precision is lost on long numbers.
     """
     c = _col(c)
-    ok = c.rlike(_PLAIN_DECIMAL_CHECK)
-    sign = F.regexp_extract(c, _PLAIN_DECIMAL, 1)
-    digits = F.regexp_extract(c, _PLAIN_DECIMAL, 2)
-    whole = F.when(digits == "", F.lit("0")).otherwise(digits)
-    return F.when(ok, F.concat(sign, whole).try_cast("int"))
+    head = F.regexp_extract(c, _INT_HEAD, 1)
+    whole = F.when(head.isin("", "+", "-"), F.lit(0)).otherwise(head.try_cast("int"))
+    return F.when(c.rlike(_PLAIN_DECIMAL_CHECK), whole)
 
 
 # A Python-style list of quoted strings: ["a", 'b'] or [].
