@@ -1,15 +1,20 @@
 """Buyer-search questions: listings near many search centres at once.
 
 Pairing every centre with every listing would be a cross join.  Instead the
-sphere is cut into latitude/longitude grid cells and each centre is expanded
-into the cells that its search circle's bounding box touches; listings are
-keyed by the cell they fall in, and the two sides meet in an equi-join on the
-cell.  The exact great-circle test then decides membership.
-
-The cell size is chosen per centre from its radius (a power-of-two multiple
-of a base size), so a centre never expands into more than about
-``(MAX_CELLS_PER_SIDE + 1)²`` cells whatever its radius.  Listings are keyed
-once per cell size actually in use.
+sphere is cut into latitude/longitude grid cells.  A *base cell* is a
+``BASE_CELL_DEG`` square; a cell of level ``l`` is a block of ``2**l`` by
+``2**l`` base cells, so every listing has exactly one cell per level and all
+levels nest.  Each centre expands into the cells of one level (chosen from
+its radius, so that it touches at most about ``MAX_CELLS_PER_SIDE`` cells per
+side) that its circle's bounding box touches, and meets listings in an
+equi-join on the cell.
+
+Cells whose four corners all lie well inside a centre's circle are counted
+from a small per-cell summary (listings, priced listings, price sum) instead
+of listing by listing; only listings in the circle's boundary cells are
+paired with the centre and tested with the exact distance.  In a dense area
+most listings sit in interior cells, so the pairs that are shuffled grow with
+the circle's perimeter rather than its area.
 """
 
 from __future__ import annotations
@@ -25,18 +30,47 @@ from listingkit.operators.quality import search_point_check
 from listingkit.plans.storage import shared_folder
 from listingkit.schemas import EARTH_RADIUS_KM
 
-BASE_CELL_DEG = 0.1
+# Base cells are 1/64 degree (about 1.7 km); a binary fraction, so cell
+# indexes are exact multiplications rather than rounded divisions.
+CELLS_PER_DEGREE = 64
+BASE_CELL_DEG = 1.0 / CELLS_PER_DEGREE
 MAX_CELLS_PER_SIDE = 24
+# Coarsest level: a single cell spans more than the whole sphere.
+MAX_LEVEL = 15
 # Half the circumference: a radius that reaches every point of the sphere.
 WHOLE_SPHERE_KM = math.pi * EARTH_RADIUS_KM
+# Interior cells are only trusted for circles well below a quarter of the globe,
+# where the farthest point of a cell from the centre is one of its corners.
+INTERIOR_MAX_RADIUS_KM = 2000.0
+INTERIOR_MARGIN_KM = 1e-6
+
+
+def base_cells(lat: Column, lon: Column) -> tuple[Column, Column]:
+    """Base-cell indexes of a coordinate."""
+    return (
+        F.floor(lat * F.lit(float(CELLS_PER_DEGREE))).cast("long"),
+        F.floor(lon * F.lit(float(CELLS_PER_DEGREE))).cast("long"),
+    )
+
+
+def _coarsen(base: Column, level: Column) -> Column:
+    """Cell index at ``level`` of a base-cell index (floor division by 2**level)."""
+    return F.call_function("shiftright", base, level.cast("int"))
 
 
-def _cell_size(level: Column) -> Column:
-    return F.lit(BASE_CELL_DEG) * F.pow(F.lit(2.0), level)
+def _corner_km(lat: Column, lon: Column) -> Column:
+    """Distance from the centre to a cell corner (both known to be valid)."""
+    a, a0 = F.radians(lat), F.radians("latitude")
+    x = F.sin(a0) * F.sin(a) + F.cos(a0) * F.cos(a) * F.cos(F.radians(lon) - F.radians("longitude"))
+    return F.lit(EARTH_RADIUS_KM) * F.acos(F.least(F.greatest(x, F.lit(-1.0)), F.lit(1.0)))
 
 
 def _search_cells(points: DataFrame) -> DataFrame:
-    """Each centre (point_id, latitude, longitude, radius_km) expanded to its grid cells."""
+    """Each centre (point_id, latitude, longitude, radius_km) expanded to its grid cells.
+
+    Returns point_id, centre, radius, level, lat_cell, lon_cell and a flag
+    ``interior`` for cells lying entirely inside the circle.
+    """
     lat, lon, r = F.col("latitude"), F.col("longitude"), F.col("radius_km")
     delta = r / EARTH_RADIUS_KM
     dlat = F.degrees(delta) * 1.000001 + 1e-9
@@ -50,48 +84,111 @@ def _search_cells(points: DataFrame) -> DataFrame:
     lat_lo = F.greatest(lat_lo, F.lit(-90.0))
     lat_hi = F.least(lat_hi, F.lit(90.0))
     span = F.greatest(lat_hi - lat_lo, lon_hi - lon_lo)
-    level = F.greatest(
-        F.lit(0), F.ceil(F.log2(span / (MAX_CELLS_PER_SIDE * BASE_CELL_DEG))).cast("int")
+    level = F.least(
+        F.lit(MAX_LEVEL),
+        F.greatest(F.lit(0), F.ceil(F.log2(span / (MAX_CELLS_PER_SIDE * BASE_CELL_DEG))).cast("int")),
     )
+    lo_lat_b, lo_lon_b = base_cells(lat_lo, lon_lo)
+    hi_lat_b, hi_lon_b = base_cells(lat_hi, lon_hi)
     framed = points.select(
-        "point_id", "latitude", "longitude", "radius_km", level.alias("level"),
-        lat_lo.alias("lat_lo"), lat_hi.alias("lat_hi"), lon_lo.alias("lon_lo"), lon_hi.alias("lon_hi"),
+        "point_id",
+        "latitude",
+        "longitude",
+        "radius_km",
+        level.alias("level"),
+        _coarsen(lo_lat_b, level).alias("lat_a"),
+        _coarsen(hi_lat_b, level).alias("lat_b"),
+        _coarsen(lo_lon_b, level).alias("lon_a"),
+        _coarsen(hi_lon_b, level).alias("lon_b"),
     )
-    size = _cell_size(F.col("level"))
-    lat_cells = F.sequence(F.floor(F.col("lat_lo") / size), F.floor(F.col("lat_hi") / size))
-    lon_cells = F.sequence(F.floor(F.col("lon_lo") / size), F.floor(F.col("lon_hi") / size))
-    return framed.select(
+    cells = framed.select(
         "point_id", "latitude", "longitude", "radius_km", "level",
-        F.explode(lat_cells).alias("lat_cell"), lon_cells.alias("__lons"),
+        F.explode(F.sequence("lat_a", "lat_b")).alias("lat_cell"), "lon_a", "lon_b",
     ).select(
-        "point_id", "latitude", "longitude", "radius_km", "level", "lat_cell", F.explode("__lons").alias("lon_cell")
+        "point_id", "latitude", "longitude", "radius_km", "level", "lat_cell",
+        F.explode(F.sequence("lon_a", "lon_b")).alias("lon_cell"),
+    )
+    # Cell corners in degrees (clamped to the valid range listings live in).
+    width = F.lit(BASE_CELL_DEG) * F.pow(F.lit(2.0), F.col("level"))
+    south = F.greatest(F.col("lat_cell") * width, F.lit(-90.0))
+    north = F.least((F.col("lat_cell") + 1) * width, F.lit(90.0))
+    west = F.greatest(F.col("lon_cell") * width, F.lit(-180.0))
+    east = F.least((F.col("lon_cell") + 1) * width, F.lit(180.0))
+    corners = [_corner_km(a, b) for a in (south, north) for b in (west, east)]
+    far = F.greatest(*corners)
+    near_lon = (F.abs(west - F.col("longitude")) < 90.0) & (F.abs(east - F.col("longitude")) < 90.0)
+    interior = (
+        (F.col("radius_km") <= INTERIOR_MAX_RADIUS_KM)
+        & near_lon
+        & (far <= F.col("radius_km") - INTERIOR_MARGIN_KM)
+    )
+    return cells.withColumn("interior", F.coalesce(interior, F.lit(False)))
+
+
+def _keyed_listings(listings: DataFrame, listing_cols: list[str], levels: list[int]) -> DataFrame:
+    """Valid listings with their cell at every level in ``levels``."""
+    lat_b, lon_b = base_cells(F.col("latitude"), F.col("longitude"))
+    valid = listings.where(valid_coordinates("latitude", "longitude")).select(
+        *listing_cols, "latitude", "longitude", lat_b.alias("lat_base"), lon_b.alias("lon_base")
     )
+    keyed = valid.withColumn("level", F.explode(F.array(*[F.lit(v) for v in levels])))
+    return keyed.withColumns(
+        {
+            "lat_cell": _coarsen(F.col("lat_base"), F.col("level")),
+            "lon_cell": _coarsen(F.col("lon_base"), F.col("level")),
+        }
+    ).drop("lat_base", "lon_base")
+
+
+def _levels_in_use(cells: DataFrame) -> list[int]:
+    # At most MAX_LEVEL + 1 distinct values.
+    return sorted(r[0] for r in cells.select("level").distinct().collect()) or [0]
 
 
-def pairs_within(listings: DataFrame, points: DataFrame, listing_cols: list[str]) -> DataFrame:
+def cell_summary(listings: DataFrame, levels: list[int]) -> DataFrame:
+    """Per (level, cell): listings, priced listings and the sum of counted prices.
+
+    Aggregated once at base-cell resolution (map-side combine), then rolled
+    up to the coarser levels on that small table.
+    """
+    lat_b, lon_b = base_cells(F.col("latitude"), F.col("longitude"))
+    price = counted_price("price") if "price" in listings.columns else F.lit(None).cast("double")
+    base = (
+        listings.where(valid_coordinates("latitude", "longitude"))
+        .select(lat_b.alias("lat_base"), lon_b.alias("lon_base"), price.alias("p"))
+        .groupBy("lat_base", "lon_base")
+        .agg(F.count(F.lit(1)).alias("n"), F.count("p").alias("priced"), F.sum("p").alias("psum"))
+    )
+    rolled = base.withColumn("level", F.explode(F.array(*[F.lit(v) for v in levels])))
+    return rolled.groupBy(
+        "level",
+        _coarsen(F.col("lat_base"), F.col("level")).alias("lat_cell"),
+        _coarsen(F.col("lon_base"), F.col("level")).alias("lon_cell"),
+    ).agg(F.sum("n").alias("n"), F.sum("priced").alias("priced"), F.sum("psum").alias("psum"))
+
+
+def pairs_within(
+    listings: DataFrame,
+    points: DataFrame,
+    listing_cols: list[str],
+    cells: DataFrame | None = None,
+    levels: list[int] | None = None,
+) -> DataFrame:
     """(centre, listing) pairs with the listing within the centre's radius.
 
     ``points`` has point_id, latitude, longitude, radius_km; ``listings`` has
     latitude and longitude plus ``listing_cols``.  Listings with invalid
-    coordinates never match.  Returns point_id, radius_km, the listing
-    columns and distance_km.
+    coordinates never match.  ``cells`` restricts the search to given search
+    cells (for example the boundary cells only).  Returns point_id,
+    radius_km, the listing columns, latitude, longitude and distance_km.
     """
-    cells = _search_cells(points).select(
+    if cells is None:
+        cells = _search_cells(points)
+    cells = cells.select(
         "point_id", F.col("latitude").alias("c_lat"), F.col("longitude").alias("c_lon"),
         "radius_km", "level", "lat_cell", "lon_cell",
     )
-    # The cell sizes in use: at most one per power of two up to the whole
-    # sphere, so this is a handful of values.
-    levels = sorted(r[0] for r in cells.select("level").distinct().collect()) or [0]
-    valid = listings.where(valid_coordinates("latitude", "longitude")).select(*listing_cols, "latitude", "longitude")
-    keyed = valid.withColumn("level", F.explode(F.array(*[F.lit(v) for v in levels])))
-    size = _cell_size(F.col("level"))
-    keyed = keyed.withColumns(
-        {
-            "lat_cell": F.floor(F.col("latitude") / size),
-            "lon_cell": F.floor(F.col("longitude") / size),
-        }
-    )
+    keyed = _keyed_listings(listings, listing_cols, levels if levels is not None else _levels_in_use(cells))
     joined = keyed.join(cells, ["level", "lat_cell", "lon_cell"])
     dist = great_circle_km("latitude", "longitude", "c_lat", "c_lon")
     return (
@@ -101,6 +198,31 @@ def pairs_within(listings: DataFrame, points: DataFrame, listing_cols: list[str]
     )
 
 
+def radius_aggregates(silver: DataFrame, points: DataFrame) -> DataFrame:
+    """Per centre: listings within its radius, priced listings and their price sum.
+
+    Interior cells come from the per-cell summary; boundary cells from exact
+    per-listing distances.  Centres with nothing in range are absent.
+    """
+    cells = _search_cells(points)
+    levels = _levels_in_use(cells)
+    summary = cell_summary(silver, levels)
+    inner = (
+        cells.where("interior")
+        .select("point_id", "level", "lat_cell", "lon_cell")
+        .join(summary, ["level", "lat_cell", "lon_cell"])
+        .groupBy("point_id")
+        .agg(F.sum("n").alias("n"), F.sum("priced").alias("priced"), F.sum("psum").alias("psum"))
+    )
+    edge_pairs = pairs_within(silver, points, ["price"], cells.where(~F.col("interior")), levels)
+    edge = edge_pairs.select("point_id", counted_price("price").alias("p")).groupBy("point_id").agg(
+        F.count(F.lit(1)).alias("n"), F.count("p").alias("priced"), F.sum("p").alias("psum")
+    )
+    return inner.unionByName(edge).groupBy("point_id").agg(
+        F.sum("n").alias("listings"), F.sum("priced").alias("priced"), F.sum("psum").alias("psum")
+    )
+
+
 def radius_price_by_point(silver: DataFrame, points: DataFrame) -> DataFrame:
     """For every valid search centre: listings within its radius, priced ones and mean price.
 
@@ -108,62 +230,79 @@ def radius_price_by_point(silver: DataFrame, points: DataFrame) -> DataFrame:
     with no listing in range still gets a row.
     """
     valid_points = search_point_check(points).where("valid").select("point_id", "latitude", "longitude", "radius_km")
-    pairs = pairs_within(silver, valid_points, ["price"])
-    agg = pairs.groupBy("point_id").agg(
-        F.count(F.lit(1)).alias("listings"),
-        F.count(counted_price("price")).alias("priced"),
-        F.avg(counted_price("price")).alias("avg_price"),
-    )
+    agg = radius_aggregates(silver.select("price", "latitude", "longitude"), valid_points)
     out = valid_points.select("point_id", "radius_km").join(agg, "point_id", "left")
+    priced = F.coalesce("priced", F.lit(0))
     return out.select(
         "point_id",
         "radius_km",
-        F.coalesce("listings", F.lit(0)).alias("listings"),
-        F.coalesce("priced", F.lit(0)).alias("priced"),
-        "avg_price",
+        F.coalesce("listings", F.lit(0)).cast("long").alias("listings"),
+        priced.cast("long").alias("priced"),
+        F.when(priced > 0, F.col("psum") / priced).alias("avg_price"),
     )
 
 
-def nearest_listings(
-    silver: DataFrame,
-    points: DataFrame,
-    k: int = 5,
-    first_radius_km: float = 2.0,
-    growth: float = 4.0,
-) -> DataFrame:
+def knn_search_radius(points: DataFrame, summary: DataFrame, k: int) -> DataFrame:
+    """A radius per centre that surely holds its k nearest listings.
+
+    For every level, the 3 x 3 block of cells around the centre's own cell is
+    looked up in the per-cell summary.  If the block holds at least k
+    listings, the k nearest all lie within the distance to the block's
+    farthest corner.  The smallest such distance over all levels is kept.
+    A centre for which no block qualifies (fewer than k listings reachable
+    this way) searches the whole sphere.  This is one small pass over
+    centres x levels x 9 cells, whatever the number of listings.
+    """
+    lat_b, lon_b = base_cells(F.col("latitude"), F.col("longitude"))
+    levels = F.array(*[F.lit(v) for v in range(MAX_LEVEL + 1)])
+    steps = F.array(F.lit(-1), F.lit(0), F.lit(1))
+    around = points.select(
+        "point_id", "latitude", "longitude", F.explode(levels).alias("level"), lat_b.alias("lat_base"), lon_b.alias("lon_base")
+    ).select(
+        "point_id",
+        "latitude",
+        "longitude",
+        "level",
+        _coarsen(F.col("lat_base"), F.col("level")).alias("c_lat"),
+        _coarsen(F.col("lon_base"), F.col("level")).alias("c_lon"),
+    )
+    block = around.withColumn("d_lat", F.explode(steps)).withColumn("d_lon", F.explode(steps))
+    block = block.withColumns(
+        {"lat_cell": F.col("c_lat") + F.col("d_lat"), "lon_cell": F.col("c_lon") + F.col("d_lon")}
+    )
+    counted = block.join(summary.select("level", "lat_cell", "lon_cell", "n"), ["level", "lat_cell", "lon_cell"], "left")
+    per_level = counted.groupBy("point_id", "latitude", "longitude", "level", "c_lat", "c_lon").agg(
+        F.coalesce(F.sum("n"), F.lit(0)).alias("n")
+    )
+    width = F.lit(BASE_CELL_DEG) * F.pow(F.lit(2.0), F.col("level"))
+    south = F.greatest((F.col("c_lat") - 1) * width, F.lit(-90.0))
+    north = F.least((F.col("c_lat") + 2) * width, F.lit(90.0))
+    west = F.greatest((F.col("c_lon") - 1) * width, F.lit(-180.0))
+    east = F.least((F.col("c_lon") + 2) * width, F.lit(180.0))
+    far = F.greatest(*[_corner_km(a, b) for a in (south, north) for b in (west, east)])
+    corners_bound = (F.abs(west - F.col("longitude")) < 90.0) & (F.abs(east - F.col("longitude")) < 90.0)
+    radius = F.when((F.col("n") >= k) & corners_bound, far * (1 + 1e-9) + INTERIOR_MARGIN_KM)
+    best = per_level.groupBy("point_id", "latitude", "longitude").agg(F.min(radius).alias("radius_km"))
+    return best.withColumn("radius_km", F.least(F.coalesce("radius_km", F.lit(WHOLE_SPHERE_KM)), F.lit(WHOLE_SPHERE_KM)))
+
+
+def nearest_listings(silver: DataFrame, points: DataFrame, k: int = 5) -> DataFrame:
     """The k listings nearest to every valid search centre (ties: lower index first).
 
-    Every centre starts with a small search radius.  Each round counts the
-    listings within the current radius of the centres still open (one
-    distributed cell join per round); a centre with at least k listings in
-    range is settled, since its k nearest all lie inside that radius, and the
-    others grow their radius by ``growth``.  Centres still open once the
-    radius covers the whole sphere keep that radius, so fewer than k rows
-    come back only when fewer than k listings exist.  A final join over the
-    settled radii ranks the candidates, planned with a per-partition top-k.
-    Settled centres are checkpointed to the shared folder every round so the
-    rounds do not re-run.
+    A per-centre search radius that surely holds the k nearest comes from
+    the small per-cell summary (:func:`knn_search_radius`); one cell join
+    over those radii then ranks the candidates, planned with a per-partition
+    top-k, so no centre ever pairs with all listings unless fewer than k
+    are within reach.
     """
-    shared_folder(silver.sparkSession)
     located = silver.where(valid_coordinates("latitude", "longitude")).select("index", "latitude", "longitude")
-    open_points = search_point_check(points).where("valid").select("point_id", "latitude", "longitude")
-    radius = first_radius_km
-    settled = None
-    while True:
-        final_round = radius >= WHOLE_SPHERE_KM
-        trial = open_points.withColumn("radius_km", F.lit(min(radius, WHOLE_SPHERE_KM)))
-        if final_round:
-            done = trial
-        else:
-            counts = pairs_within(located, trial, ["index"]).groupBy("point_id").agg(F.count(F.lit(1)).alias("n"))
-            done = trial.join(counts.where(F.col("n") >= k), "point_id", "left_semi")
-        done = done.checkpoint()
-        settled = done if settled is None else settled.unionByName(done).checkpoint()
-        open_points = open_points.join(done.select("point_id"), "point_id", "left_anti").checkpoint()
-        if final_round or open_points.isEmpty():
-            break
-        radius *= growth
-    pairs = pairs_within(located, settled, ["index"])
+    summary = cell_summary(located, list(range(MAX_LEVEL + 1)))
+    centres = search_point_check(points).where("valid").select("point_id", "latitude", "longitude")
+    # One small row per centre, used twice below: computed once and stored in
+    # the shared checkpoint folder.
+    shared_folder(silver.sparkSession)
+    radii = knn_search_radius(centres, summary, k).checkpoint()
+    pairs = pairs_within(located, radii, ["index"])
     w = Window.partitionBy("point_id").orderBy(F.col("distance_km").asc(), F.col("index").asc())
     ranked = pairs.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
     return ranked.select("point_id", F.col("rank").cast("int"), "index", "distance_km")
