@@ -148,3 +148,30 @@ def test_radius_search_needs_no_cross_join(spark, sf001):
     points = spark.read.parquet(f"{sf001}/search_points.parquet")
     plan = search.radius_price_by_point(silver, points)._jdf.queryExecution().executedPlan().toString()
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
+
+
+def _km(lat, lon, lat0, lon0):
+    a, b, a0, b0 = map(math.radians, (lat, lon, lat0, lon0))
+    x = math.sin(a0) * math.sin(a) + math.cos(a0) * math.cos(a) * math.cos(b - b0)
+    return 6371.0 * math.acos(max(-1.0, min(1.0, x)))
+
+
+def test_nearest_listings_far_from_everything(spark):
+    # Made-up listings and centres: a cluster, a lone listing across the date line, and
+    # centres in an empty ocean, at the date line and near a pole.
+    listings = [(i, 15.0 + 0.001 * i, 123.0 + 0.001 * i) for i in range(20)] + [(99, 10.0, -179.99), (98, None, 1.0)]
+    silver = spark.createDataFrame(listings, "index long, latitude double, longitude double")
+    points = spark.createDataFrame(
+        [(1, -45.0, -120.0, None), (2, 10.0, 179.99, None), (3, 89.9, 0.0, None), (4, 15.0, 123.0, None)],
+        "point_id long, latitude double, longitude double, radius_km double",
+    )
+    got = {}
+    for r in search.nearest_listings(silver, points, k=25).collect():
+        got.setdefault(r.point_id, []).append((r["rank"], r["index"], r.distance_km))
+    rows = silver.where(valid_coordinates("latitude", "longitude")).collect()
+    for p in points.collect():
+        want = sorted((_km(x.latitude, x.longitude, p.latitude, p.longitude), x["index"]) for x in rows)
+        have = sorted(got[p.point_id])
+        assert len(have) == len(want) == 21
+        assert [i for _, i, _ in have] == [i for _, i in want]
+    assert sorted(got[2])[0][1] == 99
