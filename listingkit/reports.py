@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from listingkit.operators import approx, clean, groups, history, market, metrics, models, quality, radius, search
 from listingkit.plans import bronze as bronze_plans
 from listingkit.plans import gold as gold_plans
+from listingkit.plans import history as history_plans
 from listingkit.plans import refresh as refresh_plans
 from listingkit.plans import silver as silver_plans
 from listingkit.plans import storage
@@ -226,7 +227,17 @@ def sku_price_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def sku_price_history(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return history.sku_price_history(bronze(spark, tables_dir))
+    """Price spells kept as a stored history: built up to the day before the
+    last bronze day, then extended by the last day; read back."""
+    b = bronze(spark, tables_dir)
+    days = [r[0] for r in b.select("date_ingested").distinct().orderBy(F.col("date_ingested").desc()).limit(2).collect()]
+    root = _run_root(spark, "sku_price_history")
+    if len(days) < 2:
+        history_plans.initialise_price_history(b, root, days[0])
+    else:
+        history_plans.initialise_price_history(b, root, days[1])
+        history_plans.extend_price_history(spark, root, b, days[0])
+    return history_plans.read_price_history(spark, root)
 
 
 # --- data quality -------------------------------------------------------------

@@ -127,3 +127,21 @@ def test_gold_job_and_refresh_rerun(spark, sf0001, scratch):
         assert sorted(map(str, spark.read.parquet(p).collect())) == sorted(map(str, rows))
     with pytest.raises(ValueError):
         refresh_layers(spark, pages, layer_paths, 95.0, 0.0, mode="overwrite")
+
+
+def test_price_history_extends_day_by_day(spark, sf001, scratch):
+    from listingkit.operators.history import sku_price_history
+    from listingkit.plans import history as history_plans
+
+    bronze = read_bronze(spark, f"{sf001}/bronze_listings.parquet").cache()
+    days = [r[0] for r in bronze.select("date_ingested").distinct().orderBy("date_ingested").collect()]
+    root = f"{scratch}/history"
+    history_plans.initialise_price_history(bronze, root, days[-5])
+    closed_before = spark.read.parquet(f"{root}/closed").collect()
+    for day in days[-4:]:
+        history_plans.extend_price_history(spark, root, bronze, day)
+    history_plans.extend_price_history(spark, root, bronze, days[-1])  # a rerun changes nothing
+    got = history_plans.read_price_history(spark, root)
+    assert _same(got, sku_price_history(bronze).select(*history_plans.SPELL_COLUMNS))
+    closed_after = spark.read.parquet(f"{root}/closed").where(F.col("day") == F.lit(days[-5])).collect()
+    assert sorted(map(str, closed_after)) == sorted(map(str, closed_before))
