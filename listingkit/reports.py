@@ -503,7 +503,7 @@ def silver_listings_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 def category_counts_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = _run_root(spark, "category_counts_stream")
     streams.category_counts_stream(spark, f"{tables_dir.rstrip('/')}/bronze_listings.parquet", root)
-    return streams.read_latest(spark, f"{root}/category_counts")
+    return streams.read_category_counts(spark, root)
 
 
 def radius_average_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -511,7 +511,7 @@ def radius_average_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     streams.radius_average_stream(
         spark, f"{tables_dir.rstrip('/')}/bronze_listings.parquet", root, CENTRE_LAT, CENTRE_LON, RADIUS_KM
     )
-    return streams.read_latest(spark, f"{root}/radius_average")
+    return streams.read_radius_average(spark, root)
 
 
 def daily_listing_counts_stream(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -15,14 +15,13 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from listingkit.functions.parse import lenient_double, split_geo_point, truncating_int
 from listingkit.operators.history import has_sku
-from listingkit.operators.metrics import category_counts
-from listingkit.operators.radius import avg_price_within_radius
+from listingkit.functions.geo import check_centre, great_circle_km
 from listingkit.plans.bronze import pages_to_bronze
 from listingkit.plans.storage import path_exists
 from listingkit.schemas import BRONZE_COLUMNS, BRONZE_SCHEMA, DEFAULT_RADIUS_KM
@@ -188,27 +187,57 @@ def silver_listings_stream(
     silver_root: str,
     checkpoint: str,
     max_files_per_trigger: int | None = None,
-    on_batch=None,
 ) -> None:
     """Keep a silver table current from bronze rows arriving as a stream.
 
     A streaming aggregation keeps, in the checkpointed state store, the
     earliest row seen for every SKU (partitioned by SKU over the cluster);
     each micro-batch appends the SKUs whose kept row changed to the silver
-    log.  ``on_batch(silver, batch_id)`` is called after each batch with the
-    current silver table, for tables derived from it.
+    log.
     """
     stream = read_table_stream(spark, bronze_path, BRONZE_SCHEMA, max_files_per_trigger)
     kept = _earliest_per_sku(typed_stream_rows(stream))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(_batch_path(silver_root, batch_id))
-        if on_batch is not None:
-            on_batch(read_stream_silver(spark, silver_root), batch_id)
 
     _run(kept.writeStream.outputMode("update").foreachBatch(handle), checkpoint)
 
 
+def _tracked_silver_stream(
+    spark: SparkSession,
+    bronze_path: str,
+    root: str,
+    on_change,
+    max_files_per_trigger: int | None = None,
+) -> None:
+    """Run the silver stream under ``root`` and report each batch's changes.
+
+    ``on_change(old, new, batch_id)`` receives, for the SKUs whose kept row
+    this batch touched, their kept rows before the batch (``old``, absent
+    for new SKUs) and after it (``new``), both as (sku, best) frames.  The
+    old rows are looked up in the silver log restricted to the touched SKUs,
+    so a batch costs a scan of the log but a shuffle of its own SKUs only.
+    """
+    silver_root = f"{root.rstrip('/')}/silver"
+    stream = read_table_stream(spark, bronze_path, BRONZE_SCHEMA, max_files_per_trigger)
+    kept = _earliest_per_sku(typed_stream_rows(stream))
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        # Store the batch first, then work from the stored copy: the batch is
+        # computed once, and a replay rewrites the same folder.
+        batch.write.mode("overwrite").parquet(_batch_path(silver_root, batch_id))
+        new = spark.read.parquet(_batch_path(silver_root, batch_id))
+        earlier = _earlier_batches(spark, silver_root, batch_id)
+        if earlier is None:
+            old = new.where(F.lit(False))
+        else:
+            old = _earliest_per_sku(earlier.join(new.select("sku"), "sku", "left_semi"))
+        on_change(old, new, batch_id)
+
+    _run(kept.writeStream.outputMode("update").foreachBatch(handle), f"{root.rstrip('/')}/_checkpoint")
+
+
 def category_counts_stream(
     spark: SparkSession,
     bronze_path: str,
@@ -217,17 +246,30 @@ def category_counts_stream(
 ) -> None:
     """Keep per-category counts of distinct listings current as bronze rows arrive.
 
-    Counts are rebuilt from the maintained silver table after every batch and
-    stored per batch; the latest batch's counts are current.
+    Each micro-batch turns the changes of kept rows into count deltas (+1 for
+    the new category, -1 for the old one) and appends them; the current
+    counts are the sums of all deltas.  The shuffled work per batch grows
+    with the number of listings the batch touches, not with the table.
     """
-    counts_root = f"{root.rstrip('/')}/category_counts"
+    deltas_root = f"{root.rstrip('/')}/category_deltas"
 
-    def refresh(silver: DataFrame, batch_id: int) -> None:
-        counts = category_counts(silver).drop("time_of_processing")
-        counts.write.mode("overwrite").parquet(_batch_path(counts_root, batch_id))
+    def on_change(old: DataFrame, new: DataFrame, batch_id: int) -> None:
+        plus = new.select(F.col("best.category").alias("category"), F.lit(1).alias("delta"))
+        minus = old.select(F.col("best.category").alias("category"), F.lit(-1).alias("delta"))
+        plus.unionByName(minus).groupBy("category").agg(F.sum("delta").alias("delta")).write.mode(
+            "overwrite"
+        ).parquet(_batch_path(deltas_root, batch_id))
 
-    silver_listings_stream(
-        spark, bronze_path, f"{root.rstrip('/')}/silver", f"{root.rstrip('/')}/_checkpoint", max_files_per_trigger, refresh
+    _tracked_silver_stream(spark, bronze_path, root, on_change, max_files_per_trigger)
+
+
+def read_category_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Current distinct listings per category from the stored deltas."""
+    deltas = spark.read.parquet(f"{root.rstrip('/')}/category_deltas")
+    return (
+        deltas.groupBy("category")
+        .agg(F.sum("delta").cast("long").alias("count"))
+        .where(F.col("count") > 0)
     )
 
 
@@ -240,24 +282,46 @@ def radius_average_stream(
     radius_km: float = DEFAULT_RADIUS_KM,
     max_files_per_trigger: int | None = None,
 ) -> None:
-    """Keep the average price near a fixed centre current as bronze rows arrive."""
-    avg_root = f"{root.rstrip('/')}/radius_average"
+    """Keep the average price near a fixed centre current as bronze rows arrive.
 
-    def refresh(silver: DataFrame, batch_id: int) -> None:
-        avg_price_within_radius(silver, lat, lon, radius_km).write.mode("overwrite").parquet(
-            _batch_path(avg_root, batch_id)
+    Each micro-batch appends the change in (price sum, priced count, NaN
+    count) of kept rows inside the circle; the average is read from the sums.
+    """
+    check_centre(lat, lon)
+    deltas_root = f"{root.rstrip('/')}/radius_deltas"
+
+    def contribution(rows: DataFrame, sign: int) -> DataFrame:
+        km = great_circle_km("best.latitude", "best.longitude", float(lat), float(lon))
+        price = F.col("best.price")
+        keep = F.coalesce(km <= float(radius_km), F.lit(False)) & price.isNotNull()
+        finite = keep & ~F.isnan(price)
+        return rows.agg(
+            F.sum(F.when(finite, price * sign)).alias("psum"),
+            F.sum(F.when(finite, sign)).alias("priced"),
+            F.sum(F.when(keep & F.isnan(price), sign)).alias("nan"),
         )
 
-    silver_listings_stream(
-        spark, bronze_path, f"{root.rstrip('/')}/silver", f"{root.rstrip('/')}/_checkpoint", max_files_per_trigger, refresh
-    )
+    def on_change(old: DataFrame, new: DataFrame, batch_id: int) -> None:
+        contribution(new, 1).unionByName(contribution(old, -1)).write.mode("overwrite").parquet(
+            _batch_path(deltas_root, batch_id)
+        )
+
+    _tracked_silver_stream(spark, bronze_path, root, on_change, max_files_per_trigger)
 
 
-def read_latest(spark: SparkSession, root: str) -> DataFrame:
-    """The output of the latest batch of a per-batch sink."""
-    log = spark.read.parquet(root)
-    latest = log.agg(F.max("batch")).scalar()
-    return log.where(F.col("batch") == latest).drop("batch")
+def read_radius_average(spark: SparkSession, root: str) -> DataFrame:
+    """One row: the current average price within the circle (NULL when none, NaN when a kept price is NaN)."""
+    deltas = spark.read.parquet(f"{root.rstrip('/')}/radius_deltas")
+    totals = deltas.agg(
+        F.coalesce(F.sum("psum"), F.lit(0.0)).alias("psum"),
+        F.coalesce(F.sum("priced"), F.lit(0)).alias("priced"),
+        F.coalesce(F.sum("nan"), F.lit(0)).alias("nan"),
+    )
+    return totals.select(
+        F.when(F.col("nan") > 0, F.lit(float("nan")))
+        .when(F.col("priced") > 0, F.col("psum") / F.col("priced"))
+        .alias("AveragePrice")
+    )
 
 
 # --- daily counts ----------------------------------------------------------------

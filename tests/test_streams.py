@@ -50,9 +50,9 @@ def test_counts_and_radius_streams_converge(spark, bronze, tmp_path):
     streams.category_counts_stream(spark, source + "/*", str(tmp_path / "c"), max_files_per_trigger=3)
     streams.radius_average_stream(spark, source + "/*", str(tmp_path / "r"), 15.85, 123.4, max_files_per_trigger=3)
     silver = clean.build_silver(bronze)
-    counts = streams.read_latest(spark, str(tmp_path / "c/category_counts"))
+    counts = streams.read_category_counts(spark, str(tmp_path / "c"))
     assert _same(counts, silver.groupBy("category").agg(F.count(F.lit(1)).alias("count")))
-    got = streams.read_latest(spark, str(tmp_path / "r/radius_average")).first()[0]
+    got = streams.read_radius_average(spark, str(tmp_path / "r")).first()[0]
     assert got == pytest.approx(avg_price_within_radius(silver, 15.85, 123.4).first()[0])
 
 
