@@ -154,3 +154,41 @@ def sku_price_history(bronze: DataFrame) -> DataFrame:
     )
     nxt = F.lead("valid_from").over(Window.partitionBy("sku").orderBy("valid_from"))
     return spells.select("sku", "valid_from", "last_seen", "price", F.date_sub(nxt, 1).alias("valid_to"))
+
+
+def price_drop_listings(bronze: DataFrame, min_drop_pct: float = 10.0) -> DataFrame:
+    """Listings whose latest day price is at least ``min_drop_pct`` percent below their first.
+
+    Day prices are as in :func:`day_prices`.  One row per SKU priced on at
+    least two days: first and latest priced day, both prices and the drop in
+    percent of the first price.
+    """
+    dp = day_prices(bronze)
+    per = dp.groupBy("sku").agg(
+        F.min("date_ingested").alias("first_priced"),
+        F.min_by("price", "date_ingested").alias("first_price"),
+        F.max("date_ingested").alias("last_priced"),
+        F.max_by("price", "date_ingested").alias("last_price"),
+    )
+    drop = (F.col("first_price") - F.col("last_price")) / F.col("first_price") * 100
+    return (
+        per.where(F.col("last_priced") > F.col("first_priced"))
+        .withColumn("drop_pct", drop)
+        .where(F.col("drop_pct") >= min_drop_pct)
+    )
+
+
+def stale_silver_listings(silver: DataFrame, bronze: DataFrame, stale_days: int = 30) -> DataFrame:
+    """Silver listings whose SKU has not appeared in bronze for ``stale_days`` days or more.
+
+    The reference day is the latest ``date_ingested`` of bronze.  Listings
+    without an id are left out; a SKU never seen in bronze is stale with
+    NULL ``last_seen`` and ``days_since_seen``.
+    """
+    last_day = bronze.agg(F.max("date_ingested")).scalar()
+    seen = bronze.where(has_sku()).groupBy("sku").agg(F.max("date_ingested").alias("last_seen"))
+    kept = silver.where(has_sku()).select("sku", "index", "category", "price").join(seen, "sku", "left")
+    since = F.datediff(last_day, F.col("last_seen"))
+    return kept.withColumn("days_since_seen", since.cast("int")).where(
+        F.col("last_seen").isNull() | (F.col("days_since_seen") >= stale_days)
+    ).select("sku", "index", "category", "price", "last_seen", "days_since_seen")

@@ -275,3 +275,15 @@ def cross_sku_duplicates(silver: DataFrame) -> DataFrame:
         F.array_sort(F.collect_list("sku")).alias("skus"), F.count(F.lit(1)).alias("listings")
     )
     return lists.where(F.size(F.array_distinct("skus")) >= 2).select(*keys, "skus", "listings")
+
+
+def subdivision_monthly_price_trend(silver: DataFrame) -> DataFrame:
+    """Per subdivision and month of ``date_ingested``: qualifying listings and the lower
+    median building price per m² (price and building size finite and above 0)."""
+    base = silver.select(
+        "subdivision_names",
+        F.trunc("date_ingested", "month").alias("month"),
+        _unit_price("building_sizes").alias("v"),
+    ).where(F.col("v").isNotNull())
+    med = exact_quantiles(base, ["subdivision_names", "month"], "v", {"median_price_per_sqm": HALF})
+    return med.select("subdivision_names", "month", F.col("n").alias("listings"), "median_price_per_sqm")

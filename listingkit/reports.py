@@ -524,3 +524,21 @@ def fetch_status_windows_stream(spark: SparkSession, tables_dir: str) -> DataFra
     root = _run_root(spark, "fetch_status_windows_stream")
     streams.fetch_status_windows_stream(spark, f"{tables_dir.rstrip('/')}/listing_pages.parquet", root)
     return spark.read.parquet(f"{root}/windows")
+
+
+# --- further market and history reports --------------------------------------------
+
+
+def price_drop_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Listings priced at least 10% below their first day price on their latest priced day."""
+    return history.price_drop_listings(bronze(spark, tables_dir), min_drop_pct=10.0)
+
+
+def stale_silver_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Silver listings not seen in bronze for 30 days or more."""
+    return history.stale_silver_listings(silver(spark, tables_dir), bronze(spark, tables_dir), stale_days=30)
+
+
+def subdivision_monthly_price_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly lower-median building price per m² of every subdivision."""
+    return market.subdivision_monthly_price_trend(silver(spark, tables_dir))
