@@ -7,7 +7,7 @@ shuffle however many rows a group holds.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from listingkit.functions.parse import counted_price
@@ -53,9 +53,5 @@ def approx_top_subdivisions(bronze: DataFrame, share: float = 0.0075) -> DataFra
     between the 0.5% that must never be reported and the 1% that must be.
     """
     counts = bronze.groupBy("subdivision_name").agg(F.count(F.lit(1)).alias("approx_rows"))
-    total = F.sum("approx_rows").over(Window.partitionBy())
-    return (
-        counts.withColumn("__n", total)
-        .where(F.col("approx_rows") >= F.col("__n") * share)
-        .select("subdivision_name", "approx_rows")
-    )
+    total = bronze.agg(F.count(F.lit(1))).scalar()
+    return counts.where(F.col("approx_rows") >= total * share).select("subdivision_name", "approx_rows")

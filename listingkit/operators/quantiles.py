@@ -14,9 +14,11 @@ gathered in one task.  Instead:
    values inside the bracket, pre-aggregated to (value, count);
 3. a window over those few bracketed values finds the exact answer.
 
-The sketch's rank error is at most ``n / ACCURACY``, and the bracket is
-``MARGIN`` of n wide on each side, so the answer always lies inside it; only
-about ``2 * MARGIN`` of each group's rows reach the final window.
+The sketch's rank error is at most ``n / ACCURACY``, and the bracket reaches
+``MARGIN`` (three times that error) of n to each side, so the answer always
+lies inside it; only about ``2 * MARGIN`` (0.06%) of each group's rows reach
+the final window.  Groups of fewer than ``ACCURACY / 2`` values are summarised
+exactly by the sketch, so the bracket holds for them too.
 """
 
 from __future__ import annotations
@@ -28,7 +30,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 ACCURACY = 10_000
-MARGIN = 0.002
+MARGIN = 3.0 / ACCURACY
 
 
 def _target_rank(n: Column, q: Fraction) -> Column:
