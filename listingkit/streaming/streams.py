@@ -102,31 +102,24 @@ def pages_to_bronze_stream(
 ) -> None:
     """Parse pages into bronze rows as they arrive, each page_id exactly once.
 
-    Every batch keeps only page_ids never seen in an earlier batch (a ledger
-    of handled page_ids is part of the bronze sink), parses the successful
-    ones with ``date_ingested`` = the calendar date of the fetch, and sends
-    the others to the failed-pages sink.
+    The stream drops page_ids it has already seen (Spark's streaming
+    de-duplication, with the seen ids in the checkpointed state store), so
+    every micro-batch holds first arrivals only.  Successful pages are parsed
+    with ``date_ingested`` = the calendar date of the fetch; the others go to
+    the failed-pages sink.
     """
     stream = read_table_stream(spark, pages_path, PAGE_STREAM_SCHEMA, max_files_per_trigger)
-    ledger_root = f"{bronze_root.rstrip('/')}/_pages"
+    first_arrivals = stream.dropDuplicates(["page_id"])
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        pages = conform_pages(batch, ("fetched_at",)).dropDuplicates(["page_id"])
-        seen = _earlier_batches(spark, ledger_root, batch_id)
-        if seen is not None:
-            pages = pages.join(seen.select("page_id"), "page_id", "left_anti")
-        pages = pages.persist()
-        try:
-            pages.select("page_id").write.mode("overwrite").parquet(_batch_path(ledger_root, batch_id))
-            rows = pages_to_bronze(pages, day_from_fetch=True)
-            rows.write.mode("overwrite").parquet(_batch_path(f"{bronze_root.rstrip('/')}/rows", batch_id))
-            pages.where(~is_ok()).select("page_id", "url", "status_code", "fetched_at", "html").write.mode(
-                "overwrite"
-            ).parquet(_batch_path(failed_root, batch_id))
-        finally:
-            pages.unpersist()
-
-    _run(stream.writeStream.foreachBatch(handle), checkpoint)
+        pages = conform_pages(batch, ("fetched_at",))
+        rows = pages_to_bronze(pages, day_from_fetch=True)
+        rows.write.mode("overwrite").parquet(_batch_path(f"{bronze_root.rstrip('/')}/rows", batch_id))
+        pages.where(~is_ok()).select("page_id", "url", "status_code", "fetched_at", "html").write.mode(
+            "overwrite"
+        ).parquet(_batch_path(failed_root, batch_id))
+
+    _run(first_arrivals.writeStream.foreachBatch(handle), checkpoint)
 
 
 def read_stream_bronze(spark: SparkSession, bronze_root: str) -> DataFrame:
@@ -332,27 +325,18 @@ def daily_listing_counts_stream(
 ) -> None:
     """Per day, distinct cards and listing ids seen, kept current as bronze rows arrive.
 
-    Each batch appends the (day, page, position) cards and (day, sku) pairs
-    not seen in earlier batches to two key logs; no row is dropped for
-    lateness.  The counts are read from the logs.
+    Two streaming de-duplications keep the (day, page, position) cards and
+    the (day, sku) pairs already seen in the state store and write only first
+    sightings to Parquet file sinks (exactly once through the sinks' own
+    commit logs).  No row is dropped for lateness.  The counts are read from
+    the sinks.
     """
     stream = read_table_stream(spark, bronze_path, BRONZE_SCHEMA, max_files_per_trigger)
-    cards_root = f"{root.rstrip('/')}/cards"
-    skus_root = f"{root.rstrip('/')}/skus"
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        cards = batch.select("date_ingested", "page_id", "pos").distinct()
-        skus = batch.where(has_sku()).select("date_ingested", "sku").distinct()
-        seen_cards = _earlier_batches(spark, cards_root, batch_id)
-        if seen_cards is not None:
-            cards = cards.join(seen_cards, ["date_ingested", "page_id", "pos"], "left_anti")
-        seen_skus = _earlier_batches(spark, skus_root, batch_id)
-        if seen_skus is not None:
-            skus = skus.join(seen_skus, ["date_ingested", "sku"], "left_anti")
-        cards.write.mode("overwrite").parquet(_batch_path(cards_root, batch_id))
-        skus.write.mode("overwrite").parquet(_batch_path(skus_root, batch_id))
-
-    _run(stream.writeStream.foreachBatch(handle), f"{root.rstrip('/')}/_checkpoint")
+    cards = stream.select("date_ingested", "page_id", "pos").dropDuplicates(["date_ingested", "page_id", "pos"])
+    skus = stream.where(has_sku()).select("date_ingested", "sku").dropDuplicates(["date_ingested", "sku"])
+    for name, frame in (("cards", cards), ("skus", skus)):
+        writer = frame.writeStream.outputMode("append").format("parquet").option("path", f"{root.rstrip('/')}/{name}")
+        _run(writer, f"{root.rstrip('/')}/_checkpoint_{name}")
 
 
 def read_daily_listing_counts(spark: SparkSession, root: str) -> DataFrame:
