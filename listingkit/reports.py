@@ -269,6 +269,7 @@ def bronze_schema_check(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored pages in the declared page columns, with their fetch time."""
     return pages.scan_pages(spark, f"{tables_dir.rstrip('/')}/listing_pages.parquet", ("fetched_at",))
 
 
@@ -310,14 +311,10 @@ def _run_root(spark: SparkSession, name: str) -> str:
     return storage.new_location(spark, name)
 
 
-def _stored_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _pages(spark, tables_dir)
-
-
 def bronze_listings_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Parse the stored pages into a new bronze table (and failed-pages table); read it back."""
     root = _run_root(spark, "bronze_listings_load")
-    bronze_plans.load_bronze(_stored_pages(spark, tables_dir), f"{root}/bronze", f"{root}/failed_pages", RUN_DAY)
+    bronze_plans.load_bronze(_pages(spark, tables_dir), f"{root}/bronze", f"{root}/failed_pages", RUN_DAY)
     return read_bronze(spark, f"{root}/bronze")
 
 
@@ -330,7 +327,7 @@ def bronze_day_append(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = _run_root(spark, "bronze_day_append")
     path = f"{root}/bronze"
     bronze_plans.create_day_partitioned_bronze(bronze(spark, tables_dir), path)
-    page_df = _stored_pages(spark, tables_dir)
+    page_df = _pages(spark, tables_dir)
     bronze_plans.append_bronze_day(page_df, path, _last_fetch_day(page_df))
     return bronze_plans.read_day_partitioned_bronze(spark, path)
 
@@ -412,7 +409,7 @@ def listing_layers_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = _run_root(spark, "listing_layers_refresh")
     return refresh_plans.refresh_layers(
         spark,
-        _stored_pages(spark, tables_dir),
+        _pages(spark, tables_dir),
         refresh_plans.LayerPaths.under(root),
         CENTRE_LAT,
         CENTRE_LON,
