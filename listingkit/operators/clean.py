@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from listingkit.functions.parse import lenient_double, split_geo_point, truncating_int
 from listingkit.operators.ordering import global_row_index
-from listingkit.schemas import NOTEBOOK_SILVER_COLUMNS, SILVER_COLUMNS
+from listingkit.schemas import NOTEBOOK_RENAMES, NOTEBOOK_SILVER_COLUMNS, SILVER_COLUMNS, SILVER_RENAMES
 
 # Pages per index bucket.  A bucket holds at most this many pages of one
 # day, each with a bounded number of cards.
@@ -83,11 +83,21 @@ def add_coordinates(df: DataFrame, geo: str = "geo_point") -> DataFrame:
     return df.withColumns({"latitude": lat, "longitude": lon})
 
 
+def rename_columns(df: DataFrame, mapping: dict[str, str]) -> DataFrame:
+    """Rename columns by a {bronze name: layer name} mapping."""
+    return df.withColumnsRenamed(mapping)
+
+
 def type_listings(indexed: DataFrame, now=None) -> DataFrame:
     """Type and rename indexed bronze rows into silver columns (no de-duplication)."""
-    typed = cast_measures_double(cast_rooms_int(add_coordinates(indexed)))
-    typed = typed.withColumns(
-        {"subdivision_names": F.col("subdivision_name"), "time_of_processing": timestamp_value(now)}
+    renamed = rename_columns(add_coordinates(indexed), SILVER_RENAMES)
+    typed = cast_rooms_int(renamed).withColumns(
+        {
+            "price": lenient_double("price"),
+            "building_sizes": lenient_double("building_sizes"),
+            "land_sizes": lenient_double("land_sizes"),
+            "time_of_processing": timestamp_value(now),
+        }
     )
     return typed.select(*SILVER_COLUMNS)
 
@@ -123,11 +133,12 @@ def build_silver_notebook(bronze: DataFrame, ingest_date=None, now=None) -> Data
     ``geo_points``, no coordinates, ``date_ingested`` overwritten with
     ``ingest_date`` and a ``time_of_ingestion`` column.
     """
-    indexed = add_row_index(bronze)
-    typed = cast_measures_int(indexed).withColumns(
+    indexed = rename_columns(add_row_index(bronze), NOTEBOOK_RENAMES)
+    typed = indexed.withColumns(
         {
-            "subdivision_names": F.col("subdivision_name"),
-            "geo_points": F.col("geo_point"),
+            "price": truncating_int("price"),
+            "building_sizes": truncating_int("building_sizes"),
+            "land_sizes": truncating_int("land_sizes"),
             "date_ingested": date_value(ingest_date),
             "time_of_ingestion": timestamp_value(now),
         }
