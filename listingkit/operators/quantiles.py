@@ -10,8 +10,8 @@ gathered in one task.  Instead:
 1. a mergeable quantile sketch (``percentile_approx``, partial aggregation
    on every executor) gives, per group and quantile, a bracket [lo, hi]
    whose ranks lie safely below and above the target rank;
-2. one pass counts, per group, the values below ``lo`` and keeps only the
-   values inside the bracket, pre-aggregated to (value, count);
+2. one grouping counts, per group, the values below ``lo`` and each
+   distinct value inside the bracket;
 3. a window over those few bracketed values finds the exact answer.
 
 The sketch's rank error is at most ``n / ACCURACY``, and the bracket reaches
@@ -96,15 +96,22 @@ def exact_quantiles(
         ).otherwise(F.col("lo")),
     )
     joined = _null_safe_join(vals, brackets, group_by)
-    below = joined.groupBy(*group_by, "q").agg(F.sum(F.when(F.col("__v") < F.col("lo"), 1).otherwise(0)).alias("below"))
-    inside = (
-        joined.where((F.col("__v") >= F.col("lo")) & (F.col("__v") <= F.col("hi")))
+    # One grouping counts both the values below the bracket (under a NULL
+    # value, which sorts first) and each distinct value inside it.
+    counted = (
+        joined.where(F.col("__v") <= F.col("hi"))
+        .select(*group_by, "q", "t", F.when(F.col("__v") >= F.col("lo"), F.col("__v")).alias("__v"))
         .groupBy(*group_by, "q", "t", "__v")
         .agg(F.count(F.lit(1)).alias("c"))
     )
-    cum = Window.partitionBy(*group_by, "q").orderBy("__v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    inside = _null_safe_join(inside, below, group_by + ["q"])
-    hits = inside.withColumn("__cum", F.col("below") + F.sum("c").over(cum)).where(F.col("__cum") >= F.col("t"))
+    cum = (
+        Window.partitionBy(*group_by, "q")
+        .orderBy(F.col("__v").asc_nulls_first())
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    )
+    hits = counted.withColumn("__cum", F.sum("c").over(cum)).where(
+        F.col("__v").isNotNull() & (F.col("__cum") >= F.col("t"))
+    )
     answers = hits.groupBy(*group_by, "q").agg(F.min("__v").alias("v"))
     wide = answers.groupBy(*group_by).pivot("q", list(qs)).agg(F.first("v"))
     counts = sketch.select(*group_by, "n")
