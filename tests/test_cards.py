@@ -150,7 +150,8 @@ def test_render_then_extract_round_trip(spark, sf0001):
         assert got.geo_point == list(want.geo_point)
 
 
-def test_driver_pages_table_has_no_cards(spark, sf0001):
+def test_pages_of_other_sites_have_no_cards(spark, sf0001):
+    """The general web-page table holds no listing markup, so it yields no cards."""
     pages = spark.read.parquet(f"{sf0001}/pages.parquet")
     ok = pages.select("page_id", "html")
     assert explode_cards(page_cards(ok)).count() == 0

@@ -1,4 +1,4 @@
-"""Learned models judged on listings held out of training."""
+"""Learned models measured on listings held out of training."""
 
 from __future__ import annotations
 
