@@ -78,7 +78,7 @@ def parse_string_list(c: Column | str) -> Column:
     c = _col(c)
     return F.when(
         c.rlike(_STRING_LIST),
-        F.from_json(c, "array<string>", {"allowSingleQuotes": "true"}),
+        F.from_json(c, "array<string>", {"allowSingleQuotes": "true", "allowBackslashEscapingAnyCharacter": "true"}),
     )
 
 

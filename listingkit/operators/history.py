@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from listingkit.functions.parse import lenient_double, positive_finite
+from listingkit.operators.clean import keep_first_per_key
 from listingkit.operators.quantiles import exact_quantiles
 from listingkit.schemas import NO_SKU_TEXTS
 
@@ -192,3 +193,30 @@ def stale_silver_listings(silver: DataFrame, bronze: DataFrame, stale_days: int
     return kept.withColumn("days_since_seen", since.cast("int")).where(
         F.col("last_seen").isNull() | (F.col("days_since_seen") >= stale_days)
     ).select("sku", "index", "category", "price", "last_seen", "days_since_seen")
+
+
+def listing_supply_by_cell_week(bronze: DataFrame, cells_per_degree: int = 10) -> DataFrame:
+    """New listings per Monday-starting week and grid cell, for supply maps.
+
+    A listing is new in the week of its first sighting (its earliest row by
+    date_ingested, page_id, pos) and is placed by that row's geo point; a
+    point that is not two finite in-range coordinates puts it in the NULL
+    cell, so the counts of a week add up to its new listings.
+    """
+    first = keep_first_per_key(
+        bronze.where(has_sku()).select("sku", "date_ingested", "page_id", "pos", "geo_point"),
+        "sku",
+        ["date_ingested", "page_id", "pos"],
+    )
+    lat, lon = F.get("geo_point", 0), F.get("geo_point", 1)
+    ok = (F.size("geo_point") == 2) & lat.between(-90.0, 90.0) & lon.between(-180.0, 180.0)
+    d = F.col("date_ingested")
+    return (
+        first.select(
+            F.date_sub(d, ((F.dayofweek(d) + 5) % 7).cast("int")).alias("week_start"),
+            F.when(ok, F.floor(lat * float(cells_per_degree))).cast("long").alias("lat_cell"),
+            F.when(ok, F.floor(lon * float(cells_per_degree))).cast("long").alias("lon_cell"),
+        )
+        .groupBy("week_start", "lat_cell", "lon_cell")
+        .agg(F.count(F.lit(1)).alias("new_listings"))
+    )

@@ -539,3 +539,8 @@ def stale_silver_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
 def subdivision_monthly_price_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Monthly lower-median building price per m² of every subdivision."""
     return market.subdivision_monthly_price_trend(silver(spark, tables_dir))
+
+
+def listing_supply_by_cell_week(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """New listings per week and tenth-of-a-degree grid cell."""
+    return history.listing_supply_by_cell_week(bronze(spark, tables_dir))

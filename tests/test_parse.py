@@ -85,6 +85,7 @@ def test_lenient_double_nan(spark):
     [
         ('["house","detached"]', ["house", "detached"]),
         ("['a','b']", ["a", "b"]),
+        ("['it\\'s', \"say \\\"hi\\\"\"]", ["it's", 'say "hi"']),
         ("[]", []),
         ('[ "villa" , "villa" ]', ["villa", "villa"]),
         ("[N/A, N/A]", None),
