@@ -48,10 +48,12 @@ def approx_top_subdivisions(bronze: DataFrame, share: float = 0.0075) -> DataFra
 
     One aggregation with map-side combine: each task ships one partial count
     per distinct subdivision it saw, so a subdivision holding a third of all
-    rows costs no more than a rare one.  The counts are exact (within any
-    error a heavy-hitter sketch would be allowed); the cut-off at 0.75% sits
-    between the 0.5% that must never be reported and the 1% that must be.
+    rows costs no more than a rare one.  The total row count is summed from
+    the grouped counts, whose shuffle Spark reuses, so bronze is read once.
+    The counts are exact (within any error a heavy-hitter sketch would be
+    allowed); the cut-off at 0.75% sits between the 0.5% that must never be
+    reported and the 1% that must be.
     """
     counts = bronze.groupBy("subdivision_name").agg(F.count(F.lit(1)).alias("approx_rows"))
-    total = bronze.agg(F.count(F.lit(1))).scalar()
+    total = counts.agg(F.sum("approx_rows")).scalar()
     return counts.where(F.col("approx_rows") >= total * share).select("subdivision_name", "approx_rows")
