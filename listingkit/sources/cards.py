@@ -42,7 +42,9 @@ class _CardScanner(HTMLParser):
     """Collects, per card in document order, the attributes of its first block."""
 
     def __init__(self, card_tokens: list[str], info_tokens: list[str]):
-        super().__init__(convert_charrefs=True)
+        # Text content is never used, so character references in it are left
+        # alone; attribute values are always decoded by the tokenizer.
+        super().__init__(convert_charrefs=False)
         self.card_tokens = card_tokens
         self.info_tokens = info_tokens
         self.stack: list[tuple[str, int | None]] = []
