@@ -40,14 +40,17 @@ AS_OF_DAY = "2026-06-01"
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """A stored table as it is."""
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
 def bronze(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored bronze table, checked against and projected to the bronze schema."""
     return read_bronze(spark, f"{tables_dir.rstrip('/')}/bronze_listings.parquet")
 
 
 def silver(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored silver table, checked against and projected to the silver schema."""
     return read_silver(spark, f"{tables_dir.rstrip('/')}/silver_listings.parquet")
 
 
@@ -136,62 +139,77 @@ def category_subcategory_counts(spark: SparkSession, tables_dir: str) -> DataFra
 
 
 def furnished_share_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Listings per (category, furnished) and their share of the category."""
     return market.furnished_share_by_category(silver(spark, tables_dir))
 
 
 def bedroom_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Listings and exact lower-median counted price per (category, bedrooms)."""
     return market.bedroom_distribution(silver(spark, tables_dir))
 
 
 def year_built_decades(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Listings and mean counted price per decade of construction (NULL: unknown year)."""
     return market.year_built_decades(silver(spark, tables_dir))
 
 
 def price_outliers_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Listings priced below q1 - fence*iqr or above q3 + fence*iqr of their category."""
     return market.price_outliers_by_category(silver(spark, tables_dir))
 
 
 def category_price_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Count and counted-price statistics per category."""
     return market.category_price_stats(silver(spark, tables_dir))
 
 
 def price_per_area_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean and exact lower-median price per m² of building and of land, per category."""
     return market.price_per_area_by_category(silver(spark, tables_dir))
 
 
 def price_per_area_by_subdivision(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Building price per m² across subdivisions (qualifying listings only)."""
     return market.price_per_area_by_subdivision(silver(spark, tables_dir))
 
 
 def top_listings_by_price(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The k highest counted prices per category (ties: lower index first)."""
     return market.top_listings_by_price(silver(spark, tables_dir), k=10)
 
 
 def top_subdivisions_by_price(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Subdivisions with the highest mean counted price among those with enough listings."""
     return market.top_subdivisions_by_price(silver(spark, tables_dir), k=20, min_listings=5)
 
 
 def new_development_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of listings marked as new developments, per category."""
     return market.new_development_share(silver(spark, tables_dir))
 
 
 def subcategory_pair_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Listings carrying each unordered pair of two different labels."""
     return market.subcategory_pair_counts(silver(spark, tables_dir))
 
 
 def running_avg_price_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Running mean counted price within each category in (date_ingested, index) order."""
     return market.running_avg_price_by_category(silver(spark, tables_dir))
 
 
 def rolling_avg_price_7d(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows and mean counted price of listings first kept in the last ``days`` days, per day."""
     return market.rolling_avg_price_7d(silver(spark, tables_dir))
 
 
 def listing_density_grid(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Listings, counted prices and mean price per grid cell of 1/cells_per_degree degrees."""
     return market.listing_density_grid(silver(spark, tables_dir))
 
 
 def cross_sku_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Properties posted under several listing ids: equal coordinates and sizes."""
     return market.cross_sku_duplicates(silver(spark, tables_dir))
 
 
@@ -199,30 +217,37 @@ def cross_sku_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def daily_price_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per day: distinct cards, cards with a positive finite price, mean and lower median."""
     return history.daily_price_index(bronze(spark, tables_dir))
 
 
 def daily_new_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per day: distinct SKUs seen, SKUs seen for the first time, rows without an id."""
     return history.daily_new_listings(bronze(spark, tables_dir))
 
 
 def days_on_market(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per SKU: first and last day seen, days seen, span, and whether still listed."""
     return history.days_on_market(bronze(spark, tables_dir))
 
 
 def relisted_after_gap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each time a SKU was absent for more than ``min_gap_days`` days and came back."""
     return history.relisted_after_gap(bronze(spark, tables_dir), min_gap_days=14)
 
 
 def weekly_active_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct SKUs per (Monday-starting week, category)."""
     return history.weekly_active_listings(bronze(spark, tables_dir))
 
 
 def sku_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """(sku, day) pairs shown with more than one distinct price text."""
     return history.sku_conflicts(bronze(spark, tables_dir))
 
 
 def sku_price_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every day on which a SKU's day price differs from its previous priced day."""
     return history.sku_price_changes(bronze(spark, tables_dir))
 
 
@@ -244,18 +269,22 @@ def sku_price_history(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def bronze_field_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per raw text column: rows, N/A, empty, blank, padded, NULL and distinct values."""
     return quality.bronze_field_profile(bronze(spark, tables_dir))
 
 
 def cast_failure_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per numeric raw field: rows marked absent, parsed, failed and parsed as NaN."""
     return quality.cast_failure_report(bronze(spark, tables_dir))
 
 
 def geo_point_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows and distinct SKU texts per geo-point class."""
     return quality.geo_point_anomalies(bronze(spark, tables_dir))
 
 
 def search_point_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Validate search centres and radii; ``reason`` names the first failing check."""
     return quality.search_point_check(table(spark, tables_dir, "search_points"))
 
 
@@ -279,14 +308,17 @@ def page_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def page_status_split(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every page row with an ``ok`` flag; ok and not-ok rows partition the input."""
     return pages.page_status_flags(page_scan(spark, tables_dir))
 
 
 def failed_pages_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per distinct page_id whose status is not exactly 200 (NULL included)."""
     return pages.failed_pages_report(_pages(spark, tables_dir))
 
 
 def page_status_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct pages per (fetch date, status) with the share of that day's pages."""
     return pages.page_status_summary(_pages(spark, tables_dir))
 
 
@@ -442,18 +474,22 @@ def nearest_listings_top_k(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def approx_distinct_skus_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated distinct SKUs per day (HyperLogLog++), ids ``N/A`` and ``''`` left out."""
     return approx.approx_distinct_skus_daily(bronze(spark, tables_dir))
 
 
 def approx_price_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate price quantiles per category from a mergeable quantile sketch."""
     return approx.approx_price_quantiles(silver(spark, tables_dir))
 
 
 def approx_top_subdivisions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Subdivisions holding at least ``share`` of all raw rows, with their row counts."""
     return approx.approx_top_subdivisions(bronze(spark, tables_dir))
 
 
 def duplicate_listing_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """SKUs in groups of two or more linked by shared exact points."""
     return groups.duplicate_listing_groups(bronze(spark, tables_dir))
 
 
@@ -461,18 +497,22 @@ def duplicate_listing_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def price_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Predict asking price from category, sizes, rooms, year, location and labels."""
     return models.price_model(silver(spark, tables_dir))
 
 
 def category_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Infer the property category from sizes, rooms, labels and price."""
     return models.category_model(silver(spark, tables_dir))
 
 
 def price_anomaly_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Flag listings whose building price per m² departs strongly from their peers'."""
     return models.price_anomaly_model(silver(spark, tables_dir))
 
 
 def listing_geo_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cluster listing locations into k market areas with k-means."""
     return models.listing_geo_clusters(silver(spark, tables_dir), k=8)
 
 
@@ -482,6 +522,7 @@ def listing_geo_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def pages_to_bronze_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The bronze rows a page stream has produced so far."""
     root = _run_root(spark, "pages_to_bronze_stream")
     streams.pages_to_bronze_stream(
         spark, f"{tables_dir.rstrip('/')}/listing_pages.parquet", f"{root}/bronze", f"{root}/failed_pages", f"{root}/_checkpoint"
@@ -490,6 +531,7 @@ def pages_to_bronze_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def silver_listings_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The silver table a listing stream maintains: one row per SKU."""
     root = _run_root(spark, "silver_listings_stream")
     streams.silver_listings_stream(
         spark, f"{tables_dir.rstrip('/')}/bronze_listings.parquet", f"{root}/silver", f"{root}/_checkpoint"
@@ -498,12 +540,14 @@ def silver_listings_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def category_counts_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Current distinct listings per category from the stored deltas."""
     root = _run_root(spark, "category_counts_stream")
     streams.category_counts_stream(spark, f"{tables_dir.rstrip('/')}/bronze_listings.parquet", root)
     return streams.read_category_counts(spark, root)
 
 
 def radius_average_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row: the current average price within the circle (NULL when none, NaN when a kept price is NaN)."""
     root = _run_root(spark, "radius_average_stream")
     streams.radius_average_stream(
         spark, f"{tables_dir.rstrip('/')}/bronze_listings.parquet", root, CENTRE_LAT, CENTRE_LON, RADIUS_KM
@@ -512,12 +556,14 @@ def radius_average_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def daily_listing_counts_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct cards and listing ids per day, maintained from the bronze stream."""
     root = _run_root(spark, "daily_listing_counts_stream")
     streams.daily_listing_counts_stream(spark, f"{tables_dir.rstrip('/')}/bronze_listings.parquet", root)
     return streams.read_daily_listing_counts(spark, root)
 
 
 def fetch_status_windows_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hourly fetched pages per status from the page stream, late fetches dropped."""
     root = _run_root(spark, "fetch_status_windows_stream")
     streams.fetch_status_windows_stream(spark, f"{tables_dir.rstrip('/')}/listing_pages.parquet", root)
     return spark.read.parquet(f"{root}/windows")
