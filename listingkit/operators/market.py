@@ -110,9 +110,23 @@ def price_per_area_by_category(silver: DataFrame) -> DataFrame:
         F.count("land").alias("land_listings"),
         F.avg("land").alias("avg_price_per_land"),
     )
-    med_b = exact_quantiles(base, ["category"], "bldg", {"median_price_per_bldg": HALF}).drop("n")
-    med_l = exact_quantiles(base, ["category"], "land", {"median_price_per_land": HALF}).drop("n")
-    out = _join_on(_join_on(agg, med_b, ["category"]), med_l, ["category"])
+    # Both medians in one quantile computation: the two measures are stacked
+    # under a measure key and split apart again afterwards.
+    stacked = base.select(
+        "category",
+        F.inline(
+            F.array(
+                F.struct(F.lit("bldg").alias("measure"), F.col("bldg").alias("v")),
+                F.struct(F.lit("land").alias("measure"), F.col("land").alias("v")),
+            )
+        ),
+    )
+    med = exact_quantiles(stacked, ["category", "measure"], "v", {"m": HALF})
+    med = med.groupBy("category").agg(
+        F.max(F.when(F.col("measure") == "bldg", F.col("m"))).alias("median_price_per_bldg"),
+        F.max(F.when(F.col("measure") == "land", F.col("m"))).alias("median_price_per_land"),
+    )
+    out = _join_on(agg, med, ["category"])
     return out.select(
         "category",
         "bldg_listings",
