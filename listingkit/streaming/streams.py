@@ -220,7 +220,7 @@ def _tracked_silver_stream(
         # Store the batch first, then work from the stored copy: the batch is
         # computed once, and a replay rewrites the same folder.
         batch.write.mode("overwrite").parquet(_batch_path(silver_root, batch_id))
-        new = spark.read.parquet(_batch_path(silver_root, batch_id))
+        new = spark.read.schema(batch.schema).parquet(_batch_path(silver_root, batch_id))
         earlier = _earlier_batches(spark, silver_root, batch_id)
         if earlier is None:
             old = new.where(F.lit(False))
