@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import random
 from collections import defaultdict
 
 import pytest
@@ -175,3 +176,38 @@ def test_nearest_listings_far_from_everything(spark):
         assert len(have) == len(want) == 21
         assert [i for _, i, _ in have] == [i for _, i in want]
     assert sorted(got[2])[0][1] == 99
+
+
+def test_radius_aggregates_match_brute_force(spark):
+    # Made-up listings: a dense cluster, a polar group, a group across the date line and a
+    # scatter over the globe; centres with radii from half a kilometre to most of the sphere.
+    rng = random.Random(11)
+    listings = []
+    for i in range(3000):
+        kind = i % 4
+        if kind == 0:
+            lat, lon = 15.85 + rng.gauss(0, 0.2), 123.4 + rng.gauss(0, 0.2)
+        elif kind == 1:
+            lat, lon = 89.0 + rng.random(), rng.uniform(-180, 180)
+        elif kind == 2:
+            lat, lon = rng.uniform(-5, 5), rng.choice([-1, 1]) * rng.uniform(179.0, 180.0)
+        else:
+            lat, lon = rng.uniform(-90, 90), rng.uniform(-180, 180)
+        price = None if i % 13 == 0 else float(rng.randint(1, 1000) * 1000)
+        listings.append((price, lat, lon))
+    silver = spark.createDataFrame(listings, "price double, latitude double, longitude double")
+    centres = [
+        (1, 15.85, 123.4, 0.5), (2, 15.85, 123.4, 25.0), (3, 15.9, 123.3, 150.0), (4, 89.5, 10.0, 300.0),
+        (5, 0.0, 179.9, 200.0), (6, -30.0, -60.0, 1500.0), (7, 10.0, 0.0, 15000.0), (8, 15.85, 123.4, 1999.0),
+    ]
+    points = spark.createDataFrame(centres, "point_id long, latitude double, longitude double, radius_km double")
+    got = {r.point_id: r for r in search.radius_aggregates(silver, points).collect()}
+    for pid, lat0, lon0, radius in centres:
+        inside = [p for p, la, lo in listings if _km(la, lo, lat0, lon0) <= radius]
+        priced = [p for p in inside if p is not None]
+        if not inside:
+            assert pid not in got
+            continue
+        assert got[pid].listings == len(inside), pid
+        assert got[pid].priced == len(priced), pid
+        assert (got[pid].psum or 0.0) == pytest.approx(sum(priced)), pid
