@@ -12,7 +12,7 @@ from listingkit.operators.clean import date_value
 from listingkit.sources.cards import explode_cards, page_cards
 from listingkit.sources.layers import conform, write_layer
 from listingkit.sources.pages import split_page_status
-from listingkit.plans.storage import replace_table
+from listingkit.plans.storage import recover_interrupted_replace, replace_table
 from listingkit.schemas import (
     BRONZE_COLUMNS,
     BRONZE_SCHEMA,
@@ -124,6 +124,7 @@ def compact_bronze(spark: SparkSession, bronze_path: str) -> str:
     Rows equal in (date_ingested, page_id, pos) are identical, so one row per
     key is kept.  Returns the path of the replaced copy, kept for the caller.
     """
+    recover_interrupted_replace(spark, bronze_path)
     stored = spark.read.parquet(bronze_path)
     distinct = conform(stored, BRONZE_SCHEMA).dropDuplicates(["date_ingested", "page_id", "pos"])
     return replace_table(spark, distinct, bronze_path)

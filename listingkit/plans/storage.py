@@ -37,6 +37,29 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath))
 
 
+def recover_interrupted_replace(spark: SparkSession, path: str) -> bool:
+    """Finish a replace that stopped between its two renames.
+
+    If ``path`` is missing but a completed staging copy (one with Spark's
+    ``_SUCCESS`` marker) lies beside it, the newest such copy is published
+    as ``path``.  Returns True when it did so.
+    """
+    fs, jpath = _fs(spark, path)
+    if fs.exists(jpath):
+        return False
+    parent = jpath.getParent()
+    prefix = f"{jpath.getName()}.staging-"
+    done = []
+    for status in fs.listStatus(parent):
+        name = status.getPath().getName()
+        if name.startswith(prefix) and fs.exists(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+            done.append((status.getModificationTime(), status.getPath()))
+    if not done:
+        return False
+    newest = max(done, key=lambda item: item[0])[1]
+    return bool(fs.rename(newest, jpath))
+
+
 def replace_table(spark: SparkSession, df: DataFrame, path: str) -> str:
     """Replace the table at ``path`` with ``df``, all or nothing.
 
@@ -45,6 +68,7 @@ def replace_table(spark: SparkSession, df: DataFrame, path: str) -> str:
     by two renames.  If the write fails, the table is untouched.  The
     replaced copy is kept, and its path returned, for the caller to remove.
     """
+    recover_interrupted_replace(spark, path)
     tag = uuid.uuid4().hex
     staging = f"{path.rstrip('/')}.staging-{tag}"
     previous = f"{path.rstrip('/')}.replaced-{tag}"

@@ -145,3 +145,16 @@ def test_price_history_extends_day_by_day(spark, sf001, scratch):
     assert _same(got, sku_price_history(bronze).select(*history_plans.SPELL_COLUMNS))
     closed_after = spark.read.parquet(f"{root}/closed").where(F.col("day") == F.lit(days[-5])).collect()
     assert sorted(map(str, closed_after)) == sorted(map(str, closed_before))
+
+
+def test_replace_recovers_after_a_stop_between_renames(spark, sf0001, scratch):
+    from listingkit.plans.storage import recover_interrupted_replace
+
+    bronze = read_bronze(spark, f"{sf0001}/bronze_listings.parquet")
+    path = f"{scratch}/bronze"
+    # A stop after the old copy was moved aside and before the new one was published.
+    bronze.dropDuplicates(["date_ingested", "page_id", "pos"]).write.parquet(f"{path}.staging-abc")
+    bronze.write.parquet(f"{path}.replaced-abc")
+    assert recover_interrupted_replace(spark, path)
+    bronze_plans.compact_bronze(spark, path)
+    assert read_bronze(spark, path).count() == bronze.dropDuplicates(["date_ingested", "page_id", "pos"]).count()
