@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +13,7 @@ from listingkit.operators.clean import date_value
 from listingkit.sources.cards import explode_cards, page_cards
 from listingkit.sources.layers import conform, write_layer
 from listingkit.sources.pages import split_page_status
-from listingkit.plans.storage import recover_interrupted_replace, replace_table
+from listingkit.plans.storage import recover_interrupted_replace, remove_own_folder, replace_table
 from listingkit.schemas import (
     BRONZE_COLUMNS,
     BRONZE_SCHEMA,
@@ -84,6 +85,11 @@ def load_bronze(
         write_layer(failed, failed_path, mode)
 
 
+def date_text(day) -> str:
+    """A day as ISO text (``YYYY-MM-DD``), as partition folders name it."""
+    return str(dt.date.fromisoformat(str(day)[:10]))
+
+
 def fetch_day(pages: DataFrame, day) -> DataFrame:
     """Pages whose ``fetched_at`` falls on ``day``."""
     return pages.where(F.to_date("fetched_at") == date_value(day))
@@ -104,18 +110,32 @@ def read_day_partitioned_bronze(spark: SparkSession, path: str) -> DataFrame:
 def append_bronze_day(pages: DataFrame, bronze_path: str, day) -> None:
     """Replace day ``day`` of a day-partitioned bronze table with that day's pages.
 
-    Only the ``date_ingested = day`` partition is rewritten (dynamic partition
-    overwrite), and Spark's commit protocol publishes it only when the whole
-    job succeeds, so a failed run leaves the table as it was and a rerun of
-    the same day gives the same table.
+    The day's pages are parsed once into a staging folder inside the table
+    (its name starts with an underscore, so readers skip it).  If the day
+    yields rows, only the ``date_ingested = day`` partition is rewritten from
+    the staging copy (dynamic partition overwrite, published by Spark's commit
+    protocol when the whole job succeeds); if it yields none, that one
+    partition is overwritten with nothing.  A failed run leaves the table as
+    it was, and a rerun of the same day gives the same table.  The staging
+    folder is removed at the end.
     """
-    rows = pages_to_bronze(fetch_day(pages, day), day)
-    (
-        rows.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("date_ingested")
-        .parquet(bronze_path)
-    )
+    spark = pages.sparkSession
+    staging = f"{bronze_path.rstrip('/')}/_staging-{uuid.uuid4().hex}"
+    pages_to_bronze(fetch_day(pages, day), day).write.parquet(staging)
+    try:
+        rows = spark.read.schema(BRONZE_SCHEMA).parquet(staging)
+        if rows.isEmpty():
+            empty = spark.createDataFrame([], BRONZE_SCHEMA).drop("date_ingested")
+            empty.write.mode("overwrite").parquet(f"{bronze_path.rstrip('/')}/date_ingested={date_text(day)}")
+        else:
+            (
+                rows.write.mode("overwrite")
+                .option("partitionOverwriteMode", "dynamic")
+                .partitionBy("date_ingested")
+                .parquet(bronze_path)
+            )
+    finally:
+        remove_own_folder(spark, staging)
 
 
 def compact_bronze(spark: SparkSession, bronze_path: str) -> str:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 import pytest
 from pyspark.errors import AnalysisException
@@ -158,3 +159,17 @@ def test_replace_recovers_after_a_stop_between_renames(spark, sf0001, scratch):
     assert recover_interrupted_replace(spark, path)
     bronze_plans.compact_bronze(spark, path)
     assert read_bronze(spark, path).count() == bronze.dropDuplicates(["date_ingested", "page_id", "pos"]).count()
+
+
+def test_day_append_with_no_pages_that_day_empties_it(spark, sf001, scratch):
+    bronze = read_bronze(spark, f"{sf001}/bronze_listings.parquet")
+    pages = spark.read.parquet(f"{sf001}/listing_pages.parquet")
+    path = f"{scratch}/bronze"
+    bronze_plans.create_day_partitioned_bronze(bronze, path)
+    day = bronze.agg(F.min("date_ingested")).first()[0]
+    no_pages = pages.where(F.to_date("fetched_at") != F.lit(day))
+    bronze_plans.append_bronze_day(no_pages, path, day)
+    after = bronze_plans.read_day_partitioned_bronze(spark, path)
+    assert after.where(F.col("date_ingested") == F.lit(day)).count() == 0
+    assert _same(after, bronze.where(F.col("date_ingested") != F.lit(day)))
+    assert not [p for p in os.listdir(path) if p.startswith("_staging")]
