@@ -7,6 +7,11 @@ replaces its own output instead of adding to it, which makes every sink
 exactly-once.  Progress and operator state live in the checkpoint folder, so
 a stopped query restarts where it left off.
 
+Every job takes an optional ``trigger``: by default it processes everything
+available and returns when done (scheduled runs); with, for example,
+``{"processingTime": "1 minute"}`` it keeps running and returns the
+streaming query.
+
 Tables read from a stream are plain folders of Parquet files; a table stored
 as one file can be streamed through its folder with a file-name filter.
 """
@@ -83,10 +88,20 @@ def _earlier_batches(spark: SparkSession, root: str, batch_id: int) -> DataFrame
     return logged.where(F.col("batch") < batch_id).drop("batch")
 
 
-def _run(writer, checkpoint: str):
-    query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
-    query.awaitTermination()
-    return query
+def _run(writer, checkpoint: str, trigger: dict | None = None):
+    """Start a streaming write.
+
+    With no ``trigger`` everything available is processed, then the query
+    stops and this call returns when it has; with a trigger such as
+    ``{"processingTime": "1 minute"}`` the query keeps running and is returned
+    for the caller to manage.
+    """
+    writer = writer.option("checkpointLocation", checkpoint)
+    if trigger is None:
+        query = writer.trigger(availableNow=True).start()
+        query.awaitTermination()
+        return query
+    return writer.trigger(**trigger).start()
 
 
 # --- pages to bronze -------------------------------------------------------------
@@ -99,7 +114,8 @@ def pages_to_bronze_stream(
     failed_root: str,
     checkpoint: str,
     max_files_per_trigger: int | None = None,
-) -> None:
+    trigger: dict | None = None,
+):
     """Parse pages into bronze rows as they arrive, each page_id exactly once.
 
     The stream drops page_ids it has already seen (Spark's streaming
@@ -119,7 +135,7 @@ def pages_to_bronze_stream(
             "overwrite"
         ).parquet(_batch_path(failed_root, batch_id))
 
-    _run(first_arrivals.writeStream.foreachBatch(handle), checkpoint)
+    return _run(first_arrivals.writeStream.foreachBatch(handle), checkpoint, trigger)
 
 
 def read_stream_bronze(spark: SparkSession, bronze_root: str) -> DataFrame:
@@ -180,7 +196,8 @@ def silver_listings_stream(
     silver_root: str,
     checkpoint: str,
     max_files_per_trigger: int | None = None,
-) -> None:
+    trigger: dict | None = None,
+):
     """Keep a silver table current from bronze rows arriving as a stream.
 
     A streaming aggregation keeps, in the checkpointed state store, the
@@ -194,7 +211,7 @@ def silver_listings_stream(
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(_batch_path(silver_root, batch_id))
 
-    _run(kept.writeStream.outputMode("update").foreachBatch(handle), checkpoint)
+    return _run(kept.writeStream.outputMode("update").foreachBatch(handle), checkpoint, trigger)
 
 
 def _tracked_silver_stream(
@@ -203,7 +220,8 @@ def _tracked_silver_stream(
     root: str,
     on_change,
     max_files_per_trigger: int | None = None,
-) -> None:
+    trigger: dict | None = None,
+):
     """Run the silver stream under ``root`` and report each batch's changes.
 
     ``on_change(old, new, batch_id)`` receives, for the SKUs whose kept row
@@ -228,7 +246,7 @@ def _tracked_silver_stream(
             old = _earliest_per_sku(earlier.join(new.select("sku"), "sku", "left_semi"))
         on_change(old, new, batch_id)
 
-    _run(kept.writeStream.outputMode("update").foreachBatch(handle), f"{root.rstrip('/')}/_checkpoint")
+    return _run(kept.writeStream.outputMode("update").foreachBatch(handle), f"{root.rstrip('/')}/_checkpoint", trigger)
 
 
 def category_counts_stream(
@@ -236,7 +254,8 @@ def category_counts_stream(
     bronze_path: str,
     root: str,
     max_files_per_trigger: int | None = None,
-) -> None:
+    trigger: dict | None = None,
+):
     """Keep per-category counts of distinct listings current as bronze rows arrive.
 
     Each micro-batch turns the changes of kept rows into count deltas (+1 for
@@ -253,7 +272,7 @@ def category_counts_stream(
             "overwrite"
         ).parquet(_batch_path(deltas_root, batch_id))
 
-    _tracked_silver_stream(spark, bronze_path, root, on_change, max_files_per_trigger)
+    return _tracked_silver_stream(spark, bronze_path, root, on_change, max_files_per_trigger, trigger)
 
 
 def read_category_counts(spark: SparkSession, root: str) -> DataFrame:
@@ -274,7 +293,8 @@ def radius_average_stream(
     lon: float,
     radius_km: float = DEFAULT_RADIUS_KM,
     max_files_per_trigger: int | None = None,
-) -> None:
+    trigger: dict | None = None,
+):
     """Keep the average price near a fixed centre current as bronze rows arrive.
 
     Each micro-batch appends the change in (price sum, priced count, NaN
@@ -299,7 +319,7 @@ def radius_average_stream(
             _batch_path(deltas_root, batch_id)
         )
 
-    _tracked_silver_stream(spark, bronze_path, root, on_change, max_files_per_trigger)
+    return _tracked_silver_stream(spark, bronze_path, root, on_change, max_files_per_trigger, trigger)
 
 
 def read_radius_average(spark: SparkSession, root: str) -> DataFrame:
@@ -321,8 +341,12 @@ def read_radius_average(spark: SparkSession, root: str) -> DataFrame:
 
 
 def daily_listing_counts_stream(
-    spark: SparkSession, bronze_path: str, root: str, max_files_per_trigger: int | None = None
-) -> None:
+    spark: SparkSession,
+    bronze_path: str,
+    root: str,
+    max_files_per_trigger: int | None = None,
+    trigger: dict | None = None,
+):
     """Per day, distinct cards and listing ids seen, kept current as bronze rows arrive.
 
     Two streaming de-duplications keep the (day, page, position) cards and
@@ -334,9 +358,11 @@ def daily_listing_counts_stream(
     stream = read_table_stream(spark, bronze_path, BRONZE_SCHEMA, max_files_per_trigger)
     cards = stream.select("date_ingested", "page_id", "pos").dropDuplicates(["date_ingested", "page_id", "pos"])
     skus = stream.where(has_sku()).select("date_ingested", "sku").dropDuplicates(["date_ingested", "sku"])
+    queries = []
     for name, frame in (("cards", cards), ("skus", skus)):
         writer = frame.writeStream.outputMode("append").format("parquet").option("path", f"{root.rstrip('/')}/{name}")
-        _run(writer, f"{root.rstrip('/')}/_checkpoint_{name}")
+        queries.append(_run(writer, f"{root.rstrip('/')}/_checkpoint_{name}", trigger))
+    return queries
 
 
 def read_daily_listing_counts(spark: SparkSession, root: str) -> DataFrame:
@@ -361,7 +387,8 @@ def fetch_status_windows_stream(
     lateness: str = "2 hours",
     window: str = "1 hour",
     max_files_per_trigger: int | None = None,
-) -> None:
+    trigger: dict | None = None,
+):
     """Hourly counts of fetched pages per status, dropping fetches later than ``lateness``.
 
     A page fetched twice within the lateness limit counts once.  Windows are
@@ -383,4 +410,4 @@ def fetch_status_windows_stream(
         )
     )
     writer = counted.writeStream.outputMode("append").format("parquet").option("path", f"{root.rstrip('/')}/windows")
-    _run(writer, f"{root.rstrip('/')}/_checkpoint")
+    return _run(writer, f"{root.rstrip('/')}/_checkpoint", trigger)

@@ -101,3 +101,19 @@ def test_fetch_windows_drop_late_fetches(spark, tmp_path):
     rows = spark.read.parquet(f"{root}/windows").collect()
     assert rows and all(r.window_start >= base for r in rows)
     assert sum(r.pages for r in rows) <= len(on_time)
+
+
+def test_long_running_trigger_returns_the_query(spark, bronze, tmp_path):
+    source = str(tmp_path / "in")
+    _split_by_month(bronze, source, [3, 4])
+    query = streams.silver_listings_stream(
+        spark, source + "/*", str(tmp_path / "silver"), str(tmp_path / "ck"), trigger={"processingTime": "1 second"}
+    )
+    try:
+        assert query.isActive
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    got = streams.read_stream_silver(spark, str(tmp_path / "silver"))
+    want = clean.build_silver(bronze.where(F.month("date_ingested") <= 4)).drop("index", "time_of_processing")
+    assert _same(got, want.select(*streams.STREAM_SILVER_COLUMNS))
