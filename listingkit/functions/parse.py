@@ -91,7 +91,7 @@ def parse_number_list(c: Column | str) -> Column:
     c = _col(c)
     inner = F.regexp_extract(c, r"^\s*\[(.*)\]\s*$", 1)
     parts = F.split(F.regexp_replace(inner, r"[\"'\s]", ""), ",")
-    values = F.when(F.trim(inner) == "", F.array().cast("array<double>")).otherwise(
+    values = F.when(inner.rlike(r"^\s*$"), F.array().cast("array<double>")).otherwise(
         F.transform(parts, lambda x: x.try_cast("double"))
     )
     return F.when(c.rlike(_NUMBER_LIST), values)

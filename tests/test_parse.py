@@ -106,6 +106,7 @@ def test_parse_string_list(spark, text, expected):
         ("[14.6,121.0]", [14.6, 121.0]),
         ('["14.6", "121"]', [14.6, 121.0]),
         ("[14.5]", [14.5]),
+        ("[\t]", []),
         ("[1,2,3]", [1.0, 2.0, 3.0]),
         ("[N/A, N/A]", None),
         ("[None]", None),
