@@ -220,3 +220,23 @@ def listing_supply_by_cell_week(bronze: DataFrame, cells_per_degree: int = 10) -
         .groupBy("week_start", "lat_cell", "lon_cell")
         .agg(F.count(F.lit(1)).alias("new_listings"))
     )
+
+
+def days_on_market_by_category_month(bronze: DataFrame) -> DataFrame:
+    """Per category and month of first sighting: listings and lower-median days on market.
+
+    A listing's category is that of its first sighting (earliest row by
+    date_ingested, page_id, pos); days on market is the span from its first
+    to its last day seen, both included, as in :func:`days_on_market`.
+    """
+    first = keep_first_per_key(
+        bronze.where(has_sku()).select("sku", "date_ingested", "page_id", "pos", "category"),
+        "sku",
+        ["date_ingested", "page_id", "pos"],
+    ).select("sku", "category")
+    spans = days_on_market(bronze).select("sku", F.trunc("first_seen", "month").alias("month"), "span_days")
+    placed = spans.join(first, "sku")
+    med = exact_quantiles(placed, ["category", "month"], "span_days", {"median_days": Fraction(1, 2)})
+    return med.select(
+        "category", "month", F.col("n").alias("listings"), F.col("median_days").cast("int").alias("median_days")
+    )

@@ -590,3 +590,8 @@ def subdivision_monthly_price_trend(spark: SparkSession, tables_dir: str) -> Dat
 def listing_supply_by_cell_week(spark: SparkSession, tables_dir: str) -> DataFrame:
     """New listings per week and tenth-of-a-degree grid cell."""
     return history.listing_supply_by_cell_week(bronze(spark, tables_dir))
+
+
+def days_on_market_by_category_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Listings and lower-median days on market per category and month of first sighting."""
+    return history.days_on_market_by_category_month(bronze(spark, tables_dir))
