@@ -49,3 +49,24 @@ def test_tiny_buckets_number_rows(spark):
     df = spark.range(0, 1000).select(F.col("id").alias("k"), (F.col("id") % 7).alias("g"))
     out = global_row_index(df, ["k"], [F.floor(F.col("k") / 3)], "i")
     assert out.where(F.col("i") != F.col("k")).count() == 0
+
+
+def test_null_keys_are_numbered_first(spark):
+    # Made-up rows: two without a date, which sort first as in a plain window.
+    rows = [(None, 5, 0), ("2026-03-02", 1, 0), (None, 1, 1), ("2026-03-01", 9, 3), ("2026-03-02", 1, 1)]
+    df = spark.createDataFrame(rows, "d string, p long, pos int").withColumn("d", F.col("d").cast("date"))
+    ours = global_row_index(df, ["d", "p", "pos"], [F.col("d"), F.floor(F.col("p") / 4)], "i")
+    plain = df.withColumn(
+        "i", F.row_number().over(Window.orderBy(F.col("d").asc_nulls_first(), "p", "pos")) - 1
+    )
+    assert sorted(map(tuple, ours.select("d", "p", "pos", "i").collect()), key=str) == sorted(
+        map(tuple, plain.select("d", "p", "pos", "i").collect()), key=str
+    )
+    means = running_means(
+        df.withColumn("v", F.col("p").cast("double")),
+        ["d", "p", "pos"],
+        [F.col("d")],
+        {"m": F.col("v")},
+    ).orderBy(F.col("d").asc_nulls_first(), "p", "pos")
+    # Values in order 1, 5, 9, 1, 1.
+    assert [r.m for r in means.collect()] == [1.0, 3.0, 5.0, 4.0, 17.0 / 5]
