@@ -155,3 +155,33 @@ def test_pages_of_other_sites_have_no_cards(spark, sf0001):
     pages = spark.read.parquet(f"{sf0001}/pages.parquet")
     ok = pages.select("page_id", "html")
     assert explode_cards(page_cards(ok)).count() == 0
+
+
+def test_random_cards_round_trip():
+    # Made-up cards with random attributes; the expected map follows the extraction rules.
+    import random
+
+    rng = random.Random(5)
+    alphabet = "abcXYZ 0123&<>\"'ñ-_,[]"
+    names = ["data-price", "data-sku", "data-category", "data-subcategories", "data-geo-point", "data-x"]
+    cards, expected = [], []
+    for _ in range(300):
+        attrs, text = {}, []
+        for name in rng.sample(names, rng.randint(0, len(names))):
+            for _ in range(rng.choice([1, 1, 1, 2])):  # sometimes repeated: the last wins
+                value = "".join(rng.choice(alphabet) for _ in range(rng.randint(0, 8)))
+                shown = name.upper() if rng.random() < 0.2 else name
+                if value == "" and rng.random() < 0.3:
+                    text.append(shown)  # valueless attribute
+                    attrs[name] = ""
+                    continue
+                quote = rng.choice(['"', "'"])
+                escaped = html.escape(value, quote=True)
+                text.append(f"{shown}={quote}{escaped}{quote}")
+                attrs[name] = value
+        has_block = rng.random() < 0.9
+        body = INFO.format(" ".join(text)) if has_block else "<p>no block</p>"
+        cards.append(CARD.format("<span>x</span>" + body))
+        expected.append({"class": "ListingCell-AllInfo ListingUnit", **attrs} if has_block else None)
+    got = scan_cards("<html><body>" + "\n".join(cards) + "</body></html>")
+    assert got == expected
