@@ -185,3 +185,24 @@ def test_random_cards_round_trip():
         expected.append({"class": "ListingCell-AllInfo ListingUnit", **attrs} if has_block else None)
     got = scan_cards("<html><body>" + "\n".join(cards) + "</body></html>")
     assert got == expected
+
+
+def test_cards_per_page_counts(spark):
+    from listingkit.plans.bronze import distinct_ok_pages
+    from listingkit.sources.cards import card_counts
+
+    day = dt.datetime(2026, 5, 1, 3, 0)
+    # Made-up pages: two cards (one without a block), no cards, a repeated fetch, a failed fetch.
+    pages = _pages(
+        spark,
+        [
+            (1, "a", 200, day, card('data-sku="A"') + CARD.format("<p>x</p>")),
+            (2, "b", 200, day, "<html><body>No results</body></html>"),
+            (3, "c", 200, day, card('data-sku="C"')),
+            (3, "c", 200, day, card('data-sku="C"')),
+            (4, "d", 503, day, card('data-sku="D"')),
+        ],
+    )
+    per_page = page_cards(distinct_ok_pages(pages), ("url",)).dropDuplicates(["page_id"])
+    got = {r.page_id: (r.cards, r.listings) for r in card_counts(per_page, ("url",)).collect()}
+    assert got == {1: (2, 1), 2: (0, 0), 3: (1, 1)}
