@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from listingkit.operators.clean import (
+    PAGE_BUCKET_WIDTH,
     build_silver,
     build_silver_notebook,
     date_value,
@@ -16,9 +17,6 @@ from listingkit.operators.ordering import global_row_index
 from listingkit.sources.layers import check_schema, conform, read_bronze, write_layer
 from listingkit.schemas import BRONZE_SCHEMA, SILVER_COLUMNS, SILVER_SCHEMA
 
-PAGE_BUCKET_WIDTH = 2048
-
-
 def silver_job(spark: SparkSession, bronze_path: str, silver_path: str, now=None, mode: str = "errorifexists") -> None:
     """Check stored bronze against its schema, build silver and write it."""
     bronze = read_bronze(spark, bronze_path)
