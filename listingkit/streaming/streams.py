@@ -80,14 +80,6 @@ def _batch_path(root: str, batch_id: int) -> str:
     return f"{root.rstrip('/')}/batch={batch_id}"
 
 
-def _earlier_batches(spark: SparkSession, root: str, batch_id: int) -> DataFrame | None:
-    """Everything a sink received before ``batch_id``, or None when it is empty."""
-    if not path_exists(spark, root):
-        return None
-    logged = spark.read.parquet(root)
-    return logged.where(F.col("batch") < batch_id).drop("batch")
-
-
 def _run(writer, checkpoint: str, trigger: dict | None = None):
     """Start a streaming write.
 
@@ -178,6 +170,41 @@ def _earliest_per_sku(rows: DataFrame) -> DataFrame:
     return rows.groupBy("sku").agg(F.min("best").alias("best"))
 
 
+def _compacted_root(silver_root: str) -> str:
+    return f"{silver_root.rstrip('/')}/_compacted"
+
+
+def _silver_candidates(spark: SparkSession, silver_root: str, before: int | None = None) -> DataFrame | None:
+    """Candidate rows of a silver log received before batch ``before`` (all when None).
+
+    The latest compacted snapshot that precedes ``before`` stands in for all
+    batches it covers, so only the batches after it are read.
+    """
+    compacted = _compacted_root(silver_root)
+    upto = None
+    if path_exists(spark, compacted):
+        snapshots = spark.read.parquet(compacted)
+        if before is not None:
+            snapshots = snapshots.where(F.col("upto") < before)
+        upto = snapshots.agg(F.max("upto")).first()[0]
+    parts = []
+    if upto is not None:
+        parts.append(spark.read.parquet(f"{compacted}/upto={upto}"))
+    if path_exists(spark, silver_root):
+        log = spark.read.parquet(silver_root)
+        if upto is not None:
+            log = log.where(F.col("batch") > upto)
+        if before is not None:
+            log = log.where(F.col("batch") < before)
+        parts.append(log.drop("batch"))
+    if not parts:
+        return None
+    out = parts[0]
+    for more in parts[1:]:
+        out = out.unionByName(more)
+    return out
+
+
 def read_stream_silver(spark: SparkSession, silver_root: str) -> DataFrame:
     """The silver table a listing stream maintains: one row per SKU.
 
@@ -185,11 +212,29 @@ def read_stream_silver(spark: SparkSession, silver_root: str) -> DataFrame:
     kept row, so a late row that precedes the kept one replaces it, and the
     result does not depend on batch boundaries or arrival order.
     """
-    log = spark.read.parquet(silver_root).drop("batch")
-    best = _earliest_per_sku(log)
+    best = _earliest_per_sku(_silver_candidates(spark, silver_root))
     return best.select("sku", "best.*").select(*STREAM_SILVER_COLUMNS)
 
 
+def compact_silver_log(spark: SparkSession, silver_root: str) -> int | None:
+    """Fold a silver log into one snapshot of kept rows; returns the batch it covers.
+
+    The snapshot (one row per SKU, up to the latest stored batch) is written
+    beside the log under ``_compacted/upto=<batch>``; readers and the stream's
+    own look-ups then read the snapshot plus later batches only.  Nothing is
+    deleted: the batch folders it covers can be removed once no reader needs
+    them.  Safe to run while the stream runs.
+    """
+    if not path_exists(spark, silver_root):
+        return None
+    latest = spark.read.parquet(silver_root).agg(F.max("batch")).first()[0]
+    if latest is None:
+        return None
+    kept = _earliest_per_sku(_silver_candidates(spark, silver_root, before=latest + 1))
+    kept.write.mode("overwrite").parquet(f"{_compacted_root(silver_root)}/upto={latest}")
+    return latest
+
+
 def silver_listings_stream(
     spark: SparkSession,
     bronze_path: str,
@@ -239,7 +284,7 @@ def _tracked_silver_stream(
         # computed once, and a replay rewrites the same folder.
         batch.write.mode("overwrite").parquet(_batch_path(silver_root, batch_id))
         new = spark.read.schema(batch.schema).parquet(_batch_path(silver_root, batch_id))
-        earlier = _earlier_batches(spark, silver_root, batch_id)
+        earlier = _silver_candidates(spark, silver_root, before=batch_id)
         if earlier is None:
             old = new.where(F.lit(False))
         else:

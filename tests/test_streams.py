@@ -117,3 +117,22 @@ def test_long_running_trigger_returns_the_query(spark, bronze, tmp_path):
     got = streams.read_stream_silver(spark, str(tmp_path / "silver"))
     want = clean.build_silver(bronze.where(F.month("date_ingested") <= 4)).drop("index", "time_of_processing")
     assert _same(got, want.select(*streams.STREAM_SILVER_COLUMNS))
+
+
+def test_compacted_log_gives_the_same_silver_and_counts(spark, bronze, tmp_path):
+    source = str(tmp_path / "in")
+    root = str(tmp_path / "c")
+    _split_by_month(bronze, source + "/a", [6, 7])
+    streams.category_counts_stream(spark, source + "/a/*", root, max_files_per_trigger=1)
+    assert streams.compact_silver_log(spark, f"{root}/silver") is not None
+    # Later and earlier months arrive after the compaction.
+    _split_by_month(bronze, source + "/a", [8, 3, 9])
+    streams.category_counts_stream(spark, source + "/a/*", root, max_files_per_trigger=1)
+    streams.compact_silver_log(spark, f"{root}/silver")
+    _split_by_month(bronze, source + "/a", [4, 5])
+    streams.category_counts_stream(spark, source + "/a/*", root, max_files_per_trigger=1)
+    silver = clean.build_silver(bronze)
+    got_silver = streams.read_stream_silver(spark, f"{root}/silver")
+    assert _same(got_silver, silver.drop("index", "time_of_processing").select(*streams.STREAM_SILVER_COLUMNS))
+    counts = streams.read_category_counts(spark, root)
+    assert _same(counts, silver.groupBy("category").agg(F.count(F.lit(1)).alias("count")))
