@@ -28,7 +28,7 @@ from listingkit.functions.parse import lenient_double, split_geo_point, truncati
 from listingkit.operators.history import has_sku
 from listingkit.functions.geo import check_centre, great_circle_km
 from listingkit.plans.bronze import pages_to_bronze
-from listingkit.plans.storage import path_exists
+from listingkit.plans.storage import has_subfolders, path_exists
 from listingkit.schemas import BRONZE_COLUMNS, BRONZE_SCHEMA, DEFAULT_RADIUS_KM
 from listingkit.sources.pages import conform_pages, is_ok
 
@@ -190,7 +190,7 @@ def _silver_candidates(spark: SparkSession, silver_root: str, before: int | None
     parts = []
     if upto is not None:
         parts.append(spark.read.parquet(f"{compacted}/upto={upto}"))
-    if path_exists(spark, silver_root):
+    if has_subfolders(spark, silver_root, "batch="):
         log = spark.read.parquet(silver_root)
         if upto is not None:
             log = log.where(F.col("batch") > upto)
@@ -225,7 +225,7 @@ def compact_silver_log(spark: SparkSession, silver_root: str) -> int | None:
     deleted: the batch folders it covers can be removed once no reader needs
     them.  Safe to run while the stream runs.
     """
-    if not path_exists(spark, silver_root):
+    if not has_subfolders(spark, silver_root, "batch="):
         return None
     latest = spark.read.parquet(silver_root).agg(F.max("batch")).first()[0]
     if latest is None:
