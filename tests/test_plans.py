@@ -42,3 +42,11 @@ def test_python_runs_only_in_card_parsing(spark, sf0001):
     for name in ("silver_listings_build", "daily_price_index", "radius_price_by_point", "gold_layer_build"):
         plan = _plan(getattr(reports, name)(spark, sf0001))
         assert "Python" not in plan and "Pandas" not in plan
+
+
+def test_first_row_per_key_is_limited_before_the_shuffle(spark, sf0001):
+    # The SKU that stands for "no id" holds a large share of rows; each partition must
+    # cut it to one candidate before the exchange by SKU.
+    for name in ("dedup_by_sku", "top_listings_by_price"):
+        plan = _plan(getattr(reports, name)(spark, sf0001))
+        assert "WindowGroupLimit" in plan, name
