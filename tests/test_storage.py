@@ -173,3 +173,18 @@ def test_day_append_with_no_pages_that_day_empties_it(spark, sf001, scratch):
     assert after.where(F.col("date_ingested") == F.lit(day)).count() == 0
     assert _same(after, bronze.where(F.col("date_ingested") != F.lit(day)))
     assert not [p for p in os.listdir(path) if p.startswith("_staging")]
+
+
+def test_merge_day_into_empty_silver_numbers_from_zero(spark, sf001, scratch):
+    from listingkit.schemas import SILVER_SCHEMA
+
+    bronze = read_bronze(spark, f"{sf001}/bronze_listings.parquet")
+    path = f"{scratch}/silver"
+    spark.createDataFrame([], SILVER_SCHEMA).write.parquet(path)
+    day = bronze.agg(F.min("date_ingested")).first()[0]
+    silver_plans.merge_silver_day(spark, path, bronze, day, NOW)
+    merged = read_silver(spark, path)
+    rows_that_day = bronze.where(F.col("date_ingested") == F.lit(day)).count()
+    assert merged.agg(F.min("index")).first()[0] == 0
+    assert merged.agg(F.max("index")).first()[0] <= rows_that_day - 1
+    assert merged.count() == bronze.where(F.col("date_ingested") == F.lit(day)).select("sku").distinct().count()
