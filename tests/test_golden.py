@@ -106,3 +106,33 @@ def test_notebook_profile(spark):
     assert rows["A"].price == 5000000 and rows["B"].bathrooms == "2.5" and rows["N/A"].land_sizes == 62
     assert rows["A"].date_ingested == dt.date(2024, 6, 1) and rows["A"].geo_points == [14.6, 121.0]
     assert "latitude" not in clean.build_silver_notebook(bronze, "2024-06-01", NOW).columns
+
+
+def test_search_point_checks(spark):
+    from listingkit.operators.quality import search_point_check
+
+    # Made-up centres covering each check in order.
+    rows = [
+        (1, 15.0, 123.0, None),
+        (2, None, 123.0, 5.0),
+        (3, float("nan"), 123.0, 5.0),
+        (4, 95.0, 123.0, 5.0),
+        (5, 15.0, 483.0, 5.0),
+        (6, 15.0, 123.0, 0.0),
+        (7, 15.0, 123.0, -2.0),
+        (8, 15.0, 123.0, float("nan")),
+        (9, 95.0, 123.0, -1.0),
+    ]
+    pts = spark.createDataFrame(rows, "point_id long, latitude double, longitude double, radius_km double")
+    got = {r.point_id: (r.valid, r.reason, r.radius_km) for r in search_point_check(pts).collect()}
+    assert got[1] == (True, None, 100.0)
+    assert [got[i][1] for i in range(2, 10)] == [
+        "missing_centre",
+        "missing_centre",
+        "centre_out_of_range",
+        "centre_out_of_range",
+        "bad_radius",
+        "bad_radius",
+        "bad_radius",
+        "centre_out_of_range",
+    ]
