@@ -136,3 +136,13 @@ def test_search_point_checks(spark):
         "bad_radius",
         "centre_out_of_range",
     ]
+
+
+def test_year_built_decades_edges(spark):
+    from listingkit.operators.market import year_built_decades
+
+    # Made-up listings: padded years, short or lettered years, N/A and empty text.
+    rows = [(" 1995 ", 10.0), ("1990", float("nan")), ("199", 5.0), ("19a5", 5.0), ("N/A", None), ("", 1.0), ("2001", 3.0)]
+    silver = spark.createDataFrame(rows, "year_built string, price double")
+    got = {r.decade: (r.listings, r.priced, r.avg_price) for r in year_built_decades(silver).collect()}
+    assert got == {1990: (2, 1, 10.0), 2000: (1, 1, 3.0), None: (4, 3, 11.0 / 3)}
