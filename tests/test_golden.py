@@ -146,3 +146,15 @@ def test_year_built_decades_edges(spark):
     silver = spark.createDataFrame(rows, "year_built string, price double")
     got = {r.decade: (r.listings, r.priced, r.avg_price) for r in year_built_decades(silver).collect()}
     assert got == {1990: (2, 1, 10.0), 2000: (1, 1, 3.0), None: (4, 3, 11.0 / 3)}
+
+
+def test_new_development_share_edges(spark):
+    from listingkit.operators.market import furnished_share_by_category, new_development_share
+
+    # Made-up listings: padded and mixed-case flags, other words, and a NULL category.
+    rows = [("house", " TRUE ", "Yes"), ("house", "True", "No"), ("house", "yes", "Yes"), ("house", "", "Yes"), (None, "true", "N/A")]
+    silver = spark.createDataFrame(rows, "category string, new_development string, furnished string")
+    got = {r.category: (r.listings, r.new_listings, r.share) for r in new_development_share(silver).collect()}
+    assert got == {"house": (4, 2, 0.5), None: (1, 1, 1.0)}
+    shares = {(r.category, r.furnished): (r.listings, r.share) for r in furnished_share_by_category(silver).collect()}
+    assert shares == {("house", "Yes"): (3, 0.75), ("house", "No"): (1, 0.25), (None, "N/A"): (1, 1.0)}
