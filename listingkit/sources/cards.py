@@ -16,16 +16,23 @@ tokenizer: one pass per page, no shuffle, and only ``page_id`` and ``html``
 from __future__ import annotations
 
 import json
+import sys
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from listingkit.schemas import CARD_CLASS, INFO_CLASS
 
+# The parsing code runs on executors.  It only needs the standard library,
+# pandas and json, so it is shipped with each job by value: executors do not
+# need this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 # Elements that never have content or an end tag.
 VOID_ELEMENTS = frozenset(
     ["area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"]
