@@ -2,10 +2,9 @@
 
 Two SKUs are linked when rows of both carry the same exact geo point.  Each
 point first links its SKUs to the point's smallest SKU (a star, never all
-pairs), and the components of that graph are found by repeated
-minimum-label propagation with pointer jumping: every round each SKU takes
-the smallest label among itself and its neighbours, then the label of its
-label.  The number of rounds grows with the logarithm of the longest chain.
+pairs).  The components of that graph are found by alternating two steps that
+hang every node's neighbours on its smallest one, until only stars are left.
+A chain shrinks by half or more per round, whatever the order of its ids.
 Every round is checkpointed to the shared folder, so the lineage stays short
 and a lost executor only repeats one round.
 """
@@ -18,8 +17,6 @@ from pyspark.sql import functions as F
 from listingkit.operators.history import has_sku
 from listingkit.plans.storage import shared_folder
 
-MAX_ROUNDS = 64
-
 
 def _finite(x):
     return x.isNotNull() & ~F.isnan(x) & (F.abs(x) != F.lit(float("inf")))
@@ -39,34 +36,47 @@ def point_links(bronze: DataFrame) -> DataFrame:
     return located.join(reps, ["lat", "lon"]).select("sku", "rep").where(F.col("sku") != F.col("rep")).distinct()
 
 
-def connected_components(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def _hang_larger(edges: DataFrame) -> DataFrame:
+    """Every node's larger neighbours, linked to the smallest of the node and its neighbours.
+
+    Edges run from a node ``src`` to a smaller one ``dst``, here and in the result.
+    """
+    both = edges.unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
+    least = both.groupBy("src").agg(F.min("dst").alias("least")).withColumn("least", F.least("src", "least"))
+    larger = both.where(F.col("dst") > F.col("src")).join(least, "src")
+    return larger.select(F.col("dst").alias("src"), F.col("least").alias("dst")).distinct()
+
+
+def _hang_smaller(edges: DataFrame) -> DataFrame:
+    """Every node and its smaller neighbours, linked to the smallest of them."""
+    least = edges.groupBy("src").agg(F.min("dst").alias("least"))
+    smaller = edges.join(least, "src").where(F.col("dst") != F.col("least"))
+    return least.select("src", F.col("least").alias("dst")).unionByName(
+        smaller.select(F.col("dst").alias("src"), F.col("least").alias("dst"))
+    ).distinct()
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
     """(node, label) for every node of an undirected edge list (src, dst).
 
-    The label is the smallest node of the node's component.
+    The label is the smallest node of the node's component.  Rounds go on
+    until nothing changes.  Self-links only add their node.
     """
     shared_folder(edges.sparkSession)
-    both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    both = both.distinct().checkpoint()
-    labels = both.groupBy("src").agg(F.least(F.min("dst"), F.first("src")).alias("label")).withColumnRenamed(
-        "src", "node"
-    ).checkpoint()
-    for _ in range(max_rounds):
-        # Smallest label among the node and its neighbours.
-        hood = both.join(labels.withColumnRenamed("node", "dst").withColumnRenamed("label", "nl"), "dst")
-        best = hood.groupBy("src").agg(F.min("nl").alias("nl")).withColumnRenamed("src", "node")
-        merged = labels.join(best, "node", "left").select(
-            "node", F.least("label", F.coalesce("nl", "label")).alias("label")
-        )
-        # Pointer jumping: take the label of the label.
-        jumped = merged.join(
-            merged.select(F.col("node").alias("label"), F.col("label").alias("ll")), "label", "left"
-        ).select("node", F.least("label", F.coalesce("ll", "label")).alias("label"))
-        jumped = jumped.checkpoint()
-        changed = jumped.join(labels, ["node", "label"], "left_anti").limit(1).count()
-        labels = jumped
-        if changed == 0:
+    ordered = edges.select(F.greatest("src", "dst").alias("src"), F.least("src", "dst").alias("dst")).distinct().checkpoint()
+    links = ordered.where(F.col("src") != F.col("dst"))
+    state = None
+    while True:
+        links = _hang_smaller(_hang_larger(links)).checkpoint()
+        # Both steps leave a graph of stars as it is.
+        now = links.agg(F.count(F.lit(1)), F.sum(F.xxhash64("src", "dst").cast("decimal(38,0)"))).first()
+        if now == state:
             break
-    return labels
+        state = now
+    centres = ordered.select(F.col("dst").alias("node")).distinct().join(links, F.col("node") == F.col("src"), "left_anti")
+    return links.select(F.col("src").alias("node"), F.col("dst").alias("label")).unionByName(
+        centres.select("node", F.col("node").alias("label"))
+    )
 
 
 def duplicate_listing_groups(bronze: DataFrame) -> DataFrame:
