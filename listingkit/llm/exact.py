@@ -15,6 +15,15 @@ from pyspark.sql import functions as F
 from listingkit.llm.common import SPACE, read_table
 
 
+def _bare(text: str = "text"):
+    """What is compared: the text without ASCII white space."""
+    return F.regexp_replace(F.coalesce(text, F.lit("")), SPACE, "")
+
+
+def _points(text: str = "text"):
+    return F.coalesce(F.char_length(text), F.lit(0))
+
+
 def exact_duplicates(documents: DataFrame) -> DataFrame:
     """(doc_id, keep_id, group_size, kept, text_sha256), one row per document.
 
@@ -24,8 +33,8 @@ def exact_duplicates(documents: DataFrame) -> DataFrame:
     """
     texts = documents.select(
         "doc_id",
-        F.regexp_replace(F.coalesce("text", F.lit("")), SPACE, "").alias("bare"),
-        F.coalesce(F.char_length("text"), F.lit(0)).alias("points"),
+        _bare().alias("bare"),
+        _points().alias("points"),
     ).withColumn("hash", F.unhex(F.md5("bare")))
     groups = texts.groupBy("hash", "bare").agg(F.count(F.lit(1)).alias("group_size"), F.max("points").alias("longest"))
     groups = groups.select("hash", F.sha2("bare", 256).alias("text_sha256"), "group_size", "longest")
@@ -39,6 +48,16 @@ def exact_duplicates(documents: DataFrame) -> DataFrame:
     )
 
 
+def without_exact_duplicates(documents: DataFrame) -> DataFrame:
+    """The rows of ``documents`` that stay: one for each text, chosen as above, with all its columns.
+
+    Of repeated rows one stays, and of all NULL and blank texts too.
+    """
+    rows = documents.select(F.struct(*documents.columns).alias("row"), _bare().alias("bare"), _points().alias("points"))
+    groups = rows.groupBy(F.unhex(F.md5("bare")).alias("hash"), "bare")
+    return groups.agg(F.min_by("row", F.struct(-F.col("points"), "row.doc_id")).alias("row")).select("row.*")
+
+
 def exact_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document with the document that stands for its text."""
     return exact_duplicates(read_table(spark, tables_dir, "documents"))
