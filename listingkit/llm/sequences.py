@@ -143,6 +143,7 @@ def read_documents(spark: SparkSession, folder: str) -> DataFrame:
     """(doc_id, start, n_tokens, ids_crc32) of every document, from the files alone."""
     ship_package(spark)
     files = spark.read.parquet(f"{folder}/manifest")
+    tasks = max(files.count(), 1)
     before = Window.orderBy("file").rowsBetween(Window.unboundedPreceding, -1)
     files = files.select("file", F.coalesce(F.sum("n_tokens").over(before), F.lit(0)).alias("start"))
 
@@ -160,7 +161,7 @@ def read_documents(spark: SparkSession, folder: str) -> DataFrame:
                             [part["doc_id"], pa.array(starts), pa.array(size), pa.array(check)], ["doc_id", "start", "n_tokens", "ids_crc32"]
                         )
 
-    return files.repartition("file").mapInArrow(read, "doc_id long, start long, n_tokens long, ids_crc32 long")
+    return files.repartition(tasks).mapInArrow(read, "doc_id long, start long, n_tokens long, ids_crc32 long")
 
 
 def token_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
