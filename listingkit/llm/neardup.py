@@ -3,10 +3,10 @@
 Documents are sets of 5-word shingles.  Every tree of the join sends a set
 down a path of min-wise tokens: sets that agree in a path's tokens meet in its
 node.  Sets of similarity s agree in one token with probability s, so similar
-ones stay together while a node falls apart.  A large node branches into one
+ones stay together while other company leaves them.  A large node branches into one
 or two further tokens at a time, chosen by its path, and small nodes are
 compared exhaustively.  The trees are independent, and there are enough of
-them that a pair at the threshold misses all of them about once in 10^8.
+them that a pair at the threshold misses all of them about once in 5 million.
 
 What counts is which documents hang together, not every pair:
 
@@ -35,7 +35,9 @@ from listingkit.plans.storage import shared_folder
 
 # Links have 100 * intersection >= SIMILAR_PERCENT * union.
 SIMILAR_PERCENT = 75
-TREES = 24
+TREES = 28
+# Tokens that lead from a tree's root, which would hold all sets, to its first nodes.
+ROOT_TOKENS = 3
 FIRST_TREES = 4
 # Sets that one task compares with each other, and the shingles they may have in all (32 MB).
 NODE_SETS = 1000
@@ -50,16 +52,21 @@ BROADCAST_IDS = 1_000_000
 
 
 def _sketched(documents: DataFrame) -> DataFrame:
-    """(doc_id, n_shingles, set_name, sketch) of every document."""
+    """(doc_id, n_shingles, set_name, sketch, brief) of every document.
+
+    ``brief`` has one byte of each sketch value, enough to estimate similarity.
+    """
 
     def start():
         def columns(texts):
             sets = [shingle_set(t) for t in texts]
-            return [len(s) for s in sets], [set_name(s) for s in sets], [sketch(s) for s in sets]
+            sketches = [sketch(s) for s in sets]
+            brief = [s.astype(np.uint8).tobytes() for s in sketches]
+            return [len(s) for s in sets], [set_name(s) for s in sets], [s.tobytes() for s in sketches], brief
 
         return columns
 
-    fields = [("n_shingles", T.LongType()), ("set_name", T.BinaryType()), ("sketch", T.BinaryType())]
+    fields = [("n_shingles", T.LongType()), ("set_name", T.BinaryType()), ("sketch", T.BinaryType()), ("brief", T.BinaryType())]
     return add_text_columns(documents.select("doc_id", "text"), start, fields).drop("text")
 
 
@@ -68,8 +75,9 @@ def _token(at: Column | int) -> Column:
 
 
 def _roots(sets: DataFrame, trees: int) -> DataFrame:
-    """(path, set_id, sketch): every tree's root would hold all sets, so two tokens are taken at once."""
-    paths = [F.xxhash64(F.lit(t), F.substring("sketch", 8 * t + 1, 8)) for t in range(trees)]
+    """(path, set_id, label, n_shingles): every set in one first node of each tree."""
+    size = 4 * ROOT_TOKENS
+    paths = [F.xxhash64(F.lit(t), F.substring("sketch", size * t + 1, size)) for t in range(trees)]
     return sets.select(F.explode(F.array(*paths)).alias("path"), "set_id", "label", "n_shingles")
 
 
@@ -158,8 +166,8 @@ def _alike(nodes: DataFrame, sets: DataFrame) -> DataFrame:
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = []
-            for ids, labels, sketches in _members(batch, "sketch"):
-                values = np.frombuffer(b"".join(sketches), "<u4").reshape(-1, SKETCH_SIZE)
+            for ids, labels, sketches in _members(batch, "brief"):
+                values = np.frombuffer(b"".join(sketches), np.uint8).reshape(-1, SKETCH_SIZE)
                 union, mixed = _Union(len(ids)), set()
                 for i in range(len(ids) - 1):
                     near = np.flatnonzero((values[i + 1 :] == values[i]).sum(1) >= ALIKE) + i + 1
@@ -174,7 +182,7 @@ def _alike(nodes: DataFrame, sets: DataFrame) -> DataFrame:
             kind = pa.list_(pa.struct([("set_id", pa.int64()), ("label", pa.int64())]))
             yield pa.RecordBatch.from_arrays([pa.array(found, kind)], ["members"])
 
-    rows = _with_values(nodes, sets, "sketch")
+    rows = _with_values(nodes, sets, "brief")
     return rows.mapInArrow(compare, "members array<struct<set_id: long, label: long>>").distinct()
 
 
@@ -241,7 +249,8 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     shared_folder(documents.sparkSession)
     sketched = _sketched(documents).checkpoint()
     # A set's id is the smallest document that has it.
-    sets = sketched.where("n_shingles > 0").groupBy("set_name").agg(F.min("doc_id").alias("set_id"), F.first("n_shingles").alias("n_shingles"), F.first("sketch").alias("sketch"))
+    same = [F.first(name).alias(name) for name in ("n_shingles", "sketch", "brief")]
+    sets = sketched.where("n_shingles > 0").groupBy("set_name").agg(F.min("doc_id").alias("set_id"), *same)
     sets = sets.withColumn("label", F.col("set_id")).checkpoint()
 
     first = _confirmed_links(_alike(_small_nodes(sets, FIRST_TREES), sets), documents)
@@ -249,7 +258,7 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     rest = _confirmed_links(_alike(_small_nodes(joined, TREES), joined), documents)
     final = _relabelled(sets, _labels(first.unionByName(rest))).select("set_name", F.col("label").alias("component_id"))
 
-    named = sketched.drop("sketch").join(final, "set_name", "left")
+    named = sketched.select("doc_id", "n_shingles", "set_name").join(final, "set_name", "left")
     component = F.coalesce("component_id", "doc_id")
     return named.select("doc_id", "n_shingles", component.alias("component_id"), (F.col("doc_id") == component).alias("kept"))
 

@@ -39,9 +39,9 @@ def set_name(shingles: np.ndarray) -> bytes:
     return blake2b(shingles.tobytes(), digest_size=16).digest()
 
 
-def sketch(shingles: np.ndarray) -> bytes:
+def sketch(shingles: np.ndarray) -> np.ndarray:
     """The set's smallest hash in each of SKETCH_SIZE orders, 32 bits of each."""
     least = np.full(SKETCH_SIZE, ~np.uint64(0))
     for a in range(0, len(shingles), _AT_ONCE):
         np.minimum(least, (shingles[a : a + _AT_ONCE] * _ORDERS[:, None]).min(1), out=least)
-    return (least >> np.uint64(32)).astype("<u4").tobytes()
+    return (least >> np.uint64(32)).astype("<u4")
