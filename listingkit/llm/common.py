@@ -15,7 +15,6 @@ from pyspark.sql import types as T
 
 # Words are runs of anything but ASCII white space.  ``bytes.split()`` cuts
 # UTF-8 text at exactly these characters, and ``bytes.lower()`` lowers A-Z only.
-SPACE = r"[\x20\x09-\x0D]+"
 WORD = r"[^\x20\x09-\x0D]+"
 
 _shipped: set[str] = set()

@@ -12,12 +12,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from listingkit.llm.common import SPACE, read_table
+from listingkit.llm.common import read_table
+from listingkit.plans.storage import shared_folder
 
 
 def _bare(text: str = "text"):
     """What is compared: the text without ASCII white space."""
-    return F.regexp_replace(F.coalesce(text, F.lit("")), SPACE, "")
+    bare = F.coalesce(text, F.lit(""))
+    for space in " \t\n\x0b\f\r":
+        bare = F.replace(bare, F.lit(space), F.lit(""))
+    return bare
 
 
 def _points(text: str = "text"):
@@ -36,13 +40,14 @@ def exact_duplicates(documents: DataFrame) -> DataFrame:
         _bare().alias("bare"),
         _points().alias("points"),
     ).withColumn("hash", F.unhex(F.md5("bare")))
-    groups = texts.groupBy("hash", "bare").agg(F.count(F.lit(1)).alias("group_size"), F.max("points").alias("longest"))
-    groups = groups.select("hash", F.sha2("bare", 256).alias("text_sha256"), "group_size", "longest")
-    members = texts.select("doc_id", "hash", "points", F.sha2("bare", 256).alias("text_sha256"))
-    ranked = members.groupBy("hash", "text_sha256", "points").agg(F.min("doc_id").alias("keep_id"))
-    keepers = groups.join(
-        ranked.withColumnRenamed("points", "longest"), ["hash", "text_sha256", "longest"]
-    ).drop("longest")
+    shared_folder(documents.sparkSession)
+    digest = F.sha2("bare", 256).alias("text_sha256")
+    members = texts.select("doc_id", "hash", "points", digest).checkpoint()
+    groups = texts.groupBy("hash", "bare").agg(F.count(F.lit(1)).alias("group_size")).select("hash", digest, "group_size")
+    keepers = members.groupBy("hash", "text_sha256").agg(
+        F.min(F.struct(-F.col("points"), "doc_id"))["doc_id"].alias("keep_id")
+    )
+    keepers = groups.join(keepers, ["hash", "text_sha256"])
     return members.join(keepers, ["hash", "text_sha256"]).select(
         "doc_id", "keep_id", "group_size", (F.col("doc_id") == F.col("keep_id")).alias("kept"), "text_sha256"
     )
