@@ -40,7 +40,7 @@ TREES = 28
 ROOT_TOKENS = 3
 FIRST_TREES = 4
 # Sets that one task compares with each other, and the shingles they may have in all (32 MB).
-NODE_SETS = 1000
+NODE_SETS = 2000
 NODE_SHINGLES = 4_000_000
 # Levels after which a node that is still large is compared in blocks.
 MOST_LEVELS = 20
