@@ -60,12 +60,15 @@ def truncating_int(c: Column | str) -> Column:
     return F.when(c.rlike(_PLAIN_DECIMAL_CHECK), whole)
 
 
-# A Python-style list of quoted strings: ["a", 'b'] or [].
-_QUOTED = r"(?:\"(?:[^\"\\]|\\.)*\"|'(?:[^'\\]|\\.)*')"
-_STRING_LIST = rf"^\s*\[\s*(?:{_QUOTED}(?:\s*,\s*{_QUOTED})*)?\s*\]\s*$"
+# A Python-style list of quoted strings: ["a", 'b'] or [].  Possessive
+# repetition never backtracks, so labels of any length need no stack.
+_QUOTED = r"(?:\"[^\"\\]*+(?:\\.[^\"\\]*+)*+\"|'[^'\\]*+(?:\\.[^'\\]*+)*+')"
+_STRING_LIST = rf"(?s)^\s*\[\s*(?:{_QUOTED}(?:\s*,\s*{_QUOTED})*+)?\s*\]\s*$"
+# A two-digit escape such as \xe9, after any number of escaped backslashes.
+_HEX_ESCAPE = r"(?<!\\)((?:\\\\)*+)\\x([0-9A-Fa-f]{2})"
 # A list of numbers, each optionally quoted: [14.6,121.0] or ["14.6", "121"].
 _QNUM = rf"(?:{_NUMBER}|\"\s*{_NUMBER}\s*\"|'\s*{_NUMBER}\s*')"
-_NUMBER_LIST = rf"^\s*\[\s*(?:{_QNUM}(?:\s*,\s*{_QNUM})*)?\s*\]\s*$"
+_NUMBER_LIST = rf"^\s*\[\s*(?:{_QNUM}(?:\s*,\s*{_QNUM})*+)?\s*\]\s*$"
 
 
 def parse_string_list(c: Column | str) -> Column:
@@ -73,13 +76,13 @@ def parse_string_list(c: Column | str) -> Column:
 
     Either quote style is accepted.  Text that is not a plain list of quoted
     strings (tuples, ``None``, trailing commas, code, ``[N/A]``) gives NULL;
-    nothing is ever evaluated.
+    nothing is ever evaluated.  Labels may hold tabs, line breaks and escapes
+    such as ``\\xe9``.
     """
     c = _col(c)
-    return F.when(
-        c.rlike(_STRING_LIST),
-        F.from_json(c, "array<string>", {"allowSingleQuotes": "true", "allowBackslashEscapingAnyCharacter": "true"}),
-    )
+    options = ("allowSingleQuotes", "allowBackslashEscapingAnyCharacter", "allowUnquotedControlChars")
+    text = F.regexp_replace(c, _HEX_ESCAPE, r"$1\\u00$2")
+    return F.when(c.rlike(_STRING_LIST), F.from_json(text, "array<string>", dict.fromkeys(options, "true")))
 
 
 def parse_number_list(c: Column | str) -> Column:
@@ -89,7 +92,7 @@ def parse_number_list(c: Column | str) -> Column:
     tuples) gives NULL.
     """
     c = _col(c)
-    inner = F.regexp_extract(c, r"^\s*\[(.*)\]\s*$", 1)
+    inner = F.regexp_extract(c, r"(?s)^\s*\[(.*)\]\s*$", 1)
     parts = F.split(F.regexp_replace(inner, r"[\"'\s]", ""), ",")
     values = F.when(inner.rlike(r"^\s*$"), F.array().cast("array<double>")).otherwise(
         F.transform(parts, lambda x: x.try_cast("double"))

@@ -7,6 +7,7 @@ silver rows (one typed row per listing id).
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -120,10 +121,21 @@ def dedup_by_sku(df: DataFrame, order_by: str = "index") -> DataFrame:
     return keep_first_per_key(df, "sku", [order_by])
 
 
+def first_sightings(bronze: DataFrame, number: Callable[[DataFrame], DataFrame] = add_row_index) -> DataFrame:
+    """The earliest raw row of each SKU, with its ``index`` among all rows.
+
+    Rows are cut down to one per SKU before anything is parsed.  ``number``
+    adds the index, and only the three columns that give the order go through
+    it.
+    """
+    order = ["date_ingested", "page_id", "pos"]
+    numbers = number(bronze.select(*order)).groupBy(*order).agg(F.min("index").alias("index"))
+    return keep_first_per_key(bronze, "sku", order).join(numbers, order)
+
+
 def build_silver(bronze: DataFrame, now=None) -> DataFrame:
-    """Bronze rows to silver: index, type, rename, keep the earliest row per SKU."""
-    indexed = add_row_index(bronze)
-    return dedup_by_sku(type_listings(indexed, now))
+    """Bronze rows to silver: keep and number the earliest row per SKU, then type and rename it."""
+    return type_listings(first_sightings(bronze), now)
 
 
 def build_silver_notebook(bronze: DataFrame, ingest_date=None, now=None) -> DataFrame:
@@ -133,8 +145,7 @@ def build_silver_notebook(bronze: DataFrame, ingest_date=None, now=None) -> Data
     ``geo_points``, no coordinates, ``date_ingested`` overwritten with
     ``ingest_date`` and a ``time_of_ingestion`` column.
     """
-    indexed = rename_columns(add_row_index(bronze), NOTEBOOK_RENAMES)
-    typed = indexed.withColumns(
+    typed = rename_columns(first_sightings(bronze), NOTEBOOK_RENAMES).withColumns(
         {
             "price": truncating_int("price"),
             "building_sizes": truncating_int("building_sizes"),
@@ -143,4 +154,4 @@ def build_silver_notebook(bronze: DataFrame, ingest_date=None, now=None) -> Data
             "time_of_ingestion": timestamp_value(now),
         }
     )
-    return dedup_by_sku(typed.select(*NOTEBOOK_SILVER_COLUMNS))
+    return typed.select(*NOTEBOOK_SILVER_COLUMNS)

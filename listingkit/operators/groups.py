@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 from listingkit.operators.history import has_sku
 from listingkit.plans.storage import shared_folder
 
+LINKS_PER_TASK = 250_000
+
 
 def _finite(x):
     return x.isNotNull() & ~F.isnan(x) & (F.abs(x) != F.lit(float("inf")))
@@ -65,9 +67,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
     shared_folder(edges.sparkSession)
     ordered = edges.select(F.greatest("src", "dst").alias("src"), F.least("src", "dst").alias("dst")).distinct().checkpoint()
     links = ordered.where(F.col("src") != F.col("dst"))
+    # No step adds links, so a small graph stays with few tasks.
+    tasks = links.count() // LINKS_PER_TASK + 1
     state = None
     while True:
-        links = _hang_smaller(_hang_larger(links)).checkpoint()
+        links = _hang_smaller(_hang_larger(links)).coalesce(tasks).checkpoint()
         # Both steps leave a graph of stars as it is.
         now = links.agg(F.count(F.lit(1)), F.sum(F.xxhash64("src", "dst").cast("decimal(38,0)"))).first()
         if now == state:

@@ -10,7 +10,7 @@ from listingkit.operators.clean import (
     build_silver,
     build_silver_notebook,
     date_value,
-    dedup_by_sku,
+    first_sightings,
     type_listings,
 )
 from listingkit.operators.ordering import global_row_index
@@ -44,11 +44,12 @@ def day_candidates(bronze: DataFrame, existing: DataFrame, day, now=None) -> Dat
     """
     rows = bronze.where(F.col("date_ingested") == date_value(day))
     base = existing.agg(F.coalesce(F.max("index"), F.lit(-1))).scalar()
-    numbered = global_row_index(
-        rows, ["page_id", "pos"], [F.floor(F.col("page_id") / PAGE_BUCKET_WIDTH)], "__pos"
-    )
-    numbered = numbered.withColumn("index", (base + 1 + F.col("__pos")).cast("long")).drop("__pos")
-    return dedup_by_sku(type_listings(numbered, now))
+
+    def number(keys: DataFrame) -> DataFrame:
+        placed = global_row_index(keys, ["page_id", "pos"], [F.floor(F.col("page_id") / PAGE_BUCKET_WIDTH)], "__pos")
+        return placed.withColumn("index", (base + 1 + F.col("__pos")).cast("long")).drop("__pos")
+
+    return type_listings(first_sightings(rows, number), now)
 
 
 def merge_day_rows(existing: DataFrame, bronze: DataFrame, day, now=None) -> DataFrame:

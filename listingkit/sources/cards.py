@@ -114,12 +114,10 @@ def page_cards(
     """
     carry = tuple(carry)
     inp = pages.select("page_id", *carry, "html")
-    # Parsing is CPU-bound Python: when the input arrives in fewer splits than
-    # the cluster has cores (a small table in one file), spread the pages out
-    # first.  Large inputs already come in many splits and are not shuffled.
-    parallelism = pages.sparkSession.sparkContext.defaultParallelism
-    if inp.rdd.getNumPartitions() < parallelism:
-        inp = inp.repartition(parallelism)
+    # Pages are parsed where they are read.  Only a table that fits a single
+    # split (128 MB unless configured otherwise) is spread over the cores first.
+    if inp.rdd.getNumPartitions() == 1:
+        inp = inp.repartition(pages.sparkSession.sparkContext.defaultParallelism)
     out_schema = T.StructType(
         [T.StructField("page_id", T.LongType())]
         + [inp.schema[c] for c in carry]

@@ -38,7 +38,7 @@ def conform_pages(df: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
 
 def is_ok(status: str = "status_code"):
     """True exactly when the status is 200 (NULL status gives false)."""
-    return F.coalesce(F.col(status) == 200, F.lit(False))
+    return F.col(status).eqNullSafe(200)
 
 
 def split_page_status(pages: DataFrame) -> tuple[DataFrame, DataFrame]:
