@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from listingkit.functions.parse import lenient_double, truncating_int
@@ -104,24 +104,32 @@ def geo_point_anomalies(bronze: DataFrame) -> DataFrame:
     )
 
 
-def search_point_check(points: DataFrame, default_radius_km: float = DEFAULT_RADIUS_KM) -> DataFrame:
-    """Validate search centres and radii; ``reason`` names the first failing check."""
-    lat, lon = F.col("latitude"), F.col("longitude")
-    r = F.coalesce(F.col("radius_km"), F.lit(float(default_radius_km)))
+def _search_radius(default_radius_km: float) -> Column:
+    return F.coalesce(F.col("radius_km"), F.lit(float(default_radius_km)))
+
+
+def _search_point_fault(default_radius_km: float) -> Column:
+    """The first check that a search centre fails, or NULL."""
+    lat, lon, r = F.col("latitude"), F.col("longitude"), _search_radius(default_radius_km)
     missing = lat.isNull() | lon.isNull() | F.isnan(lat) | F.isnan(lon)
     out_of_range = ~lat.between(-90.0, 90.0) | ~lon.between(-180.0, 180.0)
-    reason = (
+    return (
         F.when(missing, "missing_centre")
         .when(out_of_range, "centre_out_of_range")
         .when(~(r > 0) | F.isnan(r), "bad_radius")
     )
-    checked = points.select("point_id", "latitude", "longitude", r.alias("radius_km"), reason.alias("reason"))
+
+
+def search_point_check(points: DataFrame, default_radius_km: float = DEFAULT_RADIUS_KM) -> DataFrame:
+    """Validate search centres and radii; ``reason`` names the first failing check."""
+    radius, reason = _search_radius(default_radius_km).alias("radius_km"), _search_point_fault(default_radius_km)
+    checked = points.select("point_id", "latitude", "longitude", radius, reason.alias("reason"))
     return checked.select(
         "point_id", "latitude", "longitude", "radius_km", F.col("reason").isNull().alias("valid"), "reason"
     )
 
 
-def split_search_points(points: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Valid search points, and the quarantined ones with their reason."""
-    checked = search_point_check(points)
-    return checked.where("valid"), checked.where(~F.col("valid"))
+def split_search_points(points: DataFrame, default_radius_km: float = DEFAULT_RADIUS_KM) -> tuple[DataFrame, DataFrame]:
+    """The usable search points as stored, and the others with the ``reason`` why not."""
+    checked = points.withColumn("reason", _search_point_fault(default_radius_km))
+    return checked.where("reason is null").drop("reason"), checked.where("reason is not null")

@@ -288,6 +288,14 @@ def search_point_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.search_point_check(table(spark, tables_dir, "search_points"))
 
 
+def search_point_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store usable and rejected search points as two tables; read back the rejected ones with their reason."""
+    root = _run_root(spark, "search_point_quarantine")
+    accepted, rejected = quality.split_search_points(table(spark, tables_dir, "search_points"))
+    write_layer(accepted, f"{root}/accepted")
+    return layers.write_and_read_back(spark, rejected, f"{root}/quarantine")
+
+
 def bronze_schema_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The stored bronze table's columns against the declared bronze schema."""
     stored = table(spark, tables_dir, "bronze_listings")
@@ -385,6 +393,13 @@ def silver_listings_notebook_build(spark: SparkSession, tables_dir: str) -> Data
     return clean.build_silver_notebook(bronze(spark, tables_dir), RUN_DAY, RUN_TIME)
 
 
+def silver_notebook_store(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store the alternative silver profile as a table of its own and read it back."""
+    path = f"{_run_root(spark, 'silver_notebook_store')}/silver"
+    silver_plans.notebook_silver_job(spark, f"{tables_dir}/bronze_listings.parquet", path, RUN_DAY, RUN_TIME)
+    return spark.read.parquet(path)
+
+
 def silver_as_of_date(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Silver as it stood at the end of AS_OF_DAY, rebuilt from the bronze history."""
     return silver_plans.silver_as_of(bronze(spark, tables_dir), AS_OF_DAY, RUN_TIME)
