@@ -18,6 +18,8 @@ from listingkit.operators.history import has_sku
 from listingkit.plans.storage import shared_folder
 
 LINKS_PER_TASK = 250_000
+# Tasks that the links of one node may be dealt to.
+SALTS = 64
 
 
 def _finite(x):
@@ -38,24 +40,32 @@ def point_links(bronze: DataFrame) -> DataFrame:
     return located.join(reps, ["lat", "lon"]).select("sku", "rep").where(F.col("sku") != F.col("rep")).distinct()
 
 
+def _with_least(edges: DataFrame) -> DataFrame:
+    """Every edge with ``least``, the smallest neighbour of its ``src``.
+
+    The centre of a large group has nearly all of the group's edges.  They
+    are dealt out by salts, and ``least`` goes to the salts that a node has.
+    """
+    salted = edges.withColumn("salt", F.pmod(F.xxhash64("dst"), F.lit(SALTS)))
+    least = salted.groupBy("src").agg(F.min("dst").alias("least"), F.collect_set("salt").alias("salts"))
+    return salted.join(least.select("src", "least", F.explode("salts").alias("salt")), ["src", "salt"]).drop("salt")
+
+
 def _hang_larger(edges: DataFrame) -> DataFrame:
     """Every node's larger neighbours, linked to the smallest of the node and its neighbours.
 
     Edges run from a node ``src`` to a smaller one ``dst``, here and in the result.
     """
     both = edges.unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    least = both.groupBy("src").agg(F.min("dst").alias("least")).withColumn("least", F.least("src", "least"))
-    larger = both.where(F.col("dst") > F.col("src")).join(least, "src")
-    return larger.select(F.col("dst").alias("src"), F.col("least").alias("dst")).distinct()
+    larger = _with_least(both).where(F.col("dst") > F.col("src"))
+    return larger.select(F.col("dst").alias("src"), F.least("src", "least").alias("dst")).distinct()
 
 
 def _hang_smaller(edges: DataFrame) -> DataFrame:
     """Every node and its smaller neighbours, linked to the smallest of them."""
-    least = edges.groupBy("src").agg(F.min("dst").alias("least"))
-    smaller = edges.join(least, "src").where(F.col("dst") != F.col("least"))
-    return least.select("src", F.col("least").alias("dst")).unionByName(
-        smaller.select(F.col("dst").alias("src"), F.col("least").alias("dst"))
-    ).distinct()
+    least = edges.groupBy("src").agg(F.min("dst").alias("dst"))
+    smaller = _with_least(edges).where(F.col("dst") != F.col("least"))
+    return least.unionByName(smaller.select(F.col("dst").alias("src"), F.col("least").alias("dst"))).distinct()
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
