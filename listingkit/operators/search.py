@@ -242,6 +242,21 @@ def radius_price_by_point(silver: DataFrame, points: DataFrame) -> DataFrame:
     )
 
 
+def search_point_alerts(silver: DataFrame, points: DataFrame, day=None) -> DataFrame:
+    """Every new listing of ``day`` within each valid search centre's radius.
+
+    ``day`` is a date, by default the latest one in ``silver``; the filter on
+    it comes first, so only that day's listings meet the centres.
+    """
+    latest = silver.agg(F.max("date_ingested")).scalar() if day is None else F.lit(day).cast("date")
+    new = silver.where(F.col("date_ingested") == latest)
+    valid_points = search_point_check(points).where("valid").select("point_id", "latitude", "longitude", "radius_km")
+    found = pairs_within(new, valid_points, ["index", "sku", "price"])
+    return found.join(points.select("point_id", "label"), "point_id").select(
+        "point_id", "label", "index", "sku", "price", "distance_km"
+    )
+
+
 def knn_search_radius(points: DataFrame, summary: DataFrame, k: int) -> DataFrame:
     """A radius per centre that surely holds its k nearest listings.
 

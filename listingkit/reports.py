@@ -485,6 +485,11 @@ def nearest_listings_top_k(spark: SparkSession, tables_dir: str) -> DataFrame:
     return search.nearest_listings(silver(spark, tables_dir), table(spark, tables_dir, "search_points"), k=5)
 
 
+def search_point_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The latest day's new listings within every valid search centre's radius."""
+    return search.search_point_alerts(silver(spark, tables_dir), table(spark, tables_dir, "search_points"))
+
+
 # --- approximate summaries and property groups ----------------------------------
 
 
@@ -570,6 +575,13 @@ def radius_average_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     return streams.read_radius_average(spark, root)
 
 
+def price_drop_alerts_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Falls of watched listings' prices to 10% or more below their first, maintained from the feed."""
+    root = _run_root(spark, "price_drop_alerts_stream")
+    streams.price_drop_alerts_stream(spark, f"{tables_dir.rstrip('/')}/bronze_feed.parquet", root, min_drop_pct=10.0)
+    return streams.read_price_drop_alerts(spark, root)
+
+
 def daily_listing_counts_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct cards and listing ids per day, maintained from the bronze stream."""
     root = _run_root(spark, "daily_listing_counts_stream")

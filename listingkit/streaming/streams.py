@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from listingkit.functions.parse import lenient_double, split_geo_point, truncating_int
+from listingkit.functions.parse import lenient_double, positive_finite, split_geo_point, truncating_int
 from listingkit.operators.history import has_sku
 from listingkit.functions.geo import check_centre, great_circle_km
 from listingkit.plans.bronze import pages_to_bronze
@@ -343,7 +343,8 @@ def radius_average_stream(
     """Keep the average price near a fixed centre current as bronze rows arrive.
 
     Each micro-batch appends the change in (price sum, priced count, NaN
-    count) of kept rows inside the circle; the average is read from the sums.
+    count, infinite counts) of kept rows inside the circle; the average is
+    read from the sums.
     """
     check_centre(lat, lon)
     deltas_root = f"{root.rstrip('/')}/radius_deltas"
@@ -352,10 +353,12 @@ def radius_average_stream(
         km = great_circle_km("best.latitude", "best.longitude", float(lat), float(lon))
         price = F.col("best.price")
         keep = F.coalesce(km <= float(radius_km), F.lit(False)) & price.isNotNull()
-        finite = keep & ~F.isnan(price)
+        high, low = price == float("inf"), price == float("-inf")
         return rows.agg(
-            F.sum(F.when(finite, price * sign)).alias("psum"),
-            F.sum(F.when(finite, sign)).alias("priced"),
+            F.sum(F.when(keep & ~F.isnan(price) & ~high & ~low, price * sign)).alias("psum"),
+            F.sum(F.when(keep & ~F.isnan(price), sign)).alias("priced"),
+            F.sum(F.when(keep & high, sign)).alias("high"),
+            F.sum(F.when(keep & low, sign)).alias("low"),
             F.sum(F.when(keep & F.isnan(price), sign)).alias("nan"),
         )
 
@@ -373,15 +376,82 @@ def read_radius_average(spark: SparkSession, root: str) -> DataFrame:
     totals = deltas.agg(
         F.coalesce(F.sum("psum"), F.lit(0.0)).alias("psum"),
         F.coalesce(F.sum("priced"), F.lit(0)).alias("priced"),
-        F.coalesce(F.sum("nan"), F.lit(0)).alias("nan"),
+        *[F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in ("nan", "high", "low")],
     )
     return totals.select(
-        F.when(F.col("nan") > 0, F.lit(float("nan")))
+        F.when((F.col("nan") > 0) | ((F.col("high") > 0) & (F.col("low") > 0)), F.lit(float("nan")))
+        .when(F.col("high") > 0, F.lit(float("inf")))
+        .when(F.col("low") > 0, F.lit(float("-inf")))
         .when(F.col("priced") > 0, F.col("psum") / F.col("priced"))
         .alias("AveragePrice")
     )
 
 
+# --- price drops -------------------------------------------------------------------
+
+
+def _price_drops(cards: DataFrame, min_drop_pct: float) -> DataFrame:
+    """(sku, alerts) from each SKU's distinct priced ``cards``, in any order."""
+
+    def before(column: str, i):
+        return F.get(F.col(column), i - 1)
+
+    ordered = cards.select("sku", F.sort_array("cards").alias("cards"))
+    # The first card of each day carries the day's price.
+    first = F.filter("cards", lambda c, i: (i == 0) | (c["date_ingested"] != before("cards", i)["date_ingested"]))
+    days = ordered.select("sku", first.alias("days"))
+    start = F.get("days", 0)
+    fell = F.filter(
+        "days",
+        lambda d, i: (i > 0)
+        & (d["price"] < before("days", i)["price"])
+        & (100 * d["price"] <= (100 - min_drop_pct) * start["price"]),
+    )
+    alerts = F.transform(
+        fell,
+        lambda d: F.struct(
+            start["date_ingested"].alias("first_date"),
+            start["price"].alias("first_price"),
+            d["date_ingested"].alias("drop_date"),
+            d["price"].alias("price"),
+            ((start["price"] - d["price"]) / start["price"] * 100).alias("drop_pct"),
+        ),
+    )
+    return days.select("sku", alerts.alias("alerts"))
+
+
+def price_drop_alerts_stream(
+    spark: SparkSession,
+    bronze_path: str,
+    root: str,
+    min_drop_pct: float = 10.0,
+    max_files_per_trigger: int | None = None,
+    trigger: dict | None = None,
+):
+    """Keep an alert for every fall of a listing's price to ``min_drop_pct`` percent or more below its first.
+
+    The state store keeps each SKU's distinct priced cards, whose number
+    follows the days that the listing was seen.  A batch writes all alerts of
+    the SKUs that it touched, none included, so late rows correct or withdraw
+    earlier alerts and no batch reads what others wrote.
+    """
+    stream = read_table_stream(spark, bronze_path, BRONZE_SCHEMA, max_files_per_trigger)
+    price = positive_finite(lenient_double("price")).alias("price")
+    priced = stream.where(has_sku()).select("sku", "date_ingested", "page_id", "pos", price).where("price is not null")
+    cards = priced.groupBy("sku").agg(F.collect_set(F.struct("date_ingested", "page_id", "pos", "price")).alias("cards"))
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        _price_drops(batch, min_drop_pct).write.mode("overwrite").parquet(_batch_path(f"{root.rstrip('/')}/alerts", batch_id))
+
+    return _run(cards.writeStream.outputMode("update").foreachBatch(handle), f"{root.rstrip('/')}/_checkpoint", trigger)
+
+
+def read_price_drop_alerts(spark: SparkSession, root: str) -> DataFrame:
+    """Current alerts, one per SKU and day of a fall: each SKU's latest batch holds all of its alerts."""
+    latest = spark.read.parquet(f"{root.rstrip('/')}/alerts").groupBy("sku").agg(F.max_by("alerts", "batch").alias("alerts"))
+    return latest.select("sku", F.inline("alerts"))
+
+
 # --- daily counts ----------------------------------------------------------------
 
 

@@ -10,7 +10,7 @@ import pytest
 
 from listingkit import reports, sql
 
-TABLES = ["listing_pages", "bronze_listings", "silver_listings", "search_points"]
+TABLES = ["listing_pages", "bronze_listings", "silver_listings", "search_points", "bronze_feed"]
 
 
 def _norm(v):

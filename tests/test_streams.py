@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from listingkit.operators import clean
 from listingkit.operators.radius import avg_price_within_radius
 from listingkit.plans.bronze import pages_to_bronze
-from listingkit.schemas import BRONZE_COLUMNS
+from listingkit.schemas import BRONZE_COLUMNS, BRONZE_SCHEMA
 from listingkit.sources.pages import scan_pages
 from listingkit.streaming import streams
 
@@ -71,6 +71,28 @@ def test_daily_counts_with_repeated_deliveries(spark, bronze, tmp_path):
     assert _same(got, want)
 
 
+def test_price_drop_alerts_follow_late_and_repeated_rows(spark, tmp_path):
+    def cards(*rows):
+        """(sku, day of May, position, price) as bronze rows."""
+        made = [(sku, dt.date(2026, 5, day), 1, pos, price) for sku, day, pos, price in rows]
+        df = spark.createDataFrame(made, "sku string, date_ingested date, page_id long, pos int, price string")
+        rest = [f for f in BRONZE_SCHEMA.fields if f.name not in df.columns]
+        return df.select("*", *[F.lit(None).cast(f.dataType).alias(f.name) for f in rest]).coalesce(1)
+
+    source, root = str(tmp_path / "in"), str(tmp_path / "out")
+
+    def alerts():
+        streams.price_drop_alerts_stream(spark, source + "/*", root, max_files_per_trigger=1)
+        return sorted((r.sku, r.drop_date.day, r.first_price, r.price) for r in streams.read_price_drop_alerts(spark, root).collect())
+
+    first = [("a", 3, 0, "100"), ("a", 5, 0, "90"), ("a", 5, 1, "10"), ("a", 6, 0, "90"), ("a", 7, 0, "80"), ("b", 3, 0, "100"), ("b", 4, 0, "N/A"), ("b", 5, 0, "91"), ("N/A", 3, 0, "9"), ("N/A", 4, 0, "1")]
+    cards(*first).write.parquet(source + "/1")
+    assert alerts() == [("a", 5, 100.0, 90.0), ("a", 7, 100.0, 80.0)]
+    # An earlier, lower first price withdraws one alert; a further fall adds one; repeats change nothing.
+    cards(("a", 1, 0, "89"), ("b", 6, 0, "50"), *first).write.parquet(source + "/2")
+    assert alerts() == [("a", 7, 89.0, 80.0), ("b", 6, 100.0, 50.0)]
+
+
 def test_page_stream_parses_each_page_once(spark, sf001, tmp_path):
     pages = spark.read.parquet(f"{sf001}/listing_pages.parquet")
     source = str(tmp_path / "pages")
