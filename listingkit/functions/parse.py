@@ -15,8 +15,7 @@ from pyspark.sql import functions as F
 # optional white space.
 _NUMBER = r"[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?"
 _LENIENT_NUMBER = rf"^\s*({_NUMBER})\s*$"
-# The words a number parser accepts for the non-finite values.
-_NON_FINITE = r"(?i)^\s*([+-]?)(nan|inf|infinity)\s*$"
+_NOT_A_NUMBER = r"(?i)^\s*[+-]?nan\s*$"
 # A plain decimal (no exponent) with optional sign and white space; the
 # integer part and the sign are captured for truncation.
 _INT_HEAD = r"^\s*([+-]?[0-9]*)"
@@ -31,20 +30,13 @@ def lenient_double(c: Column | str) -> Column:
     """Parse number text to a double.
 
     Surrounding white space is ignored; sign, decimal point and exponent are
-    allowed; ``NaN`` and ``Infinity`` keep their meaning; anything else
-    (``N/A``, ``''``, ``1,200``, ``120 sqm``, ``5d``) gives NULL.  One pattern
+    allowed; ``NaN`` keeps its meaning; anything else (``N/A``, ``''``,
+    ``1,200``, ``120 sqm``, ``5d``, ``Infinity``) gives NULL.  One pattern
     check decides the common case; Spark's own string-to-double cast (which
     ignores surrounding white space) then converts the text.
     """
     c = _col(c)
-    word = F.lower(F.regexp_extract(c, _NON_FINITE, 2))
-    sign = F.regexp_extract(c, _NON_FINITE, 1)
-    non_finite = (
-        F.when(word == "nan", F.lit(float("nan")))
-        .when((word != "") & (sign == "-"), F.lit(float("-inf")))
-        .when(word != "", F.lit(float("inf")))
-    )
-    return F.when(c.rlike(_LENIENT_NUMBER), c.try_cast("double")).otherwise(non_finite)
+    return F.when(c.rlike(_LENIENT_NUMBER), c.try_cast("double")).when(c.rlike(_NOT_A_NUMBER), F.lit(float("nan")))
 
 
 def truncating_int(c: Column | str) -> Column:

@@ -6,17 +6,11 @@ WITH cards AS (
 SELECT date_ingested, page_id, pos,
   CASE WHEN regexp_full_match(price, '\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*')
          THEN CAST(regexp_extract(price, '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?') AS DOUBLE)
-       WHEN regexp_full_match(price, '\s*[+-]?(?i:nan)\s*') THEN CAST('NaN' AS DOUBLE)
-       WHEN regexp_full_match(price, '\s*-(?i:inf|infinity)\s*') THEN CAST('-inf' AS DOUBLE)
-       WHEN regexp_full_match(price, '\s*[+]?(?i:inf|infinity)\s*') THEN CAST('inf' AS DOUBLE) END AS price,
+       WHEN regexp_full_match(price, '\s*[+-]?(?i:nan)\s*') THEN CAST('NaN' AS DOUBLE) END AS price,
   CASE WHEN regexp_full_match(building_size, '\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*')
          THEN CAST(regexp_extract(building_size, '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?') AS DOUBLE)
-       WHEN regexp_full_match(building_size, '\s*[+-]?(?i:nan)\s*') THEN CAST('NaN' AS DOUBLE)
-       WHEN regexp_full_match(building_size, '\s*-(?i:inf|infinity)\s*') THEN CAST('-inf' AS DOUBLE)
-       WHEN regexp_full_match(building_size, '\s*[+]?(?i:inf|infinity)\s*') THEN CAST('inf' AS DOUBLE) END AS building_sizes,
+       WHEN regexp_full_match(building_size, '\s*[+-]?(?i:nan)\s*') THEN CAST('NaN' AS DOUBLE) END AS building_sizes,
   CASE WHEN regexp_full_match(land_size, '\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*')
          THEN CAST(regexp_extract(land_size, '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?') AS DOUBLE)
-       WHEN regexp_full_match(land_size, '\s*[+-]?(?i:nan)\s*') THEN CAST('NaN' AS DOUBLE)
-       WHEN regexp_full_match(land_size, '\s*-(?i:inf|infinity)\s*') THEN CAST('-inf' AS DOUBLE)
-       WHEN regexp_full_match(land_size, '\s*[+]?(?i:inf|infinity)\s*') THEN CAST('inf' AS DOUBLE) END AS land_sizes
+       WHEN regexp_full_match(land_size, '\s*[+-]?(?i:nan)\s*') THEN CAST('NaN' AS DOUBLE) END AS land_sizes
 FROM cards
