@@ -72,7 +72,7 @@ def price_model(silver: DataFrame, num_trees: int = 40) -> DataFrame:
     stages = [
         StringIndexer(inputCol="f_category", outputCol="cat_idx", handleInvalid="keep"),
         OneHotEncoder(inputCols=["cat_idx"], outputCols=["cat_vec"], handleInvalid="keep"),
-        CountVectorizer(inputCol="f_labels", outputCol="label_vec", minDF=2.0),
+        CountVectorizer(inputCol="f_labels", outputCol="label_vec"),
         VectorAssembler(
             inputCols=["cat_vec", "label_vec", "f_building", "f_land", "f_bed", "f_bath", "f_year", "f_lat", "f_lon"],
             outputCol="features",
@@ -89,7 +89,8 @@ def category_model(silver: DataFrame, missing: str = "N/A", num_trees: int = 40)
     """Infer the property category from sizes, rooms, labels and price.
 
     A random forest is fitted on listings with a known category (not
-    ``missing``); every listing gets a predicted category, and
+    ``missing``), whose spellings count as one category whatever their case
+    and surrounding space; every listing gets a predicted category (in lower case), and
     ``filled_category`` replaces ``missing`` with the prediction.  Returns
     index, sku, category, predicted_category, filled_category and held_out.
     """
@@ -99,10 +100,11 @@ def category_model(silver: DataFrame, missing: str = "N/A", num_trees: int = 40)
             "f_price": F.coalesce(F.log(positive_finite("price")), F.lit(-1.0)),
         }
     )
-    known = data.where(F.col("category").isNotNull() & (F.col("category") != missing))
-    indexer = StringIndexer(inputCol="category", outputCol="label", handleInvalid="skip").fit(known)
+    data = data.withColumn("f_category", F.lower(F.trim("category")))
+    known = data.where(~F.col("f_category").isin("", missing.lower()))
+    indexer = StringIndexer(inputCol="f_category", outputCol="label", handleInvalid="skip").fit(known)
     stages = [
-        CountVectorizer(inputCol="f_labels", outputCol="label_vec", minDF=2.0),
+        CountVectorizer(inputCol="f_labels", outputCol="label_vec"),
         VectorAssembler(
             inputCols=["label_vec", "f_building", "f_land", "f_bed", "f_bath", "f_year", "f_price"],
             outputCol="features",
@@ -126,9 +128,11 @@ def price_anomaly_model(silver: DataFrame, cell_deg: float = 0.1, factor: float
     """Flag listings whose building price per m² departs strongly from their peers'.
 
     Peers are the listings of the same category in the same grid cell of
-    ``cell_deg`` degrees.  The typical value is the peers' exact lower median
-    (at least ``min_peers`` peers); a listing is an anomaly when its value is
-    more than ``factor`` times above or below it.  Returns index, sku,
+    ``cell_deg`` degrees.  Where these are fewer than ``min_peers``, the cell
+    of ten times the width counts, and then all listings of the category.
+    The typical value is the peers' exact lower median; a listing is an
+    anomaly when its value is more than ``factor`` times above or below it.
+    Returns index, sku,
     category, lat_cell, lon_cell, price_per_sqm, typical_price_per_sqm, peers,
     ratio and is_anomaly for every listing with a value.
     """
@@ -144,10 +148,24 @@ def price_anomaly_model(silver: DataFrame, cell_deg: float = 0.1, factor: float
         F.floor(F.col("longitude") / cell_deg).cast("long").alias("lon_cell"),
         value.alias("price_per_sqm"),
     ).where(F.col("price_per_sqm").isNotNull())
-    keys = ["category", "lat_cell", "lon_cell"]
-    typical = exact_quantiles(located, keys, "price_per_sqm", {"typical_price_per_sqm": Fraction(1, 2)})
-    typical = typical.withColumnRenamed("n", "peers").where(F.col("peers") >= min_peers)
-    joined = located.join(typical, keys, "left")
+    located = located.withColumns(
+        {
+            "category_key": F.coalesce(F.lower(F.trim("category")), F.lit("")),
+            "lat_area": F.floor(F.col("lat_cell") / 10),
+            "lon_area": F.floor(F.col("lon_cell") / 10),
+        }
+    )
+    areas = [["lat_cell", "lon_cell"], ["lat_area", "lon_area"], []]
+    joined = located
+    for i, area in enumerate(areas):
+        keys = ["category_key", *area]
+        typical = exact_quantiles(located, keys, "price_per_sqm", {f"typical{i}": Fraction(1, 2)})
+        joined = joined.join(typical.withColumnRenamed("n", f"n{i}"), keys, "left")
+    # The smallest area with enough peers, or else the whole category.
+    enough = [F.when(F.col(f"n{i}") >= min_peers, F.lit(i)) for i in range(len(areas))]
+    chosen = F.coalesce(*enough, F.lit(len(areas) - 1))
+    for name, source in (("typical_price_per_sqm", "typical"), ("peers", "n")):
+        joined = joined.withColumn(name, F.get(F.array(*[f"{source}{i}" for i in range(len(areas))]), chosen))
     ratio = F.col("price_per_sqm") / F.col("typical_price_per_sqm")
     return joined.select(
         "index",
@@ -157,7 +175,7 @@ def price_anomaly_model(silver: DataFrame, cell_deg: float = 0.1, factor: float
         "lon_cell",
         "price_per_sqm",
         "typical_price_per_sqm",
-        F.coalesce("peers", F.lit(0)).alias("peers"),
+        "peers",
         ratio.alias("ratio"),
         F.coalesce((ratio > factor) | (ratio < 1.0 / factor), F.lit(False)).alias("is_anomaly"),
     )
@@ -166,14 +184,15 @@ def price_anomaly_model(silver: DataFrame, cell_deg: float = 0.1, factor: float
 def listing_geo_clusters(silver: DataFrame, k: int = 8, max_iter: int = 30) -> DataFrame:
     """Cluster listing locations into k market areas with k-means.
 
-    Coordinates are projected to an equal-scale plane around the data (degrees
-    of longitude shrunk by the cosine of latitude) so that distances are
+    Coordinates are projected to a plane around the data's mean longitude
+    (degrees from it shrunk by the cosine of latitude) so that distances are
     comparable in every direction.  Returns index, sku, latitude, longitude,
     cluster and the cluster centre's latitude and longitude.
     """
     located = silver.where(valid_coordinates("latitude", "longitude")).select("index", "sku", "latitude", "longitude")
+    middle = located.agg(F.avg("longitude")).first()[0] or 0.0
     plane = located.withColumns(
-        {"x": F.col("longitude") * F.cos(F.radians("latitude")), "y": F.col("latitude")}
+        {"x": (F.col("longitude") - middle) * F.cos(F.radians("latitude")), "y": F.col("latitude")}
     )
     features = VectorAssembler(inputCols=["x", "y"], outputCol="features").transform(plane)
     model = KMeans(k=k, maxIter=max_iter, seed=SEED, featuresCol="features", predictionCol="cluster").fit(features)

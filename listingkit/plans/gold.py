@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,7 +10,7 @@ from listingkit.functions.geo import check_centre
 from listingkit.operators.clean import timestamp_value
 from listingkit.operators.metrics import category_counts, price_metrics, subcategory_counts
 from listingkit.operators.radius import avg_price_within_radius
-from listingkit.sources.layers import read_silver, write_layer
+from listingkit.sources.layers import check_targets, read_silver, write_layer
 from listingkit.schemas import DEFAULT_RADIUS_KM
 
 
@@ -51,6 +51,7 @@ def gold_job(
 
 def gold_from_silver(silver: DataFrame, paths: GoldPaths, now=None, mode: str = "errorifexists") -> None:
     """Write price metrics, category counts and label counts with one processing time."""
+    check_targets(silver.sparkSession, astuple(paths), mode)
     stamp = now if now is not None else _fixed_now(silver)
     write_layer(price_metrics(silver, stamp), paths.metrics, mode)
     write_layer(category_counts(silver, stamp), paths.category_counts, mode)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,7 +11,7 @@ from listingkit.operators.clean import build_silver
 from listingkit.operators.radius import avg_price_within_radius
 from listingkit.plans.bronze import pages_to_bronze
 from listingkit.plans.gold import GoldPaths, gold_from_silver, _fixed_now
-from listingkit.sources.layers import read_bronze, read_silver, write_layer
+from listingkit.sources.layers import check_targets, read_bronze, read_silver, write_layer
 from listingkit.sources.pages import split_page_status
 from listingkit.schemas import DEFAULT_RADIUS_KM
 
@@ -49,6 +49,7 @@ def refresh_layers(
     Returns the one-row radius average over the stored silver.
     """
     check_centre(lat, lon)
+    check_targets(spark, [paths.bronze, paths.failed_pages, paths.silver, *astuple(paths.gold)], mode)
     stamp = now if now is not None else _fixed_now(pages)
     write_layer(pages_to_bronze(pages, ingest_date), paths.bronze, mode)
     _, failed = split_page_status(pages)

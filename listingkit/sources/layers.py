@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from listingkit.plans.storage import path_exists
 from listingkit.schemas import BRONZE_SCHEMA, SILVER_SCHEMA
 
 SAVE_MODES = ("errorifexists", "error", "overwrite", "append", "ignore")
@@ -94,6 +98,13 @@ def write_layer(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     df.write.mode(mode).parquet(path)
 
 
+def check_targets(spark: SparkSession, paths: Sequence[str], mode: str) -> None:
+    """Refuse existing paths before a job of several tables writes its first one."""
+    taken = [path for path in paths if path_exists(spark, path)] if mode in ("errorifexists", "error") else []
+    if taken:
+        raise AnalysisException(f"[PATH_ALREADY_EXISTS] Nothing was written, as these exist: {', '.join(taken)}")
+
+
 def write_and_read_back(spark: SparkSession, df: DataFrame, path: str, mode: str = "errorifexists") -> DataFrame:
     """Write a layer, then return the table as read back from ``path``."""
     write_layer(df, path, mode)

@@ -31,7 +31,7 @@ def test_price_model_beats_the_mean_on_held_out_listings(silver):
 def test_category_model_beats_the_majority_on_held_out_listings(silver):
     scored = models.category_model(silver, num_trees=20)
     assert scored.count() == silver.count()
-    held = scored.where("held_out AND category <> 'N/A'")
+    held = scored.where("held_out AND category <> 'N/A'").withColumn("category", F.lower(F.trim("category")))
     accuracy = held.agg(F.avg((F.col("category") == F.col("predicted_category")).cast("double"))).first()[0]
     majority = held.groupBy("category").count().agg(F.max("count")).first()[0] / held.count()
     assert accuracy > majority + 0.2, (accuracy, majority)
@@ -45,6 +45,18 @@ def test_anomalies_are_far_from_their_peers(silver):
     for r in flagged:
         assert r.peers >= 5 and (r.ratio > 3 or r.ratio < 1 / 3)
     assert out.where("NOT is_anomaly AND (ratio > 3 OR ratio < 1.0 / 3)").count() == 0
+    assert out.where("typical_price_per_sqm is null").count() == 0
+
+
+def test_thin_cells_take_their_peers_from_a_wider_area(spark):
+    schema = "index long, sku string, category string, price double, building_sizes double, latitude double, longitude double"
+    near = [(i, f"a{i}", "House", 100.0, 1.0, 14.51, 121.01) for i in range(5)]
+    thin = [(5, "b", " house", 1000.0, 1.0, 14.71, 121.01), (6, "c", "HOUSE", 100.0, 1.0, -30.0, 20.0)]
+    out = models.price_anomaly_model(spark.createDataFrame(near + thin, schema)).collect()
+    found = {r.sku: (r.typical_price_per_sqm, r.peers, r.is_anomaly) for r in out}
+    assert found["a0"] == (100.0, 5, False)
+    assert found["b"] == (100.0, 6, True)
+    assert found["c"] == (100.0, 7, False)
 
 
 def test_clusters_assign_nearest_centre(silver):
@@ -55,8 +67,9 @@ def test_clusters_assign_nearest_centre(silver):
     rows = out.select("latitude", "longitude", "cluster").collect()
 
     def dist2(lat, lon, c):
-        x = lon * math.cos(math.radians(lat)) - c[1] * math.cos(math.radians(c[0]))
-        return x * x + (lat - c[0]) ** 2
+        """Grows with the great-circle distance."""
+        a, b = math.radians(lat), math.radians(c[0])
+        return math.sin((a - b) / 2) ** 2 + math.cos(a) * math.cos(b) * math.sin(math.radians(lon - c[1]) / 2) ** 2
 
     # Most listings sit with the centre closest to them (centres are member means).
     nearest = sum(1 for r in rows if min(centres, key=lambda k: dist2(r.latitude, r.longitude, centres[k])) == r.cluster)

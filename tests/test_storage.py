@@ -13,6 +13,7 @@ from listingkit.operators import clean
 from listingkit.plans import bronze as bronze_plans
 from listingkit.plans import silver as silver_plans
 from listingkit.plans.gold import GoldPaths, gold_job
+from listingkit.plans.storage import path_exists
 from listingkit.plans.refresh import LayerPaths, refresh_layers
 from listingkit.schemas import BRONZE_SCHEMA, SILVER_COLUMNS
 from listingkit.sources.layers import SchemaMismatch, read_bronze, read_silver, write_and_read_back, write_layer
@@ -118,6 +119,11 @@ def test_gold_job_and_refresh_rerun(spark, sf0001, scratch):
     with pytest.raises(AnalysisException):
         gold_job(spark, f"{sf0001}/silver_listings.parquet", paths, 15.85, 123.4, now=NOW)
     assert avg is not None
+    # The last target exists, so the first isn't written either.
+    half = GoldPaths(f"{scratch}/new_metrics", f"{scratch}/new_counts", paths.subcategory_counts)
+    with pytest.raises(AnalysisException, match="PATH_ALREADY_EXISTS"):
+        gold_job(spark, f"{sf0001}/silver_listings.parquet", half, 15.85, 123.4, now=NOW)
+    assert not path_exists(spark, half.metrics)
     pages = scan_pages(spark, f"{sf0001}/listing_pages.parquet", ("fetched_at",))
     layer_paths = LayerPaths.under(f"{scratch}/run")
     first = refresh_layers(spark, pages, layer_paths, 15.85, 123.4, ingest_date="2026-09-02", now=NOW).first()[0]
