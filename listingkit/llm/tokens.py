@@ -43,22 +43,30 @@ class Encoder:
         self.tokenizer.encode_special_tokens = True
         if self.tokenizer.get_vocab_size() > 1 << 16:
             raise ValueError("ids of this tokenizer don't fit in 16 bits")
+        # Every character of a token's name stands for one byte.
+        self.widths = np.zeros(1 << 16, np.int64)
+        for name, i in self.tokenizer.get_vocab().items():
+            self.widths[i] = len(name)
         self.known: dict[bytes, bytes] = {}
 
-    def _ids(self, texts: list[str]) -> list[bytes]:
-        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(e.ids, ID_TYPE).tobytes() for e in found]
+    def _ids(self, text: bytes) -> np.ndarray:
+        return np.array(self.tokenizer.encode_batch_fast([text.decode()], add_special_tokens=False)[0].ids, ID_TYPE)
 
     def encode(self, text: bytes) -> bytes:
         if _HELD_SPACE.search(text):
-            return self._ids([text.decode()])[0]
+            return self._ids(text).tobytes()
         first, *rest = text.split(b" ")
         if len(self.known) > REMEMBERED:
             self.known.clear()
         known = self.known
-        if new := list(set(filterfalse(known.__contains__, rest))):
-            known.update(zip(new, self._ids([" " + w.decode() for w in new]), strict=True))
-        return self._ids([first.decode()])[0] + b"".join(map(known.__getitem__, rest))
+        # New stretches are encoded as one text, and the tokens' widths tell where each ends.
+        new = [first, *set(filterfalse(known.__contains__, rest))]
+        ids = self._ids(b" ".join(new))
+        ends = np.cumsum([len(first), *(len(w) + 1 for w in new[1:])])
+        edges = np.searchsorted(np.cumsum(self.widths[ids]), ends, side="right") * ID_TYPE.itemsize
+        raw, edges = ids.tobytes(), edges.tolist()
+        known.update(zip(new[1:], map(raw.__getitem__, map(slice, edges, edges[1:])), strict=True))
+        return raw[: edges[0]] + b"".join(map(known.__getitem__, rest))
 
 
 @cache
