@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,9 +16,14 @@ from listingkit.operators.clean import (
     type_listings,
 )
 from listingkit.operators.ordering import global_row_index
+from listingkit.plans.storage import mark_finished, remove_own_folder, unfinished_folders
 from listingkit.sources.layers import check_schema, conform, read_bronze, write_layer
 from listingkit.schemas import BRONZE_SCHEMA, SILVER_COLUMNS, SILVER_SCHEMA
 
+# Folders inside a silver table that hold the rows of a merge until all are appended.
+ADDITIONS = "_additions-"
+
+
 def silver_job(spark: SparkSession, bronze_path: str, silver_path: str, now=None, mode: str = "errorifexists") -> None:
     """Check stored bronze against its schema, build silver and write it."""
     bronze = read_bronze(spark, bronze_path)
@@ -61,12 +68,26 @@ def merge_day_rows(existing: DataFrame, bronze: DataFrame, day, now=None) -> Dat
 def merge_silver_day(spark: SparkSession, silver_path: str, bronze: DataFrame, day, now=None) -> None:
     """Upsert one day of bronze into the stored silver table.
 
-    Known SKUs keep their stored rows, so the merge only ever *adds* rows:
-    they are appended as new files, which Spark publishes only when the job
-    commits.  A rerun finds every SKU of the day already present and adds
-    nothing, so reruns and restarts are idempotent.
+    Known SKUs keep their stored rows, so the merge only ever *adds* rows.
+    The new rows are first stored, with their numbers, in a folder inside the
+    table that readers skip, and then appended.  If a run stops between the
+    two, or with only some files published, the next one first appends what is
+    missing of them, with the same numbers.
     """
+    for additions in unfinished_folders(spark, silver_path, ADDITIONS):
+        _append_missing(spark, silver_path, additions)
+        mark_finished(spark, additions)
     existing = spark.read.parquet(silver_path)
     check_schema(existing, SILVER_SCHEMA, "silver")
     added = merge_day_rows(conform(existing, SILVER_SCHEMA), conform(bronze, BRONZE_SCHEMA), day, now)
-    added.write.mode("append").parquet(silver_path)
+    additions = f"{silver_path.rstrip('/')}/{ADDITIONS}{uuid.uuid4().hex}"
+    added.write.parquet(additions)
+    _append_missing(spark, silver_path, additions)
+    remove_own_folder(spark, additions)
+
+
+def _append_missing(spark: SparkSession, silver_path: str, additions: str) -> None:
+    """Append the stored additions whose SKU the silver table lacks."""
+    stored = spark.read.parquet(silver_path).select("sku")
+    missing = spark.read.schema(SILVER_SCHEMA).parquet(additions).join(stored, "sku", "left_anti")
+    missing.select(*SILVER_COLUMNS).write.mode("append").parquet(silver_path)

@@ -45,6 +45,20 @@ def has_subfolders(spark: SparkSession, path: str, prefix: str) -> bool:
     return any(status.isDirectory() and status.getPath().getName().startswith(prefix) for status in fs.listStatus(jpath))
 
 
+def unfinished_folders(spark: SparkSession, path: str, prefix: str) -> list[str]:
+    """Completely written folders in ``path`` named ``prefix...`` that no run has marked finished."""
+    fs, jpath = _fs(spark, path)
+    named = [s.getPath() for s in fs.listStatus(jpath) if s.getPath().getName().startswith(prefix)]
+    folders = [f.toString() for f in named]
+    return [f for f in folders if path_exists(spark, f"{f}/_SUCCESS") and not path_exists(spark, f"{f}/_FINISHED")]
+
+
+def mark_finished(spark: SparkSession, path: str) -> None:
+    """Mark a folder's rows as taken over; the folder itself stays for its owner to remove."""
+    fs, marker = _fs(spark, f"{path}/_FINISHED")
+    fs.create(marker, True).close()
+
+
 def remove_own_folder(spark: SparkSession, path: str) -> None:
     """Delete a scratch folder that the calling job created itself in this run."""
     fs, jpath = _fs(spark, path)

@@ -16,8 +16,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from listingkit.operators import approx, clean, groups, history, market, metrics, models, quality, radius, search
+from listingkit.operators import approx, audit, clean, groups, history, market, metrics, models, properties, quality, radius, search
 from listingkit.plans import bronze as bronze_plans
+from listingkit.plans import daily
 from listingkit.plans import gold as gold_plans
 from listingkit.plans import history as history_plans
 from listingkit.plans import refresh as refresh_plans
@@ -466,6 +467,25 @@ def listing_layers_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def listing_layers_daily_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bring the latest day's pages into stored copies of bronze, silver and gold; the new price metrics."""
+    paths = refresh_plans.LayerPaths.under(_run_root(spark, "listing_layers_daily_run"))
+    bronze_plans.create_day_partitioned_bronze(bronze(spark, tables_dir), paths.bronze)
+    write_layer(silver(spark, tables_dir), paths.silver)
+    return daily.run_day(spark, _pages(spark, tables_dir), paths, now=RUN_TIME)
+
+
+def property_master_build(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store one record per physical property and read the table back."""
+    path = f"{_run_root(spark, 'property_master_build')}/properties"
+    return layers.write_and_read_back(spark, properties.property_master(bronze(spark, tables_dir)), path)
+
+
+def silver_bronze_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Listing ids on which stored silver and the bronze history disagree."""
+    return audit.audit_silver(silver(spark, tables_dir), bronze(spark, tables_dir))
+
+
 def layer_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write stored silver to a new path as unpartitioned Parquet and read it back."""
     root = _run_root(spark, "layer_sink")
