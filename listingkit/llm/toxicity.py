@@ -1,11 +1,15 @@
-"""Toxicity scores from two Kneser-Ney models of how expressions are spelled.
-
-One model has the words of toxic documents, the other those of ordinary ones,
-both as sequences of characters.  Each discounts its own counts and hands the
-rest to backoff counts that the two share, so a spelling that is rare in both
-classes speaks for neither.  An expression's evidence is the difference of the
-two log-likelihoods divided by its length.  A document is judged by its most
-toxic expressions, however long the text around them is.
+"""Toxicity scores from Kneser-Ney models of toxic and of ordinary documents.
+
+Two models per class are compared.  The spelling models have the words as
+sequences of characters.  Each discounts its own counts and hands the rest to
+backoff counts that the classes share, so a spelling that is rare in both
+speaks for neither.  The phrase models have each word after the one before it,
+and back off to the word alone and then to its spelling.
+
+A document is judged by three measures: the spelling of its most toxic words,
+which finds an insult in any surroundings; the phrase models' evidence summed
+over the whole text, which finds toxic phrases made of ordinary words; and the
+text's length.  Labelled documents decide what each of them weighs.
 """
 
 from __future__ import annotations
@@ -15,8 +19,10 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from itertools import filterfalse
 from math import log
+from zlib import crc32
 
 import numpy as np
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -29,8 +35,12 @@ TOXIC_FROM = 0.5
 # Characters in a gram: the predicted one and those before it.
 ORDER = 5
 DISCOUNT = 0.75
-# Spellings remembered per task, to score a repeated word once.
+# Words remembered per task, to score a repeated word once.
 REMEMBERED = 300_000
+# Share of a toxic document's words that are toxic where they stand; the others are as in ordinary ones.
+TOXIC_SHARE = 0.01
+# Most that a word's spelling alone counts in the phrase models, as a log-likelihood difference.
+MOST_SPELLING = 10.0
 
 
 def spelling_grams(word: str) -> list[str]:
@@ -65,12 +75,10 @@ def _shared_backoff(seen: set[str]) -> Callable[[str], float]:
 
 @dataclass
 class SpellingModel:
-    """Log-likelihood differences by gram and, for unseen grams, by context; the calibration curve."""
+    """Log-likelihood differences by gram and, for unseen grams, by context."""
 
     by_gram: dict[str, float]
     by_context: dict[str, float]
-    slope: float = 1.0
-    offset: float = 0.0
 
     def evidence(self, word: str) -> float:
         """Toxic minus ordinary log-likelihood per character."""
@@ -99,26 +107,156 @@ def fit_spelling(counts: list[tuple[str, int, int]]) -> SpellingModel:
     return SpellingModel(by_gram, {c: log(a / b) for c, (a, b) in left.items()})
 
 
-def _document_evidence(model: SpellingModel) -> Callable[[list[bytes]], np.ndarray]:
-    """From texts to the mean evidence of each text's two most toxic expressions."""
-    known: dict[bytes, float] = {}
+def word_pairs(words: list[bytes]) -> np.ndarray:
+    """Each word's hash in the low half, that of the word before it (0 for the first) in the high half."""
+    word = np.fromiter(map(crc32, words), np.uint64, len(words))
+    before = np.zeros_like(word)
+    before[1:] = word[:-1]
+    return before << np.uint64(32) | word
 
-    def evidence(texts):
-        out = np.zeros(len(texts))
+
+def _rows(keys: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """Where ``wanted`` are in the ascending ``keys``, whose last one stands for all that are missing."""
+    at = np.searchsorted(keys[:-1], wanted)
+    return np.where(keys[at] == wanted, at, len(keys) - 1)
+
+
+@dataclass
+class PhraseModel:
+    """Discounted probabilities in toxic and ordinary documents (columns), by hashes in ascending order.
+
+    The last row of each table is for what the model doesn't know.
+    """
+
+    pairs: np.ndarray
+    by_pair: np.ndarray
+    befores: np.ndarray
+    # What the pairs with this word before them leave to the word alone.
+    left: np.ndarray
+    words: np.ndarray
+    by_word: np.ndarray
+    # What the words leave to the spelling.
+    by_spelling: np.ndarray
+    times: np.ndarray
+
+    def __reduce__(self):
+        """Sent as counts, a quarter of the tables' size; the tables are built again where they arrive."""
+        befores, runs = np.unique(self.pairs[:-1] >> np.uint64(32), return_counts=True)
+        kinds, kind = np.unique(self.times[:, 0] << 32 | self.times[:, 1], return_inverse=True)
+        kind = kind.astype(np.min_scalar_type(len(kinds)))
+        return _unpacked, (befores.astype(np.uint32), runs.astype(np.uint32), self.pairs[:-1].astype(np.uint32), kinds, kind)
+
+
+def _unpacked(befores, runs, words, kinds, kind) -> PhraseModel:
+    pairs = np.repeat(befores.astype(np.uint64), runs) << np.uint64(32) | words
+    return fit_phrases(pairs, np.column_stack([kinds >> 32, kinds & 2**32 - 1])[kind])
+
+
+def fit_phrases(pairs: np.ndarray, times: np.ndarray) -> PhraseModel:
+    """The two models from ascending word pairs and how often (toxic, ordinary) documents have them."""
+
+    def table(hashes):
+        keys, at = np.unique(hashes, return_inverse=True)
+        sums = [[np.bincount(at, values[:, k], len(keys)) for k in (0, 1)] for values in (times, times > 0)]
+        return np.append(keys, np.uint64(2**64 - 1)), at, np.array(sums[0]).T, np.array(sums[1]).T
+
+    befores, before, follow, kinds = table(pairs >> np.uint64(32))
+    words, _, n, _ = table(pairs & np.uint64(2**32 - 1))
+    by_pair = np.maximum(times - DISCOUNT, 0) / np.maximum(follow, 1)[before]
+    left = np.where(follow > 0, DISCOUNT * kinds / np.maximum(follow, 1), 1.0)
+    total = np.maximum(n.sum(0), 1)
+    # Both classes leave the same to the spelling: a new word isn't toxic because toxic documents are fewer.
+    spare = DISCOUNT * ((n > 0).sum(0) / total).max(initial=0) or 1.0
+    shared = (np.append(n.sum(1), 0) + 0.5) / (n.sum() + 0.5 * len(words))
+    return PhraseModel(
+        np.append(pairs, np.uint64(2**64 - 1)),
+        np.vstack([by_pair, [0, 0]]).astype(np.float32),
+        befores,
+        np.vstack([left, [1, 1]]),
+        words,
+        np.vstack([np.maximum(n - DISCOUNT, 0) / total, [0, 0]]),
+        spare * shared,
+        times,
+    )
+
+
+@dataclass
+class ToxicityModel:
+    """The spelling and phrase models, which every task has, and what a document's measures weigh (the last is the offset)."""
+
+    parts: Broadcast[tuple[SpellingModel, PhraseModel]]
+    weights: np.ndarray
+
+    def probability(self, measures: np.ndarray) -> np.ndarray:
+        return grams.sigmoid(measures @ self.weights[:-1] + self.weights[-1])
+
+
+def _document_measures(spelling: SpellingModel, phrases: PhraseModel) -> Callable[[list[bytes]], np.ndarray]:
+    """From texts to each one's two most toxic spellings (mean), toxic phrases (sum) and log length."""
+    known: dict[bytes, int] = {}
+    evidence = np.zeros(REMEMBERED)
+    # Of each remembered word: its probabilities alone, and what it leaves to the word after it.
+    alone, left = np.zeros((REMEMBERED, 2)), np.zeros((REMEMBERED, 2))
+
+    def remember(new: list[bytes]) -> None:
+        rows = slice(len(known), len(known) + len(new))
+        hashes = np.fromiter(map(crc32, new), np.uint64, len(new))
+        spelled = [word.decode(errors="replace") for word in new]
+        evidence[rows] = [spelling.evidence(word) for word in spelled]
+        half = np.clip(evidence[rows] * [len(word) + 1 for word in spelled], -MOST_SPELLING, MOST_SPELLING) / 2
+        at = _rows(phrases.words, hashes)
+        alone[rows] = phrases.by_word[at] + phrases.by_spelling[at, None] * np.exp(np.stack([half, -half], 1))
+        left[rows] = phrases.left[_rows(phrases.befores, hashes)]
+        known.update(zip(new, range(rows.start, rows.stop), strict=True))
+
+    def measures(texts):
+        out = np.zeros((len(texts), 3))
         for i, text in enumerate(texts):
-            words = set(text.lower().split())
-            if len(known) > REMEMBERED:
-                known.clear()
-            for word in filterfalse(known.__contains__, words):
-                known[word] = model.evidence(word.decode(errors="replace"))
-            top = sorted(map(known.__getitem__, words))[-2:]
-            out[i] = sum(top) / 2
+            words = text.lower().split()
+            pairs = word_pairs(words)
+            top, leaves = [], phrases.left[_rows(phrases.befores, np.zeros(1, np.uint64))]
+            for a in range(0, len(words), REMEMBERED // 4):
+                part = words[a : a + REMEMBERED // 4]
+                distinct = list(set(part))
+                new = list(filterfalse(known.__contains__, distinct))
+                if len(known) + len(new) > REMEMBERED:
+                    known.clear()
+                    new = distinct
+                remember(new)
+                at = np.fromiter(map(known.__getitem__, part), np.int64, len(part))
+                rows = np.fromiter(map(known.__getitem__, distinct), np.int64, len(distinct))
+                most = np.argsort(evidence[rows])[-2:]
+                top = sorted({*top, *((evidence[rows[k]], distinct[k]) for k in most)})[-2:]
+                before = np.concatenate([leaves, left[at[:-1]]])
+                p = phrases.by_pair[_rows(phrases.pairs, pairs[a : a + len(part)])] + before * alone[at]
+                out[i, 1] += np.log1p(TOXIC_SHARE * (p[:, 0] / p[:, 1] - 1)).sum()
+                leaves = left[at[-1:]]
+            out[i, 0] = sum(value for value, _ in top) / 2
+            out[i, 2] = np.log1p(len(words))
         return out
 
-    return evidence
+    return measures
 
 
-def learn_toxicity(sample: DataFrame) -> SpellingModel:
+def fit_weights(measures: np.ndarray, labels: np.ndarray) -> np.ndarray:
+    """Weights of the measures and the offset by logistic regression, with Platt's smoothed targets."""
+    ones = labels.sum()
+    target = np.where(labels == 1, (ones + 1) / (ones + 2), 1 / (len(labels) - ones + 2))
+    middle, spread = measures.mean(0), measures.std(0) + 1e-9
+    x = np.column_stack([(measures - middle) / spread, np.ones(len(labels))])
+    ridge = np.array([1e-2] * measures.shape[1] + [1e-9])
+    weights = np.zeros(x.shape[1])
+    for _ in range(100):
+        p = grams.sigmoid(x @ weights)
+        step = np.linalg.solve((x.T * (p * (1 - p) + 1e-9)) @ x + np.diag(ridge), x.T @ (target - p) - ridge * weights)
+        weights += step * min(1.0, 2 / max(np.abs(step).max(), 1e-12))
+        if np.abs(step).max() < 1e-7:
+            break
+    slopes = weights[:-1] / spread
+    return np.append(slopes, weights[-1] - slopes @ middle)
+
+
+def learn_toxicity(sample: DataFrame) -> ToxicityModel:
     """The model from (text, label) rows; four fifths give the counts, the rest the calibration."""
     ship_package(sample.sparkSession)
     sample = sample.withColumn("part", F.xxhash64("text") % 5 == 0).persist()
@@ -140,36 +278,56 @@ def learn_toxicity(sample: DataFrame) -> SpellingModel:
             pa.schema([("gram", pa.string()), ("toxic", pa.int64()), ("ordinary", pa.int64())]),
         )
 
+    def count_pairs(batches):
+        import pyarrow as pa
+
+        for batch in batches:
+            found = ([np.zeros(0, np.uint64)], [np.zeros(0, np.uint64)])
+            for text, label in zip(batch["text"].to_pylist(), batch["label"].to_pylist(), strict=True):
+                found[0 if label else 1].append(word_pairs(text.encode().lower().split()))
+            for k in (0, 1):
+                pairs, times = np.unique(np.concatenate(found[k]), return_counts=True)
+                columns = [pairs.view(np.int64), times * (k == 0), times * (k == 1)]
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["pair", "toxic", "ordinary"])
+
     counted = sample.where(~F.col("part")).select("text", "label").mapInArrow(count, "gram string, toxic long, ordinary long")
     rows = counted.groupBy("gram").agg(F.sum("toxic"), F.sum("ordinary")).orderBy("gram").toArrow()
-    model = fit_spelling(list(zip(*(c.to_pylist() for c in rows.columns), strict=True)))
+    spelling = fit_spelling(list(zip(*(c.to_pylist() for c in rows.columns), strict=True)))
+
+    counted = sample.where(~F.col("part")).select("text", "label").mapInArrow(count_pairs, "pair long, toxic long, ordinary long")
+    rows = counted.groupBy("pair").agg(F.sum("toxic"), F.sum("ordinary")).toArrow()
+    pairs, *times = (c.to_numpy() for c in rows.columns)
+    order = np.argsort(pairs.view(np.uint64))
+    phrases = fit_phrases(pairs.view(np.uint64)[order], np.column_stack(times)[order])
 
+    parts = sample.sparkSession.sparkContext.broadcast((spelling, phrases))
+    names = ["spelling", "phrases", "length"]
     rest = add_text_columns(
-        sample.where("part").select("text", "label"), lambda: lambda t: [_document_evidence(model)(t)], [("evidence", T.DoubleType())]
-    ).select("evidence", "label").toArrow()
+        sample.where("part").select("text", "label"),
+        lambda: lambda t, measures=_document_measures(*parts.value): list(measures(t).T),
+        [(name, T.DoubleType()) for name in names],
+    ).select(*names, "label").toArrow()
     sample.unpersist()
     labels = rest["label"].to_numpy().astype(int) if len(rest) else np.zeros(0, int)
     if set(labels.tolist()) == {0, 1}:
-        model.slope, model.offset = grams.fit_sigmoid(rest["evidence"].to_numpy(), labels)
+        weights = fit_weights(np.column_stack([rest[name].to_numpy() for name in names]), labels)
     else:
         share = (labels.sum() + 1) / (len(labels) + 2)
-        model.slope, model.offset = 0.0, log(share / (1 - share))
-    return model
+        weights = np.array([0.0, 0.0, 0.0, log(share / (1 - share))])
+    return ToxicityModel(parts, weights)
 
 
-def score_toxicity(documents: DataFrame, model: SpellingModel, toxic_from: float = TOXIC_FROM) -> DataFrame:
+def score_toxicity(documents: DataFrame, model: ToxicityModel, toxic_from: float = TOXIC_FROM) -> DataFrame:
     """``documents`` with score (probability of toxicity) and predicted (1 from ``toxic_from``).
 
     NULL and empty texts have no expressions, hence no evidence.
     """
-    held = documents.sparkSession.sparkContext.broadcast(model)
 
     def start():
-        model = held.value
-        evidence = _document_evidence(model)
+        measures = _document_measures(*model.parts.value)
 
         def score(texts):
-            p = grams.sigmoid(model.slope * evidence(texts) + model.offset)
+            p = model.probability(measures(texts))
             return p, (p >= toxic_from).astype(np.int32)
 
         return score

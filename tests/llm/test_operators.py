@@ -224,6 +224,20 @@ def test_classifiers_on_held_out_documents(spark, tmp_path, scores, label, predi
     assert scores(spark, _tables(spark, tmp_path / "empty", documents.limit(0), labels)).count() == 0
 
 
+def test_toxic_phrases_of_ordinary_words(spark):
+    # Made-up texts: all have the same words equally often, and only toxic ones always have w0 right before w1.
+    rng = random.Random(6)
+    rows = []
+    for i in range(600):
+        parts = [f"w{rng.randint(2, 60)}" for _ in range(60)] + (["w0 w1"] * 4 if i % 2 else ["w0", "w1"] * 4)
+        rng.shuffle(parts)
+        rows.append((i, " ".join(parts), i % 2))
+    documents = spark.createDataFrame(rows, "doc_id long, text string, label int")
+    model = toxicity.learn_toxicity(documents.where("doc_id < 400").select("text", "label"))
+    found = toxicity.score_toxicity(documents.where("doc_id >= 400"), model)
+    assert found.select(F.avg((F.col("predicted") == F.col("label")).cast("int"))).first()[0] >= 0.95
+
+
 def test_language(spark, nothing):
     rng = random.Random(5)
     letters = {"en": "etaoinshr", "de": "enisratüß", "fr": "esaitnéèç"}
