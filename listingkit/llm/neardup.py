@@ -3,10 +3,14 @@
 Documents are sets of 5-word shingles.  Every tree of the join sends a set
 down a path of min-wise tokens: sets that agree in a path's tokens meet in its
 node.  Sets of similarity s agree in one token with probability s, so similar
-ones stay together while other company leaves them.  A large node branches into one
-or two further tokens at a time, chosen by its path, and small nodes are
-compared exhaustively.  The trees are independent, and there are enough of
-them that a pair at the threshold misses all of them about once in 5 million.
+ones stay together while other company leaves them.  A node of too many sets
+branches into one or two further tokens at a time, chosen by its path.  All
+other nodes are compared exhaustively, in blocks if their sets are long.
+
+The trees are independent.  A pair at the threshold with no other links misses
+all of them about once in 5 million where its first nodes don't branch, once in
+130,000 after one level of branches, in 3,500 after three and in 560 after
+five.  At a similarity of 0.8 it is once in 22,000 after five levels.
 
 What counts is which documents hang together, not every pair:
 
@@ -42,7 +46,7 @@ FIRST_TREES = 4
 # Sets that one task compares with each other, and the shingles they may have in all (32 MB).
 NODE_SETS = 2000
 NODE_SHINGLES = 4_000_000
-# Levels after which a node that is still large is compared in blocks.
+# Levels after which a node that still has too many sets is compared in blocks.
 MOST_LEVELS = 20
 # Equal sketch values from which a pair is compared on its full sets: five
 # standard deviations below what a pair at the threshold has on average.
@@ -107,14 +111,21 @@ def _small_nodes(sets: DataFrame, trees: int) -> DataFrame:
     found, level, paths = None, 0, _roots(sets, trees)
     while True:
         load = F.greatest(F.count(F.lit(1)) / NODE_SETS, F.sum("n_shingles") / NODE_SHINGLES)
-        sizes = paths.groupBy("path").agg(load.alias("load"), F.min("label").alias("low"), F.max("label").alias("high"))
-        sizes = sizes.where("low < high").select("path", "load")
+        many = (F.count(F.lit(1)) > NODE_SETS).alias("many")
+        sizes = paths.groupBy("path").agg(load.alias("load"), many, F.min("label").alias("low"), F.max("label").alias("high"))
+        sizes = sizes.where("low < high").select("path", "load", "many")
         nodes = paths.join(sizes, "path").checkpoint()
-        small = nodes if level > MOST_LEVELS else nodes.where("load <= 1")
+        if level > MOST_LEVELS:
+            small = nodes.select(paths.columns)
+        else:
+            # Branches would only lose pairs of few but long sets.
+            long = nodes.where("load > 1 and not many")
+            long = _blocks(long.select(paths.columns), long.select("path", "load").distinct())
+            small = nodes.where("load <= 1").select(paths.columns).unionByName(long)
         members = F.sort_array(F.collect_list(F.struct("set_id", "label"))).alias("members")
-        small = small.groupBy("path").agg(members).select("members").distinct()
+        small = small.groupBy("path").agg(members).where("size(members) > 1").select("members").distinct()
         found = small if found is None else found.unionByName(small)
-        large = nodes.where("load > 1")
+        large = nodes.where("many").drop("many")
         if level > MOST_LEVELS or large.isEmpty():
             return found
         level += 1

@@ -102,6 +102,17 @@ def test_near_duplicates(documents, nothing, rows, monkeypatch, node_sets):
         assert neardup.near_duplicates(nothing).count() == 0
 
 
+def test_lone_pairs_of_long_documents_meet(spark, monkeypatch):
+    # Made-up texts: each has one partner, just above the threshold, and the two exceed what one task may hold.
+    monkeypatch.setattr(neardup, "NODE_SHINGLES", 100)
+    rows = []
+    for i in range(150):
+        shared = [f"{i}-{k}" for k in range(185)]
+        rows += [(2 * i + side, " ".join(shared + [f"{i}-{side}-{k}" for k in range(29)])) for side in (0, 1)]
+    found = neardup.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert len(found) == 300 and all(r.component_id == r.doc_id // 2 * 2 for r in found)
+
+
 def test_sequences_round_trip(spark, documents, nothing, rows):
     folder = new_location(spark, "sequences")
     sequences.write_sequences(documents, folder, tokens.default_tokenizer(), length=64)
