@@ -15,13 +15,13 @@ from itertools import filterfalse
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from listingkit.llm.common import add_text_columns, read_table, remainder, ship_package
 
-# Documents that the frequencies are taken from, at most, and terms kept of them.
+# Documents that the frequencies are taken from, at most, and terms chosen for each language.
 TRAINING_ROWS = 20_000
 KNOWN_TERMS = 300_000
 LONGEST_GRAM = 4
@@ -61,7 +61,8 @@ class LanguageModel:
 def learn_languages(documents: DataFrame, learn: Column, rows: int = TRAINING_ROWS) -> LanguageModel:
     """Frequencies from at most ``rows`` documents that ``learn`` admits and whose lang isn't NULL.
 
-    The terms found in most of them stay, KNOWN_TERMS at most.
+    Each language's most frequent terms stay, KNOWN_TERMS at most, with their
+    counts in all languages.
     """
     ship_package(documents.sparkSession)
     fit = documents.where(learn & F.col("lang").isNotNull() & F.col("text").isNotNull())
@@ -85,7 +86,11 @@ def learn_languages(documents: DataFrame, learn: Column, rows: int = TRAINING_RO
             )
 
     counted = sample.mapInArrow(count, "lang string, term string, n long").groupBy("lang", "term").agg(F.sum("n").alias("n"))
-    most = counted.where("n > 1").orderBy(F.desc("n"), "term", "lang").limit(KNOWN_TERMS).toArrow()
+    counted = counted.persist()
+    place = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "term"))
+    chosen = counted.where("n > 1").withColumn("place", place).where(F.col("place") <= KNOWN_TERMS).select("term").distinct()
+    most = counted.join(chosen, "term").orderBy("term", "lang").toArrow()
+    counted.unpersist()
     langs, terms, n = (most[c].to_pylist() for c in ("lang", "term", "n"))
     languages = sorted(set(langs))
     row_of = {term: i for i, term in enumerate(dict.fromkeys(terms))}

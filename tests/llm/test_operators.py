@@ -264,6 +264,17 @@ def test_language(spark, nothing):
     assert {r.lang_pred for r in language.detect_language(documents, unlearned).collect()} == {"und"}
 
 
+def test_rare_languages_keep_their_terms(spark, monkeypatch):
+    monkeypatch.setattr(language, "KNOWN_TERMS", 25)
+    rows = [(i, "the of the of", "en") for i in range(40)] + [(50, "été forêt été forêt the", "fr")]
+    documents = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    model = language.learn_languages(documents, F.lit(True))
+    assert model.languages == ["en", "fr"] and "=forêt" in model.row_of
+    # A term chosen for one language keeps its single use in the other.
+    the, of = (model.log_frequency[model.row_of[term]][1] for term in ("=the", "=of"))
+    assert the > of
+
+
 def test_likelihood(documents, nothing, rows):
     learn = remainder("doc_id", 5) != 1
     found = likelihood.score_likelihood(documents, learn).collect()
