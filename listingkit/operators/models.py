@@ -59,6 +59,11 @@ def _numeric(df: DataFrame) -> DataFrame:
     )
 
 
+def _label_counts() -> CountVectorizer:
+    """Counts of every label, however many there are."""
+    return CountVectorizer(inputCol="f_labels", outputCol="label_vec", vocabSize=2**31 - 1)
+
+
 def price_model(silver: DataFrame, num_trees: int = 40) -> DataFrame:
     """Predict asking price from category, sizes, rooms, year, location and labels.
 
@@ -72,7 +77,7 @@ def price_model(silver: DataFrame, num_trees: int = 40) -> DataFrame:
     stages = [
         StringIndexer(inputCol="f_category", outputCol="cat_idx", handleInvalid="keep"),
         OneHotEncoder(inputCols=["cat_idx"], outputCols=["cat_vec"], handleInvalid="keep"),
-        CountVectorizer(inputCol="f_labels", outputCol="label_vec"),
+        _label_counts(),
         VectorAssembler(
             inputCols=["cat_vec", "label_vec", "f_building", "f_land", "f_bed", "f_bath", "f_year", "f_lat", "f_lon"],
             outputCol="features",
@@ -104,7 +109,7 @@ def category_model(silver: DataFrame, missing: str = "N/A", num_trees: int = 40)
     known = data.where(~F.col("f_category").isin("", missing.lower()))
     indexer = StringIndexer(inputCol="f_category", outputCol="label", handleInvalid="skip").fit(known)
     stages = [
-        CountVectorizer(inputCol="f_labels", outputCol="label_vec"),
+        _label_counts(),
         VectorAssembler(
             inputCols=["label_vec", "f_building", "f_land", "f_bed", "f_bath", "f_year", "f_price"],
             outputCol="features",

@@ -74,3 +74,8 @@ def test_clusters_assign_nearest_centre(silver):
     # Most listings sit with the centre closest to them (centres are member means).
     nearest = sum(1 for r in rows if min(centres, key=lambda k: dist2(r.latitude, r.longitude, centres[k])) == r.cluster)
     assert nearest / len(rows) > 0.95
+
+
+def test_no_label_is_dropped(spark):
+    labels = spark.range(300).selectExpr("transform(sequence(0, 999), i -> concat(id, '-', i)) as f_labels")
+    assert len(models._label_counts().fit(labels).vocabulary) == 300_000
