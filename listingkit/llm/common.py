@@ -29,6 +29,12 @@ def remainder(doc_id: str, parts: int) -> Column:
     return F.coalesce(F.crc32(F.col(doc_id).cast("string")) % parts, F.lit(0))
 
 
+def all_finite(vector: str) -> Column:
+    """True for a vector with entries, none of them NULL, NaN or infinite."""
+    finite = F.forall(vector, lambda c: c.isNotNull() & (F.abs(c) < float("inf")))
+    return F.coalesce(finite & (F.size(vector) > 0), F.lit(False))
+
+
 def ship_package(spark: SparkSession) -> None:
     """Send this package to the executors, once per application.
 

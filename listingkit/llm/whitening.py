@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from listingkit.llm.common import read_table, ship_package
+from listingkit.llm.common import all_finite, read_table, ship_package
 from listingkit.plans.storage import new_location
 
 COMPONENTS = 16
@@ -47,12 +47,10 @@ PLACE = T.StructType([T.StructField("i", T.LongType()), T.StructField("j", T.Lon
 
 def whole_vectors(embeddings: DataFrame, vector: str, *others: str) -> DataFrame:
     """``others`` and x, the vector in whole numbers, of rows whose vector is all finite."""
-    finite = F.forall(vector, lambda c: c.isNotNull() & (F.abs(c) < float("inf")))
-
     def whole(c):
         return F.floor(F.greatest(F.least(c.cast("double"), F.lit(MOST)), F.lit(-MOST)) * STEPS) + OFFSET
 
-    return embeddings.where(F.col(vector).isNotNull() & finite & (F.size(vector) > 0)).select(*others, F.transform(vector, whole).alias("x"))
+    return embeddings.where(all_finite(vector)).select(*others, F.transform(vector, whole).alias("x"))
 
 
 def _deviations(moved: np.ndarray) -> list[int | None]:

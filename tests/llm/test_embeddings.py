@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from listingkit.llm import whitening
+from listingkit.llm import negatives, whitening
 
 SCHEMA = "vec_id long, embedding array<float>, label int, x string, block string, members string"
 
@@ -63,3 +64,41 @@ def test_whitening_without_variance(spark, embeddings):
     # Two of three dimensions vary together, so one component is left.
     line = spark.createDataFrame([(i, [i / 2, float(i), 7.0]) for i in range(9)], "vec_id long, embedding array<double>")
     assert {r.component for r in whitening.whiten(line).collect()} == {1}
+
+
+def _mined(rows):
+    """Hard negatives by comparing all with all."""
+    used = {(i, tuple(v), label) for i, v, label, *_ in rows if label is not None and v and len(v) == 6 and np.isfinite(np.array(v, float)).all()}
+    ids, labels = (np.array([r[k] for r in sorted(used)]) for k in (0, 2))
+    x = np.floor(256 * np.array([r[1] for r in sorted(used)], "f4").astype(float)).astype(int)
+    out = set()
+    for a in np.flatnonzero(ids % 10 == 0):
+        scores = x @ x[a]
+        order = np.lexsort([ids, -scores])
+        for p in [k for k in order if labels[k] == labels[a] and ids[k] != ids[a]][:5]:
+            fits = (labels != labels[a]) & (50 * scores[p] <= 100 * scores) & (100 * scores <= 95 * scores[p])
+            for rank, k in enumerate([k for k in order if fits[k]][:3], 1):
+                out.add((ids[a], ids[p], rank, ids[k], scores[p], scores[k]))
+    return out
+
+
+@pytest.mark.parametrize("few", [False, True])
+def test_hard_negatives(embeddings, rows, monkeypatch, few):
+    if few:  # many small blocks and batches
+        monkeypatch.setattr(negatives, "BLOCK_ROWS", 5)
+        monkeypatch.setattr(negatives, "BATCH_ANCHORS", 20)
+        monkeypatch.setattr(negatives, "ANCHORS_AT_ONCE", 3)
+    found = [tuple(r) for r in negatives.mine_hard_negatives(embeddings, F.col("vec_id") % 10 == 0).collect()]
+    want = _mined(rows)
+    assert len(found) == len(want) > 100 and set(found) == want
+    assert negatives.mine_hard_negatives(embeddings.limit(0), F.lit(True)).count() == 0
+    assert negatives.mine_hard_negatives(embeddings, F.lit(False)).count() == 0
+
+
+def test_neighbours_on_the_curve_differ_in_one_dimension():
+    places = np.array(np.meshgrid(*[[-9.0, -1.0, 1.0, 9.0]] * 3)).reshape(3, -1).T
+    # The curve itself, with fixed steps: every place once, and one step from each place to the next.
+    keys = negatives.curve_places(np.searchsorted([-5, 0, 5], places).astype(np.uint8))
+    order = np.lexsort(keys.T[::-1])
+    steps = np.abs(np.diff(np.searchsorted([-5, 0, 5], places)[order], axis=0)).sum(1)
+    assert len(np.unique(keys, axis=0)) == 64 and (steps == 1).all()
