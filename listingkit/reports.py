@@ -16,7 +16,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from listingkit.operators import approx, audit, clean, groups, history, market, metrics, models, properties, quality, radius, search
+from listingkit.operators import (
+    approx,
+    audit,
+    clean,
+    comparables,
+    groups,
+    history,
+    market,
+    metrics,
+    models,
+    properties,
+    quality,
+    radius,
+    search,
+)
 from listingkit.plans import bronze as bronze_plans
 from listingkit.plans import daily
 from listingkit.plans import gold as gold_plans
@@ -642,3 +656,8 @@ def listing_supply_by_cell_week(spark: SparkSession, tables_dir: str) -> DataFra
 def days_on_market_by_category_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Listings and lower-median days on market per category and month of first sighting."""
     return history.days_on_market_by_category_month(bronze(spark, tables_dir))
+
+
+def listing_comparable_values(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each listing is worth by the ten most comparable ones near it, and how its price compares."""
+    return comparables.comparable_values(silver(spark, tables_dir))
