@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from listingkit.operators.history import has_sku
-from listingkit.plans.storage import shared_folder
+from listingkit.plans.storage import forget_finished_plans, shared_folder
 
 LINKS_PER_TASK = 250_000
 # Tasks that the links of one node may be dealt to.
@@ -82,6 +82,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     state = None
     while True:
         links = _hang_smaller(_hang_larger(links)).coalesce(tasks).checkpoint()
+        forget_finished_plans()
         # Both steps leave a graph of stars as it is.
         now = links.agg(F.count(F.lit(1)), F.sum(F.xxhash64("src", "dst").cast("decimal(38,0)"))).first()
         if now == state:

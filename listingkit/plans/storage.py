@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gc
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,6 +27,17 @@ def new_location(spark: SparkSession, name: str) -> str:
     return f"{shared_folder(spark)}/{name}-{uuid.uuid4().hex}"
 
 
+def forget_finished_plans() -> None:
+    """Let the driver's JVM free the plans of steps that are over.
+
+    A DataFrame's Python object keeps its plan alive in the JVM, and these
+    objects refer to each other, so only a full collection ends them.  Python
+    runs one by how many objects there are, not by the size of what they hold
+    in the JVM.  Jobs of many rounds call this after each.
+    """
+    gc.collect()
+
+
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     jpath = jvm.org.apache.hadoop.fs.Path(path)
