@@ -3,13 +3,18 @@
 Two models per class are compared.  The spelling models have the words as
 sequences of characters.  Each discounts its own counts and hands the rest to
 backoff counts that the classes share, so a spelling that is rare in both
-speaks for neither.  The phrase models have each word after the one before it,
-and back off to the word alone and then to its spelling.
+speaks for neither.  The phrase models have each word after the one before it.
+They back off to the pairs of both classes together, and from there to how
+many different words a word follows.
 
 A document is judged by three measures: the spelling of its most toxic words,
-which finds an insult in any surroundings; the phrase models' evidence summed
-over the whole text, which finds toxic phrases made of ordinary words; and the
-text's length.  Labelled documents decide what each of them weighs.
+which finds an insult in any surroundings; the phrase models' log-likelihood
+difference per word of the whole text, which finds toxic phrases made of
+ordinary words; and the text's length.  Labelled documents decide what each of
+them weighs.
+
+Word pairs are counted and compared on the executors.  What leaves them is one
+difference for each of a fixed number of slots, however long the texts are.
 """
 
 from __future__ import annotations
@@ -23,7 +28,7 @@ from zlib import crc32
 
 import numpy as np
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -37,10 +42,8 @@ ORDER = 5
 DISCOUNT = 0.75
 # Words remembered per task, to score a repeated word once.
 REMEMBERED = 300_000
-# Share of a toxic document's words that are toxic where they stand; the others are as in ordinary ones.
-TOXIC_SHARE = 0.01
-# Most that a word's spelling alone counts in the phrase models, as a log-likelihood difference.
-MOST_SPELLING = 10.0
+# Slots of word pairs, as a power of two (16 MB).
+SLOT_BITS = 23
 
 
 def spelling_grams(word: str) -> list[str]:
@@ -107,114 +110,66 @@ def fit_spelling(counts: list[tuple[str, int, int]]) -> SpellingModel:
     return SpellingModel(by_gram, {c: log(a / b) for c, (a, b) in left.items()})
 
 
-def word_pairs(words: list[bytes]) -> np.ndarray:
-    """Each word's hash in the low half, that of the word before it (0 for the first) in the high half."""
-    word = np.fromiter(map(crc32, words), np.uint64, len(words))
-    before = np.zeros_like(word)
-    before[1:] = word[:-1]
-    return before << np.uint64(32) | word
+def word_hashes(words: list[bytes]) -> np.ndarray:
+    return np.fromiter(map(crc32, words), np.uint64, len(words))
 
 
-def _rows(keys: np.ndarray, wanted: np.ndarray) -> np.ndarray:
-    """Where ``wanted`` are in the ascending ``keys``, whose last one stands for all that are missing."""
-    at = np.searchsorted(keys[:-1], wanted)
-    return np.where(keys[at] == wanted, at, len(keys) - 1)
+def pair_slots(before: np.ndarray, word: np.ndarray) -> np.ndarray:
+    """Slots of word pairs, given both words' hashes."""
+    pair = before << np.uint64(32) | word
+    return (pair * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(64 - SLOT_BITS)).astype(np.int64)
 
 
-@dataclass
-class PhraseModel:
-    """Discounted probabilities in toxic and ordinary documents (columns), by hashes in ascending order.
+def phrase_evidence(counts: DataFrame) -> DataFrame:
+    """(slot, evidence) from (before, word, slot, toxic, ordinary): how often each class has a pair.
 
-    The last row of each table is for what the model doesn't know.
+    The evidence is the difference between the pair's log-likelihoods in toxic
+    and in ordinary documents.  Pairs of one slot share their average.
     """
+    after, ahead = Window.partitionBy("before"), Window.partitionBy("word")
+    times = {"toxic": F.col("toxic"), "ordinary": F.col("ordinary"), "both": F.col("toxic") + F.col("ordinary")}
 
-    pairs: np.ndarray
-    by_pair: np.ndarray
-    befores: np.ndarray
-    # What the pairs with this word before them leave to the word alone.
-    left: np.ndarray
-    words: np.ndarray
-    by_word: np.ndarray
-    # What the words leave to the spelling.
-    by_spelling: np.ndarray
-    times: np.ndarray
-
-    def __reduce__(self):
-        """Sent as counts, a quarter of the tables' size; the tables are built again where they arrive."""
-        befores, runs = np.unique(self.pairs[:-1] >> np.uint64(32), return_counts=True)
-        kinds, kind = np.unique(self.times[:, 0] << 32 | self.times[:, 1], return_inverse=True)
-        kind = kind.astype(np.min_scalar_type(len(kinds)))
-        return _unpacked, (befores.astype(np.uint32), runs.astype(np.uint32), self.pairs[:-1].astype(np.uint32), kinds, kind)
-
-
-def _unpacked(befores, runs, words, kinds, kind) -> PhraseModel:
-    pairs = np.repeat(befores.astype(np.uint64), runs) << np.uint64(32) | words
-    return fit_phrases(pairs, np.column_stack([kinds >> 32, kinds & 2**32 - 1])[kind])
-
-
-def fit_phrases(pairs: np.ndarray, times: np.ndarray) -> PhraseModel:
-    """The two models from ascending word pairs and how often (toxic, ordinary) documents have them."""
-
-    def table(hashes):
-        keys, at = np.unique(hashes, return_inverse=True)
-        sums = [[np.bincount(at, values[:, k], len(keys)) for k in (0, 1)] for values in (times, times > 0)]
-        return np.append(keys, np.uint64(2**64 - 1)), at, np.array(sums[0]).T, np.array(sums[1]).T
-
-    befores, before, follow, kinds = table(pairs >> np.uint64(32))
-    words, _, n, _ = table(pairs & np.uint64(2**32 - 1))
-    by_pair = np.maximum(times - DISCOUNT, 0) / np.maximum(follow, 1)[before]
-    left = np.where(follow > 0, DISCOUNT * kinds / np.maximum(follow, 1), 1.0)
-    total = np.maximum(n.sum(0), 1)
-    # Both classes leave the same to the spelling: a new word isn't toxic because toxic documents are fewer.
-    spare = DISCOUNT * ((n > 0).sum(0) / total).max(initial=0) or 1.0
-    shared = (np.append(n.sum(1), 0) + 0.5) / (n.sum() + 0.5 * len(words))
-    return PhraseModel(
-        np.append(pairs, np.uint64(2**64 - 1)),
-        np.vstack([by_pair, [0, 0]]).astype(np.float32),
-        befores,
-        np.vstack([left, [1, 1]]),
-        words,
-        np.vstack([np.maximum(n - DISCOUNT, 0) / total, [0, 0]]),
-        spare * shared,
-        times,
-    )
+    def share(name: str, backoff: Column) -> Column:
+        """Discounted share of the pairs with this first word, and what the discounts leave to the backoff."""
+        all_times = F.sum(times[name]).over(after)
+        kinds = F.sum((times[name] > 0).cast("int")).over(after)
+        own = (F.greatest(times[name] - DISCOUNT, F.lit(0.0)) + DISCOUNT * kinds * backoff) / all_times
+        return F.when(all_times > 0, own).otherwise(backoff)
+
+    follows = F.count(F.lit(1)).over(ahead) / counts.agg(F.count(F.lit(1))).scalar()
+    shared = counts.withColumn("follows", follows).withColumn("shared", share("both", F.col("follows")))
+    difference = F.log(share("toxic", F.col("shared")) / share("ordinary", F.col("shared")))
+    compared = shared.select("slot", times["both"].alias("times"), difference.alias("difference"))
+    return compared.groupBy("slot").agg((F.sum(F.col("difference") * F.col("times")) / F.sum("times")).alias("evidence"))
 
 
 @dataclass
 class ToxicityModel:
     """The spelling and phrase models, which every task has, and what a document's measures weigh (the last is the offset)."""
 
-    parts: Broadcast[tuple[SpellingModel, PhraseModel]]
+    parts: Broadcast[tuple[SpellingModel, np.ndarray]]
     weights: np.ndarray
 
     def probability(self, measures: np.ndarray) -> np.ndarray:
         return grams.sigmoid(measures @ self.weights[:-1] + self.weights[-1])
 
 
-def _document_measures(spelling: SpellingModel, phrases: PhraseModel) -> Callable[[list[bytes]], np.ndarray]:
-    """From texts to each one's two most toxic spellings (mean), toxic phrases (sum) and log length."""
+def _document_measures(spelling: SpellingModel, phrases: np.ndarray) -> Callable[[list[bytes]], np.ndarray]:
+    """From texts to each one's two most toxic spellings (mean), phrases (mean) and log length."""
     known: dict[bytes, int] = {}
-    evidence = np.zeros(REMEMBERED)
-    # Of each remembered word: its probabilities alone, and what it leaves to the word after it.
-    alone, left = np.zeros((REMEMBERED, 2)), np.zeros((REMEMBERED, 2))
+    evidence, hashes = np.zeros(REMEMBERED), np.zeros(REMEMBERED, np.uint64)
 
     def remember(new: list[bytes]) -> None:
         rows = slice(len(known), len(known) + len(new))
-        hashes = np.fromiter(map(crc32, new), np.uint64, len(new))
-        spelled = [word.decode(errors="replace") for word in new]
-        evidence[rows] = [spelling.evidence(word) for word in spelled]
-        half = np.clip(evidence[rows] * [len(word) + 1 for word in spelled], -MOST_SPELLING, MOST_SPELLING) / 2
-        at = _rows(phrases.words, hashes)
-        alone[rows] = phrases.by_word[at] + phrases.by_spelling[at, None] * np.exp(np.stack([half, -half], 1))
-        left[rows] = phrases.left[_rows(phrases.befores, hashes)]
+        evidence[rows] = [spelling.evidence(word.decode(errors="replace")) for word in new]
+        hashes[rows] = word_hashes(new)
         known.update(zip(new, range(rows.start, rows.stop), strict=True))
 
     def measures(texts):
         out = np.zeros((len(texts), 3))
         for i, text in enumerate(texts):
             words = text.lower().split()
-            pairs = word_pairs(words)
-            top, leaves = [], phrases.left[_rows(phrases.befores, np.zeros(1, np.uint64))]
+            top, last = [], np.zeros(1, np.uint64)
             for a in range(0, len(words), REMEMBERED // 4):
                 part = words[a : a + REMEMBERED // 4]
                 distinct = list(set(part))
@@ -223,15 +178,14 @@ def _document_measures(spelling: SpellingModel, phrases: PhraseModel) -> Callabl
                     known.clear()
                     new = distinct
                 remember(new)
-                at = np.fromiter(map(known.__getitem__, part), np.int64, len(part))
                 rows = np.fromiter(map(known.__getitem__, distinct), np.int64, len(distinct))
                 most = np.argsort(evidence[rows])[-2:]
                 top = sorted({*top, *((evidence[rows[k]], distinct[k]) for k in most)})[-2:]
-                before = np.concatenate([leaves, left[at[:-1]]])
-                p = phrases.by_pair[_rows(phrases.pairs, pairs[a : a + len(part)])] + before * alone[at]
-                out[i, 1] += np.log1p(TOXIC_SHARE * (p[:, 0] / p[:, 1] - 1)).sum()
-                leaves = left[at[-1:]]
+                word = hashes[np.fromiter(map(known.__getitem__, part), np.int64, len(part))]
+                out[i, 1] += phrases[pair_slots(np.concatenate([last, word[:-1]]), word)].sum(dtype=float)
+                last = word[-1:]
             out[i, 0] = sum(value for value, _ in top) / 2
+            out[i, 1] /= max(len(words), 1)
             out[i, 2] = np.log1p(len(words))
         return out
 
@@ -282,23 +236,24 @@ def learn_toxicity(sample: DataFrame) -> ToxicityModel:
         import pyarrow as pa
 
         for batch in batches:
-            found = ([np.zeros(0, np.uint64)], [np.zeros(0, np.uint64)])
             for text, label in zip(batch["text"].to_pylist(), batch["label"].to_pylist(), strict=True):
-                found[0 if label else 1].append(word_pairs(text.encode().lower().split()))
-            for k in (0, 1):
-                pairs, times = np.unique(np.concatenate(found[k]), return_counts=True)
-                columns = [pairs.view(np.int64), times * (k == 0), times * (k == 1)]
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["pair", "toxic", "ordinary"])
+                word = word_hashes(text.encode().lower().split())
+                before = np.concatenate([np.zeros(1, np.uint64), word])[: len(word)]
+                one = np.ones(len(word), np.int64)
+                columns = [before.view(np.int64), word.view(np.int64), pair_slots(before, word), one * bool(label), one * (not label)]
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["before", "word", "slot", "toxic", "ordinary"])
 
     counted = sample.where(~F.col("part")).select("text", "label").mapInArrow(count, "gram string, toxic long, ordinary long")
     rows = counted.groupBy("gram").agg(F.sum("toxic"), F.sum("ordinary")).orderBy("gram").toArrow()
     spelling = fit_spelling(list(zip(*(c.to_pylist() for c in rows.columns), strict=True)))
 
-    counted = sample.where(~F.col("part")).select("text", "label").mapInArrow(count_pairs, "pair long, toxic long, ordinary long")
-    rows = counted.groupBy("pair").agg(F.sum("toxic"), F.sum("ordinary")).toArrow()
-    pairs, *times = (c.to_numpy() for c in rows.columns)
-    order = np.argsort(pairs.view(np.uint64))
-    phrases = fit_phrases(pairs.view(np.uint64)[order], np.column_stack(times)[order])
+    columns = "before long, word long, slot long, toxic long, ordinary long"
+    counted = sample.where(~F.col("part")).select("text", "label").mapInArrow(count_pairs, columns)
+    counted = counted.groupBy("before", "word", "slot").agg(F.sum("toxic").alias("toxic"), F.sum("ordinary").alias("ordinary"))
+    rows = phrase_evidence(counted.persist()).select("slot", F.col("evidence").cast("float")).toArrow()
+    counted.unpersist()
+    phrases = np.zeros(1 << SLOT_BITS, np.float16)
+    phrases[rows["slot"].to_numpy()] = rows["evidence"].to_numpy()
 
     parts = sample.sparkSession.sparkContext.broadcast((spelling, phrases))
     names = ["spelling", "phrases", "length"]
