@@ -23,6 +23,10 @@ MOST_EPOCHS = 3
 SEED = 20
 # Documents of a source that are ranked together, about.
 BUCKET_ROWS = 10_000
+# How often the limit of length near a source's target is halved, at most.
+HALVED = 16
+# What a plan has for sources that need no ranking.
+LIMITS = {"start": 0.0, "below": 0.0, "most": 0.0, "also": -1.0}
 # Sources up to which the plan is sent to every task.
 BROADCAST_SOURCES = 20_000
 
@@ -69,13 +73,15 @@ def _level(sources: DataFrame, most_epochs: int) -> tuple[float, int]:
 def plan_mix(
     sizes: DataFrame, weights: Sequence[float] = WEIGHTS, most_epochs: int = MOST_EPOCHS, seed: int = SEED
 ) -> DataFrame:
-    """(source, source_size, target, whole, below, also), one row per source.
+    """(source, source_size, target, whole, start, below, most, also), one row per source.
 
     ``sizes`` has doc_id, source and size.  A document is taken ``whole``
-    times, and once more if its draw is under ``below`` or equals ``also``:
-    the documents drawn stop short of the target, and the one that comes
-    closest to filling the gap is added.  A NULL source is a source like any
-    other.
+    times, and once more if its draw is under ``start``, or under ``below`` and
+    the document no longer than ``most``, or equal to ``also``: near the target,
+    documents that are too long for what is missing are passed over, the ones
+    drawn stop short of it, and one more is added that fills the gap best.  A NULL source is a source like any other.  NULL texts have no
+    words, so it makes no difference how often they are taken.  Rows that share
+    a doc_id share its draw and are taken or left together.
     """
     spark = sizes.sparkSession
     shared_folder(spark)
@@ -102,25 +108,50 @@ def plan_mix(
     if n_sources <= BROADCAST_SOURCES:
         crossed = F.broadcast(crossed)
     ranked = drawn.alias("d").join(crossed.alias("c"), F.expr("d.source <=> c.source and d.bucket = c.bucket"))
-    ranked = ranked.select("d.source", "size", "draw", "left", ((F.col("d.bucket") + 1) / F.col("buckets")).alias("edge"))
-    by_draw = Window.partitionBy("source").orderBy("draw").rowsBetween(Window.unboundedPreceding, 0)
+    start = (F.col("d.bucket") / F.col("buckets")).alias("start")
+    ranked = ranked.select("d.source", "size", "draw", "left", start, ((F.col("d.bucket") + 1) / F.col("buckets")).alias("edge"))
+    # The limit of length is halved again and again; the one that leaves the smallest gap is kept.
+    ranked = ranked.withColumn("halved", F.explode(F.sequence(F.lit(0), F.lit(HALVED))))
+    ranked = ranked.withColumn("most", F.col("left") / F.pow(F.lit(2.0), "halved")).where("size <= most")
+    # With each, the longest document under it is tried as taken ahead of the draws, in case the others can't do without it.
+    longest = F.max(F.struct("size", "draw")).over(Window.partitionBy("source", "halved"))
+    ranked = ranked.withColumn("longest", longest).withColumn("ahead", F.explode(F.array(F.lit(False), F.lit(True))))
+    ranked = ranked.where("not ahead or draw != longest.draw")
+    ranked = ranked.withColumn("left", F.col("left") - F.when(F.col("ahead"), F.col("longest.size")).otherwise(0))
+    tried = ["source", "halved", "ahead"]
+    by_draw = Window.partitionBy(*tried).orderBy("draw").rangeBetween(Window.unboundedPreceding, Window.currentRow)
     ranked = ranked.withColumn("upto", F.sum("size").over(by_draw)).withColumn("fits", F.col("upto") <= F.col("left"))
-    used = F.max(F.when(F.col("fits"), F.col("upto")).otherwise(0)).over(Window.partitionBy("source"))
+    used = F.max(F.when(F.col("fits"), F.col("upto")).otherwise(0)).over(Window.partitionBy(*tried))
     ranked = ranked.withColumn("gap", F.col("left") - used)
     closer = ~F.col("fits") & (F.col("size") < 2 * F.col("gap"))
-    cuts = ranked.groupBy("source").agg(
+    cuts = ranked.groupBy(*tried).agg(
+        F.first("start").alias("start"),
         F.coalesce(F.min(F.when(~F.col("fits"), F.col("draw"))), F.max("edge")).alias("below"),
-        F.min(F.when(closer, F.struct(F.abs(F.col("size") - F.col("gap")), "draw")))["draw"].alias("also"),
+        F.first("most").alias("most"),
+        F.first("gap").alias("gap"),
+        F.min(F.when(closer, F.struct(F.abs(F.col("size") - F.col("gap")).alias("missed"), "draw"))).alias("closest"),
+        F.first("longest.draw").alias("longest"),
     )
+    missed = F.when(F.col("ahead"), F.col("gap")).otherwise(F.coalesce("closest.missed", "gap"))
+    also = F.when(F.col("ahead"), F.col("longest")).otherwise(F.col("closest.draw")).alias("also")
+    cut = F.struct(missed, "ahead", "halved", "start", "below", "most", also)
+    cuts = cuts.groupBy("source").agg(F.min(cut).alias("cut")).select("source", "cut.start", "cut.below", "cut.most", "cut.also")
     plan = sources.alias("s").join(cuts.alias("c"), F.expr("s.source <=> c.source"), "left")
-    plan = plan.select("s.source", "source_size", "target", "whole", F.coalesce("below", F.lit(0.0)).alias("below"), F.coalesce("also", F.lit(-1.0)).alias("also")).checkpoint()
+    # Without a bucket to rank, nothing is taken once more.
+    limits = [F.coalesce(name, F.lit(other)).alias(name) for name, other in LIMITS.items()]
+    plan = plan.select("s.source", "source_size", "target", "whole", *limits).checkpoint()
     return F.broadcast(plan) if n_sources <= BROADCAST_SOURCES else plan
 
 
-def with_repeats(rows: DataFrame, plan: DataFrame, seed: int = SEED) -> DataFrame:
-    """``rows`` (with doc_id and source) under the alias d, beside the plan (m) and how often each is taken."""
+def with_repeats(rows: DataFrame, plan: DataFrame, size: Column | str = "d.size", seed: int = SEED) -> DataFrame:
+    """``rows`` (with doc_id and source) under the alias d, beside the plan (m) and how often each is taken.
+
+    ``size`` is only computed where the plan asks for it.
+    """
+    size = F.col(size) if isinstance(size, str) else size
     joined = rows.alias("d").join(plan.alias("m"), F.expr("d.source <=> m.source"))
-    once_more = (_draw(seed) < F.col("m.below")) | (_draw(seed) == F.col("m.also"))
+    drawn = (_draw(seed) < F.col("m.below")) & ((_draw(seed) < F.col("m.start")) | (size <= F.col("m.most")))
+    once_more = drawn | (_draw(seed) == F.col("m.also"))
     return joined.withColumn("__repeats", F.col("m.whole") + once_more.cast("long"))
 
 

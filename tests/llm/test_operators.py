@@ -189,6 +189,18 @@ def test_mixing(documents, nothing, rows):
     assert mixing.plan_mix(nothing.select("doc_id", "source", mixing.word_count().alias("size"))).count() == 0
 
 
+def test_long_documents_are_passed_over(spark):
+    # Made-up sizes: each source has one document as long as a third of the others together, up to nearly all of them.
+    rng = random.Random(9)
+    rows = [(1000 * s + i, f"s{s}", rng.randint(5, 40)) for s in range(9) for i in range(300)]
+    rows += [(1000 * s + 900, f"s{s}", 2000 + 500 * s) for s in range(9)]
+    sizes = spark.createDataFrame(rows, "doc_id long, source string, size long")
+    plan = mixing.plan_mix(sizes)
+    taken = mixing.with_repeats(sizes, plan).groupBy("d.source", "target").agg(F.sum(F.expr("size * __repeats")).alias("taken"))
+    found = taken.collect()
+    assert len(found) == 9 and all(abs(r.taken - r.target) <= 40 for r in found)
+
+
 def test_rule_counts(documents):
     text = "a b c\na b c\n \nd # é |\n漢 a b c"
     assert rules.text_counts(text.encode()) == (14, 14, 2, 1, 9)
