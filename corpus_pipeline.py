@@ -46,7 +46,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFr
     """Each document as often as its source's share of the mix takes it, not at all included."""
     shared_folder(spark)
     sizes = docs.select("doc_id", "source", word_count().alias("size")).checkpoint()
-    taken = with_repeats(docs, plan_mix(sizes)).where("__repeats > 0")
+    taken = with_repeats(docs, plan_mix(sizes), word_count()).where("__repeats > 0")
     repeated = taken.select("d.*", F.explode(F.sequence(F.lit(1), F.col("__repeats"))).alias("__time"))
     return repeated.select(docs.columns)
 
