@@ -37,11 +37,11 @@ from listingkit.plans import gold as gold_plans
 from listingkit.plans import history as history_plans
 from listingkit.plans import refresh as refresh_plans
 from listingkit.plans import silver as silver_plans
-from listingkit.plans import storage
+from listingkit.plans import storage, withdraw
 from listingkit.sources import cards, layers, pages
 from listingkit.streaming import streams
 from listingkit.sources.layers import read_bronze, read_silver, schema_report, write_layer
-from listingkit.schemas import BRONZE_SCHEMA, DEFAULT_RADIUS_KM
+from listingkit.schemas import BRONZE_SCHEMA, DEFAULT_RADIUS_KM, GOLD_METRICS_SCHEMA
 
 # Centre of the main metro market (degrees) used by the radius reports.
 CENTRE_LAT = 15.85
@@ -489,6 +489,14 @@ def listing_layers_daily_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     return daily.run_day(spark, _pages(spark, tables_dir), paths, now=RUN_TIME)
 
 
+def listing_layers_withdraw_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Withdraw silver's latest day from versioned copies of all layers; the new price metrics."""
+    root = _run_root(spark, "listing_layers_withdraw_day")
+    store = withdraw.create_layers(spark, root, bronze(spark, tables_dir), silver(spark, tables_dir), RUN_TIME)
+    version = withdraw.withdraw_day(store, now=RUN_TIME)
+    return store.read("gold_price_metrics", GOLD_METRICS_SCHEMA, version)
+
+
 def property_master_build(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Store one record per physical property and read the table back."""
     path = f"{_run_root(spark, 'property_master_build')}/properties"

@@ -118,6 +118,7 @@ GOLD_METRIC_COLUMNS = [
     "price_per_land_size",
     "price_per_bldg_size",
 ]
+GOLD_METRICS_SCHEMA = T.StructType(SILVER_SCHEMA.fields + [T.StructField(c, T.DoubleType()) for c in GOLD_METRIC_COLUMNS])
 
 # Bronze text columns that the silver layer renames.
 SILVER_RENAMES = {
