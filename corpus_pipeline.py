@@ -19,7 +19,7 @@ from listingkit.llm.neardup import near_duplicates
 from listingkit.llm.packing import pack_documents
 from listingkit.llm.rules import judge, learn_rules
 from listingkit.llm.tokens import default_tokenizer
-from listingkit.plans.storage import new_location, shared_folder
+from listingkit.plans.storage import forget_finished_plans, new_location, shared_folder
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -71,5 +71,6 @@ def run(spark: SparkSession, tables_dir: str) -> DataFrame:
     for name, stage in STAGES:
         folder = new_location(spark, name.replace(" ", "-"))
         stage(spark, docs, tables_dir).write.parquet(folder)
+        forget_finished_plans()
         docs = spark.read.parquet(folder)
     return docs
