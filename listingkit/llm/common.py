@@ -76,6 +76,18 @@ def add_text_columns(
     return df.mapInArrow(run, schema)
 
 
+def sample_rows(df: DataFrame, key: str, rows: int) -> DataFrame:
+    """At most ``rows`` rows of ``df``, those with the smallest hashes of ``key``: the same ones on every run.
+
+    Only hashes up to a bound, set from the number of rows so that about half
+    more than needed pass, are ordered.  So the task that takes the last step
+    gets no more rows from a large table than from a small one.
+    """
+    place = F.xxhash64(key)
+    share = (1.5 * rows + 100) / max(df.count(), 1)
+    return df.where(place <= min(int(share * 2**64), 2**64 - 1) - 2**63).orderBy(place, key).limit(rows)
+
+
 def labelled_sample(documents: DataFrame, labels: DataFrame, label: str, learn: Column, rows: int) -> DataFrame:
     """(text, label) of at most ``rows`` labelled documents, the same ones on every run.
 
@@ -83,11 +95,7 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, label: str, learn:
     left out.  Only the chosen ids (``rows`` of them at most, hence the
     broadcast) meet the documents, so no text is shuffled.
     """
-    chosen = (
-        labels.where(learn & F.col(label).isNotNull())
-        .select("doc_id", F.col(label).cast("int").alias("label"))
-        .orderBy(F.xxhash64("doc_id"), "doc_id")
-        .limit(rows)
-    )
+    known = labels.where(learn & F.col(label).isNotNull()).select("doc_id", F.col(label).cast("int").alias("label"))
+    chosen = sample_rows(known, "doc_id", rows)
     texts = documents.where(F.col("text").isNotNull()).select("doc_id", "text")
     return texts.join(F.broadcast(chosen), "doc_id").select("text", "label")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from zlib import crc32
 
@@ -12,43 +13,47 @@ SLOTS = 1 << BITS
 BLOCK = 1 << 20
 _SPREAD = np.uint32(0x9E3779B1)
 _AGAIN = np.uint32(0x5BD1E995)
+_SPACE = re.compile(rb"\s")
 
 
-def _blocks(text: bytes) -> Iterator[bytes]:
-    """The text in parts of about a megabyte, cut after white space where there is any."""
-    while len(text) > BLOCK:
-        cut = text.rfind(b" ", 1, BLOCK) + 1 or BLOCK
-        yield text[:cut]
-        text = text[cut:]
-    yield text
-
-
-def _grams(text: bytes) -> np.ndarray:
-    words = text.split()
-    word = np.fromiter(map(crc32, words), np.uint32, len(words))
-    pair = word[:-1] * _SPREAD + word[1:]
-    # A word right after itself is one kind of pair whatever the word is, and each
-    # eighth of all pairs that are of this kind counts as a gram of its own, so that
-    # stuttering text looks alike in every vocabulary.
-    again = word[:-1] == word[1:]
-    pair[again] = _AGAIN
-    eighths = _AGAIN + np.arange(1, 1 + 8 * int(again.sum()) // max(len(again), 1), dtype=np.uint32)
-    char = np.frombuffer(text, np.uint8).astype(np.uint32)
-    triple = char[:-2] | char[1:-1] << np.uint32(8) | char[2:] << np.uint32(16)
-    return np.concatenate([word, pair, eighths, triple + np.uint32(1)]) * _SPREAD >> np.uint32(32 - BITS)
+def _word_hashes(text: bytes) -> Iterator[np.ndarray]:
+    """Hashes of all words in order, about a megabyte of text at a time; no word is cut."""
+    start = 0
+    while start < len(text):
+        space = _SPACE.search(text, start + BLOCK)
+        end = space.end() if space else len(text)
+        words = text[start:end].split()
+        yield np.fromiter(map(crc32, words), np.uint32, len(words))
+        start = end
 
 
 def gram_slots(text: bytes) -> np.ndarray:
     """Ascending distinct slots (0 to 2^18-1) of a text's words, word pairs and 3-byte grams.
 
-    Every part of the text counts.  Beyond a megabyte it is read in blocks,
-    which bounds memory; no gram spans two blocks.
+    Every gram of the text counts, however long it is.  It is read a megabyte
+    at a time to bound memory, and each part starts with the end of the last.
     """
-    if len(text) <= BLOCK:
-        return np.unique(_grams(text)).astype(np.int32)
     seen = np.zeros(SLOTS, bool)
-    for block in _blocks(text):
-        seen[_grams(block)] = True
+
+    def mark(grams: np.ndarray) -> None:
+        seen[grams * _SPREAD >> np.uint32(32 - BITS)] = True
+
+    last, pairs, repeats = np.zeros(0, np.uint32), 0, 0
+    for word in _word_hashes(text):
+        mark(word)
+        run = np.concatenate([last, word])
+        pair = run[:-1] * _SPREAD + run[1:]
+        again = run[:-1] == run[1:]
+        pair[again] = _AGAIN
+        mark(pair)
+        last, pairs, repeats = run[-1:], pairs + len(again), repeats + int(again.sum())
+    # A word right after itself is one kind of pair whatever the word is, and each
+    # eighth of all pairs that are of this kind counts as a gram of its own, so that
+    # stuttering text looks alike in every vocabulary.
+    mark(_AGAIN + np.arange(1, 1 + 8 * repeats // max(pairs, 1), dtype=np.uint32))
+    for start in range(0, len(text), BLOCK):
+        char = np.frombuffer(text[start : start + BLOCK + 2], np.uint8).astype(np.uint32)
+        mark((char[:-2] | char[1:-1] << np.uint32(8) | char[2:] << np.uint32(16)) + np.uint32(1))
     return np.flatnonzero(seen).astype(np.int32)
 
 

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from listingkit.llm.common import add_text_columns, read_table, remainder, ship_package
+from listingkit.llm.common import add_text_columns, read_table, remainder, sample_rows, ship_package
 
 # Documents that the frequencies are taken from, at most, and terms chosen for each language.
 TRAINING_ROWS = 20_000
@@ -66,7 +66,7 @@ def learn_languages(documents: DataFrame, learn: Column, rows: int = TRAINING_RO
     """
     ship_package(documents.sparkSession)
     fit = documents.where(learn & F.col("lang").isNotNull() & F.col("text").isNotNull())
-    chosen = fit.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows)
+    chosen = sample_rows(documents.where(learn & F.col("lang").isNotNull()).select("doc_id"), "doc_id", rows)
     sample = fit.select("doc_id", "text", "lang").join(F.broadcast(chosen), "doc_id").select("text", "lang")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

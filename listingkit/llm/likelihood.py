@@ -26,7 +26,7 @@ from pyspark.sql import types as T
 from xxhash import xxh3_64_intdigest
 
 from listingkit.llm import hmm
-from listingkit.llm.common import add_text_columns, read_table, remainder, ship_package
+from listingkit.llm.common import add_text_columns, read_table, remainder, sample_rows, ship_package
 from listingkit.plans.storage import shared_folder
 
 STATES = 12
@@ -160,8 +160,8 @@ def _sequences(column: pa.Array) -> list[np.ndarray]:
 
 
 def train(classes: DataFrame, vocabulary: Vocabulary, states: int = STATES, rounds: int = ROUNDS) -> hmm.Model:
-    """Baum-Welch over all sequences of ``classes``: each round sums the partitions' expected counts."""
-    sample = classes.orderBy(F.xxhash64("classes")).limit(SAMPLE_ROWS).toArrow()["classes"]
+    """Baum-Welch over all (doc_id, classes): each round sums the partitions' expected counts."""
+    sample = sample_rows(classes, "doc_id", SAMPLE_ROWS).toArrow()["classes"]
     usual = vocabulary.usual
     model = hmm.first_guess(_sequences(sample), usual, states)
     context = classes.sparkSession.sparkContext
@@ -206,7 +206,7 @@ def score_likelihood(documents: DataFrame, learn: Column) -> DataFrame:
     read = add_text_columns(documents.select("doc_id", learn.alias("learn"), "text"), lambda: _read_words(held.value), fields)
     read = read.drop("text").withColumn("row", F.monotonically_increasing_id()).checkpoint()
 
-    model = spark.sparkContext.broadcast(train(read.where("learn").select("classes"), vocabulary))
+    model = spark.sparkContext.broadcast(train(read.where("learn").select("doc_id", "classes"), vocabulary))
 
     def forward(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

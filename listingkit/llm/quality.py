@@ -9,6 +9,7 @@ the sample that the model didn't see turns its margins into probabilities.
 
 from __future__ import annotations
 
+import zlib
 from dataclasses import dataclass
 
 import numpy as np
@@ -88,17 +89,25 @@ def fit(rows: list[np.ndarray], labels: np.ndarray, cost: float = 1.0, epochs: i
     return model
 
 
+def _packed(slots: np.ndarray) -> bytes:
+    """Ascending slots by their distances, compressed."""
+    return zlib.compress(np.diff(slots, prepend=0).astype("<i4").tobytes(), 1)
+
+
+def _unpacked(packed: bytes) -> np.ndarray:
+    return np.cumsum(np.frombuffer(zlib.decompress(packed), "<i4"), dtype=np.int32)
+
+
 def slots_of_sample(sample: DataFrame) -> tuple[list[np.ndarray], np.ndarray]:
     """The n-gram slots and labels of a bounded sample, its texts read on the executors."""
 
     def start():
-        return lambda texts: [[grams.gram_slots(t).tobytes() for t in texts]]
+        return lambda texts: [[_packed(grams.gram_slots(t)) for t in texts]]
 
     found = add_text_columns(sample, start, [("slots", T.BinaryType())]).select("slots", "label").toArrow()
-    rows = [np.frombuffer(s, np.int32) for s in found["slots"].to_pylist()]
-    order = sorted(range(len(rows)), key=lambda i: rows[i].tobytes())
-    labels = found["label"].to_numpy().astype(int) if rows else np.zeros(0, int)
-    return [rows[i] for i in order], labels[order]
+    # In an order of their own, as rows arrive in any.
+    rows = sorted(zip(found["slots"].to_pylist(), found["label"].to_pylist(), strict=True))
+    return [_unpacked(slots) for slots, _ in rows], np.array([label for _, label in rows], int)
 
 
 def score_quality(documents: DataFrame, model: MarginModel, good_from: float = GOOD_FROM) -> DataFrame:
