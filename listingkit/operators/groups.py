@@ -2,15 +2,20 @@
 
 Two SKUs are linked when rows of both carry the same exact geo point.  Each
 point first links its SKUs to the point's smallest SKU (a star, never all
-pairs).  The components of that graph are found by alternating two steps that
-hang every node's neighbours on its smallest one, until only stars are left.
-A chain shrinks by half or more per round, whatever the order of its ids.
+pairs).  Every task first reduces its own links to stars, which settles a graph
+that one task can hold.  The components of a larger one are found by alternating
+two steps that hang every node's neighbours on its smallest one, until only
+stars are left.  A chain shrinks by half or more per round, whatever the order
+of its ids.
 Every round is checkpointed to the shared folder, so the lineage stays short
 and a lost executor only repeats one round.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -68,6 +73,37 @@ def _hang_smaller(edges: DataFrame) -> DataFrame:
     return least.unionByName(smaller.select(F.col("dst").alias("src"), F.col("least").alias("dst"))).distinct()
 
 
+def _reduced_per_task(links: DataFrame) -> DataFrame:
+    """The links of each task replaced by one per node, to the smallest node that the task's links lead to.
+
+    What hung together still does.
+    """
+
+    def reduce(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        above: dict = {}
+
+        def top(node):
+            found = node
+            while (up := above.setdefault(found, found)) != found:
+                found = up
+            while node != found:
+                above[node], node = found, above[node]
+            return found
+
+        schema = None
+        for batch in batches:
+            schema = batch.schema
+            for a, b in zip(batch["src"].to_pylist(), batch["dst"].to_pylist(), strict=True):
+                a, b = top(a), top(b)
+                above[max(a, b)] = min(a, b)
+        if above:
+            rows = [(node, top(node)) for node in above]
+            src, dst = zip(*[row for row in rows if row[0] != row[1]], strict=True)
+            yield pa.RecordBatch.from_arrays([pa.array(src, schema.field("src").type), pa.array(dst, schema.field("dst").type)], ["src", "dst"])
+
+    return links.select("src", "dst").mapInArrow(reduce, links.select("src", "dst").schema)
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """(node, label) for every node of an undirected edge list (src, dst).
 
@@ -79,8 +115,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     links = ordered.where(F.col("src") != F.col("dst"))
     # No step adds links, so a small graph stays with few tasks.
     tasks = links.count() // LINKS_PER_TASK + 1
+    links = _reduced_per_task(links.coalesce(tasks)).checkpoint()
     state = None
-    while True:
+    while tasks > 1:
         links = _hang_smaller(_hang_larger(links)).coalesce(tasks).checkpoint()
         forget_finished_plans()
         # Both steps leave a graph of stars as it is.
