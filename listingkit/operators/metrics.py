@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from listingkit.operators.clean import timestamp_value
@@ -65,6 +65,31 @@ def subcategory_counts(silver: DataFrame, now=None) -> DataFrame:
     )
 
 
+def market_tallies(silver: DataFrame, near: Column) -> DataFrame:
+    """Category counts, label counts and a mean price, all from one pass over silver.
+
+    Returns (kind, value, count, average): a row of kind ``category`` per
+    category, one of kind ``label`` per label, and one of kind ``near`` with
+    the mean price of the rows for which ``near`` is true, if there are any.
+    """
+
+    def entry(kind: str, value: Column, price: Column) -> Column:
+        return F.struct(F.lit(kind).alias("kind"), value.cast("string").alias("value"), price.cast("double").alias("price"))
+
+    nothing = F.lit(None)
+    labels = F.transform("subcategory", lambda label: entry("label", label, nothing))
+    entries = F.concat(
+        F.array(entry("category", F.col("category"), nothing)),
+        F.coalesce(labels, F.array()),
+        F.when(near, F.array(entry("near", nothing, F.col("price")))).otherwise(F.array()),
+    )
+    return (
+        silver.select(F.explode(entries).alias("e"))
+        .groupBy("e.kind", "e.value")
+        .agg(F.count(F.lit(1)).alias("count"), F.avg("e.price").alias("average"))
+    )
+
+
 def category_subcategory_counts(silver: DataFrame) -> DataFrame:
     """Occurrences of every label within each category."""
     return (

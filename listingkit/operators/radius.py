@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from listingkit.functions.geo import bounding_box, check_centre, great_circle_km, valid_coordinates, within_box
@@ -29,6 +29,14 @@ def radius_filter(silver: DataFrame, lat: float, lon: float, radius_km: float =
     return kept.where(F.col("distance_km") <= F.lit(float(radius_km)))
 
 
+def within_radius(lat: float, lon: float, radius_km: float = DEFAULT_RADIUS_KM) -> Column:
+    """True for the listings that ``radius_filter`` keeps, NULL or false for all others."""
+    check_centre(lat, lon)
+    box = within_box("latitude", "longitude", bounding_box(lat, lon, radius_km))
+    distance = great_circle_km("latitude", "longitude", float(lat), float(lon))
+    return valid_coordinates("latitude", "longitude") & box & (distance <= F.lit(float(radius_km)))
+
+
 def avg_price_within_radius(
     silver: DataFrame, lat: float, lon: float, radius_km: float = DEFAULT_RADIUS_KM
 ) -> DataFrame:

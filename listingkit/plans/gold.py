@@ -4,12 +4,12 @@ from __future__ import annotations
 
 from dataclasses import astuple, dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from listingkit.functions.geo import check_centre
 from listingkit.operators.clean import timestamp_value
-from listingkit.operators.metrics import category_counts, price_metrics, subcategory_counts
-from listingkit.operators.radius import avg_price_within_radius
+from listingkit.operators.metrics import market_tallies, price_metrics
+from listingkit.operators.radius import within_radius
 from listingkit.sources.layers import check_targets, read_silver, write_layer
 from listingkit.schemas import DEFAULT_RADIUS_KM
 
@@ -40,22 +40,32 @@ def gold_job(
 ) -> DataFrame:
     """Write the three gold tables from stored silver and return the radius average.
 
-    Silver is read once and checked against its schema; all three tables
-    carry the same processing time.
+    Silver is checked against its schema.  All three tables carry the same
+    processing time.
     """
-    check_centre(lat, lon)
-    silver = read_silver(spark, silver_path)
-    gold_from_silver(silver, paths, now, mode)
-    return avg_price_within_radius(silver, lat, lon, radius_km)
+    near = within_radius(lat, lon, radius_km)
+    return gold_from_silver(read_silver(spark, silver_path), paths, now, mode, near)
 
 
-def gold_from_silver(silver: DataFrame, paths: GoldPaths, now=None, mode: str = "errorifexists") -> None:
-    """Write price metrics, category counts and label counts with one processing time."""
-    check_targets(silver.sparkSession, astuple(paths), mode)
+def gold_from_silver(
+    silver: DataFrame, paths: GoldPaths, now=None, mode: str = "errorifexists", near: Column | None = None
+) -> DataFrame:
+    """Write price metrics, category counts and label counts with one processing time.
+
+    Returns one row, AveragePrice: the mean price of the listings for which
+    ``near`` is true, or NULL.  It comes from the same pass as the counts.
+    """
+    spark = silver.sparkSession
+    check_targets(spark, astuple(paths), mode)
     stamp = now if now is not None else _fixed_now(silver)
     write_layer(price_metrics(silver, stamp), paths.metrics, mode)
-    write_layer(category_counts(silver, stamp), paths.category_counts, mode)
-    write_layer(subcategory_counts(silver, stamp), paths.subcategory_counts, mode)
+    tallies = market_tallies(silver, F.lit(False) if near is None else near).persist()
+    for kind, column, path in (("category", "category", paths.category_counts), ("label", "subcategory", paths.subcategory_counts)):
+        counts = tallies.where(F.col("kind") == kind).select(F.col("value").alias(column), "count")
+        write_layer(counts.withColumn("time_of_processing", timestamp_value(stamp)), path, mode)
+    average = tallies.where("kind = 'near'").agg(F.max("average")).first()[0]
+    tallies.unpersist()
+    return spark.createDataFrame([(average,)], "AveragePrice double")
 
 
 def _fixed_now(silver: DataFrame) -> str:

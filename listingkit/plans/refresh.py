@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from listingkit.functions.geo import check_centre
 from listingkit.operators.clean import build_silver
-from listingkit.operators.radius import avg_price_within_radius
+from listingkit.operators.radius import within_radius
 from listingkit.plans.bronze import pages_to_bronze
 from listingkit.plans.gold import GoldPaths, gold_from_silver, _fixed_now
 from listingkit.sources.layers import check_targets, read_bronze, read_silver, write_layer
@@ -56,6 +56,4 @@ def refresh_layers(
     write_layer(failed, paths.failed_pages, mode)
     bronze = read_bronze(spark, paths.bronze)
     write_layer(build_silver(bronze, stamp), paths.silver, mode)
-    silver = read_silver(spark, paths.silver)
-    gold_from_silver(silver, paths.gold, stamp, mode)
-    return avg_price_within_radius(silver, lat, lon, radius_km)
+    return gold_from_silver(read_silver(spark, paths.silver), paths.gold, stamp, mode, within_radius(lat, lon, radius_km))
