@@ -49,14 +49,6 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath))
 
 
-def has_subfolders(spark: SparkSession, path: str, prefix: str) -> bool:
-    """True when ``path`` holds a folder whose name starts with ``prefix``."""
-    fs, jpath = _fs(spark, path)
-    if not fs.exists(jpath):
-        return False
-    return any(status.isDirectory() and status.getPath().getName().startswith(prefix) for status in fs.listStatus(jpath))
-
-
 def unfinished_folders(spark: SparkSession, path: str, prefix: str) -> list[str]:
     """Completely written folders in ``path`` named ``prefix...`` that no run has marked finished."""
     fs, jpath = _fs(spark, path)

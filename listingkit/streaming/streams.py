@@ -5,7 +5,8 @@ Sinks are written from ``foreachBatch`` into one folder per micro-batch
 a failure (same id, same input, recorded in the checkpoint) therefore
 replaces its own output instead of adding to it, which makes every sink
 exactly-once.  Progress and operator state live in the checkpoint folder, so
-a stopped query restarts where it left off.
+a stopped query restarts where it left off.  The silver table is merged into
+instead (see ``plans.upserts``), and each of its versions names its batch.
 
 Every job takes an optional ``trigger``: by default it processes everything
 available and returns when done (scheduled runs); with, for example,
@@ -18,6 +19,7 @@ as one file can be streamed through its folder with a file-name filter.
 
 from __future__ import annotations
 
+import json
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,7 +30,8 @@ from listingkit.functions.parse import lenient_double, positive_finite, split_ge
 from listingkit.operators.history import has_sku
 from listingkit.functions.geo import check_centre, great_circle_km
 from listingkit.plans.bronze import pages_to_bronze
-from listingkit.plans.storage import has_subfolders, path_exists
+from listingkit.plans.upserts import SILVER, merge_first_sightings
+from listingkit.plans.versions import LayerStore
 from listingkit.schemas import BRONZE_COLUMNS, BRONZE_SCHEMA, DEFAULT_RADIUS_KM
 from listingkit.sources.pages import conform_pages, is_ok
 
@@ -170,69 +173,11 @@ def _earliest_per_sku(rows: DataFrame) -> DataFrame:
     return rows.groupBy("sku").agg(F.min("best").alias("best"))
 
 
-def _compacted_root(silver_root: str) -> str:
-    return f"{silver_root.rstrip('/')}/_compacted"
-
-
-def _silver_candidates(spark: SparkSession, silver_root: str, before: int | None = None) -> DataFrame | None:
-    """Candidate rows of a silver log received before batch ``before`` (all when None).
-
-    The latest compacted snapshot that precedes ``before`` stands in for all
-    batches it covers, so only the batches after it are read.
-    """
-    compacted = _compacted_root(silver_root)
-    upto = None
-    if path_exists(spark, compacted):
-        snapshots = spark.read.parquet(compacted)
-        if before is not None:
-            snapshots = snapshots.where(F.col("upto") < before)
-        upto = snapshots.agg(F.max("upto")).first()[0]
-    parts = []
-    if upto is not None:
-        parts.append(spark.read.parquet(f"{compacted}/upto={upto}"))
-    if has_subfolders(spark, silver_root, "batch="):
-        log = spark.read.parquet(silver_root)
-        if upto is not None:
-            log = log.where(F.col("batch") > upto)
-        if before is not None:
-            log = log.where(F.col("batch") < before)
-        parts.append(log.drop("batch"))
-    if not parts:
-        return None
-    out = parts[0]
-    for more in parts[1:]:
-        out = out.unionByName(more)
-    return out
-
-
 def read_stream_silver(spark: SparkSession, silver_root: str) -> DataFrame:
-    """The silver table a listing stream maintains: one row per SKU.
-
-    The sink is a log of candidates; the earliest candidate per SKU is the
-    kept row, so a late row that precedes the kept one replaces it, and the
-    result does not depend on batch boundaries or arrival order.
-    """
-    best = _earliest_per_sku(_silver_candidates(spark, silver_root))
-    return best.select("sku", "best.*").select(*STREAM_SILVER_COLUMNS)
-
-
-def compact_silver_log(spark: SparkSession, silver_root: str) -> int | None:
-    """Fold a silver log into one snapshot of kept rows; returns the batch it covers.
-
-    The snapshot (one row per SKU, up to the latest stored batch) is written
-    beside the log under ``_compacted/upto=<batch>``; readers and the stream's
-    own look-ups then read the snapshot plus later batches only.  Nothing is
-    deleted: the batch folders it covers can be removed once no reader needs
-    them.  Safe to run while the stream runs.
-    """
-    if not has_subfolders(spark, silver_root, "batch="):
-        return None
-    latest = spark.read.parquet(silver_root).agg(F.max("batch")).first()[0]
-    if latest is None:
-        return None
-    kept = _earliest_per_sku(_silver_candidates(spark, silver_root, before=latest + 1))
-    kept.write.mode("overwrite").parquet(f"{_compacted_root(silver_root)}/upto={latest}")
-    return latest
+    """The silver table a listing stream maintains, as stored: one row per SKU."""
+    schema = typed_stream_rows(spark.createDataFrame([], BRONZE_SCHEMA)).schema
+    columns = T.StructType([schema["sku"], *schema["best"].dataType.fields])
+    return LayerStore(spark, silver_root).read(SILVER, columns).select(*STREAM_SILVER_COLUMNS)
 
 
 def silver_listings_stream(
@@ -242,21 +187,29 @@ def silver_listings_stream(
     checkpoint: str,
     max_files_per_trigger: int | None = None,
     trigger: dict | None = None,
+    on_change=None,
 ):
     """Keep a silver table current from bronze rows arriving as a stream.
 
-    A streaming aggregation keeps, in the checkpointed state store, the
-    earliest row seen for every SKU (partitioned by SKU over the cluster);
-    each micro-batch appends the SKUs whose kept row changed to the silver
-    log.
+    Each micro-batch merges its SKUs' earliest rows into the stored table, so a
+    late row that precedes the kept one replaces it, and the result does not
+    depend on batch boundaries or arrival order.  Readers see the table as it
+    was before a batch or after it.
+
+    ``on_change(old, new, batch_id)`` receives the kept rows that a batch
+    replaces (``old``, absent for new SKUs) and those it brings (``new``), both
+    as (sku, best) frames.
     """
     stream = read_table_stream(spark, bronze_path, BRONZE_SCHEMA, max_files_per_trigger)
-    kept = _earliest_per_sku(typed_stream_rows(stream))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(_batch_path(silver_root, batch_id))
+        # Batch numbers start again with a new checkpoint, whose id tells them apart.
+        stream_id = json.loads(spark.read.text(f"{checkpoint.rstrip('/')}/metadata").first()[0])["id"]
+        report = None if on_change is None else lambda old, new: on_change(old, new, batch_id)
+        store = LayerStore(batch.sparkSession, silver_root)
+        merge_first_sightings(store, _earliest_per_sku(typed_stream_rows(batch)), f"{stream_id}/{batch_id}", report)
 
-    return _run(kept.writeStream.outputMode("update").foreachBatch(handle), checkpoint, trigger)
+    return _run(stream.writeStream.foreachBatch(handle), checkpoint, trigger)
 
 
 def _tracked_silver_stream(
@@ -267,31 +220,11 @@ def _tracked_silver_stream(
     max_files_per_trigger: int | None = None,
     trigger: dict | None = None,
 ):
-    """Run the silver stream under ``root`` and report each batch's changes.
-
-    ``on_change(old, new, batch_id)`` receives, for the SKUs whose kept row
-    this batch touched, their kept rows before the batch (``old``, absent
-    for new SKUs) and after it (``new``), both as (sku, best) frames.  The
-    old rows are looked up in the silver log restricted to the touched SKUs,
-    so a batch costs a scan of the log but a shuffle of its own SKUs only.
-    """
-    silver_root = f"{root.rstrip('/')}/silver"
-    stream = read_table_stream(spark, bronze_path, BRONZE_SCHEMA, max_files_per_trigger)
-    kept = _earliest_per_sku(typed_stream_rows(stream))
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        # Store the batch first, then work from the stored copy: the batch is
-        # computed once, and a replay rewrites the same folder.
-        batch.write.mode("overwrite").parquet(_batch_path(silver_root, batch_id))
-        new = spark.read.schema(batch.schema).parquet(_batch_path(silver_root, batch_id))
-        earlier = _silver_candidates(spark, silver_root, before=batch_id)
-        if earlier is None:
-            old = new.where(F.lit(False))
-        else:
-            old = _earliest_per_sku(earlier.join(new.select("sku"), "sku", "left_semi"))
-        on_change(old, new, batch_id)
-
-    return _run(kept.writeStream.outputMode("update").foreachBatch(handle), f"{root.rstrip('/')}/_checkpoint", trigger)
+    """Run the silver stream under ``root`` and report each batch's changes."""
+    root = root.rstrip("/")
+    return silver_listings_stream(
+        spark, bronze_path, f"{root}/silver", f"{root}/_checkpoint", max_files_per_trigger, trigger, on_change
+    )
 
 
 def category_counts_stream(

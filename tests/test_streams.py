@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from listingkit.operators import clean
 from listingkit.operators.radius import avg_price_within_radius
 from listingkit.plans.bronze import pages_to_bronze
+from listingkit.plans.upserts import merge_first_sightings
+from listingkit.plans.versions import LayerStore
 from listingkit.schemas import BRONZE_COLUMNS, BRONZE_SCHEMA
 from listingkit.sources.pages import scan_pages
 from listingkit.streaming import streams
@@ -141,20 +143,61 @@ def test_long_running_trigger_returns_the_query(spark, bronze, tmp_path):
     assert _same(got, want.select(*streams.STREAM_SILVER_COLUMNS))
 
 
-def test_compacted_log_gives_the_same_silver_and_counts(spark, bronze, tmp_path):
-    source = str(tmp_path / "in")
-    root = str(tmp_path / "c")
-    _split_by_month(bronze, source + "/a", [6, 7])
-    streams.category_counts_stream(spark, source + "/a/*", root, max_files_per_trigger=1)
-    assert streams.compact_silver_log(spark, f"{root}/silver") is not None
-    # Later and earlier months arrive after the compaction.
-    _split_by_month(bronze, source + "/a", [8, 3, 9])
-    streams.category_counts_stream(spark, source + "/a/*", root, max_files_per_trigger=1)
-    streams.compact_silver_log(spark, f"{root}/silver")
-    _split_by_month(bronze, source + "/a", [4, 5])
-    streams.category_counts_stream(spark, source + "/a/*", root, max_files_per_trigger=1)
+def test_stored_silver_has_one_row_per_sku_and_counts_follow(spark, bronze, tmp_path):
+    source, root = str(tmp_path / "in"), str(tmp_path / "c")
     silver = clean.build_silver(bronze)
+    # Later and earlier months arrive after restarts.
+    for months in ([6, 7], [8, 3, 9], [4, 5]):
+        _split_by_month(bronze, source + "/a", months)
+        streams.category_counts_stream(spark, source + "/a/*", root, max_files_per_trigger=1)
+        paths = [p.path for p in LayerStore(spark, f"{root}/silver").version().of("silver")]
+        stored = spark.read.parquet(*paths)
+        assert stored.count() == stored.select("sku").distinct().count()
     got_silver = streams.read_stream_silver(spark, f"{root}/silver")
     assert _same(got_silver, silver.drop("index", "time_of_processing").select(*streams.STREAM_SILVER_COLUMNS))
     counts = streams.read_category_counts(spark, root)
     assert _same(counts, silver.groupBy("category").agg(F.count(F.lit(1)).alias("count")))
+
+
+def test_merge_rewrites_only_buckets_with_changes(spark, tmp_path):
+    store = LayerStore(spark, str(tmp_path / "silver"))
+    seen = []
+
+    def merge(batch, *rows):
+        schema = "sku string, best struct<day: int, price: double, labels: array<string>>"
+        first = spark.createDataFrame([(sku, (day, price, ["x"])) for sku, day, price in rows], schema)
+
+        def note(old, new):
+            seen.append((sorted((r.sku, r.best.day) for r in old.collect()), len(new.collect())))
+
+        merge_first_sightings(store, first, batch, note, buckets=16)
+        version = store.version()
+        parts = {p.key: p.path for p in version.of("silver")}
+        return parts, {r.sku: (r.day, r.price) for r in store.read("silver", table, version).collect()}
+
+    table = "bucket int, sku string, day int, price double, labels array<string>"
+    table = spark.createDataFrame([], table).schema
+    many = [(f"s{i}", 5, 1.0) for i in range(60)]
+    before, rows = merge("a/0", *many, (None, 5, None))
+    assert len(rows) == 61 and len(before) > 10
+    # A later sighting changes nothing; an earlier one replaces its row and rewrites one bucket.
+    after, rows = merge("a/1", ("s1", 3, None), ("s2", 9, 2.0), (None, 6, 1.0))
+    assert rows["s1"] == (3, None) and rows["s2"] == (5, 1.0) and rows[None] == (5, None) and len(rows) == 61
+    assert sum(before[key] != after[key] for key in before) == 1
+    # The same batch once more is recognised; another without changes keeps every file.
+    assert merge("a/1", ("s1", 1, 7.0)) == (after, rows)
+    assert merge("b/0", ("s1", 4, 7.0)) == (after, rows)
+    assert seen == [([], 61), ([("s1", 5)], 1), ([], 0)]
+
+
+def test_merge_stopped_before_its_commit_is_done_again(spark, tmp_path):
+    store = LayerStore(spark, str(tmp_path / "silver"))
+    first = spark.createDataFrame([("s", (1, 2.0))], "sku string, best struct<day: int, price: double>")
+
+    def stop(old, new):
+        raise RuntimeError("stopped")
+
+    with pytest.raises(RuntimeError, match="stopped"):
+        merge_first_sightings(store, first, "a/0", stop)
+    assert store.version().number == 0
+    assert len(merge_first_sightings(store, first, "a/0").of("silver")) == 1
