@@ -53,7 +53,15 @@ def base_cells(lat: Column, lon: Column) -> tuple[Column, Column]:
     )
 
 
-def _coarsen(base: Column, level: Column) -> Column:
+def level_for(span: Column) -> Column:
+    """The finest level at which ``span`` degrees take about MAX_CELLS_PER_SIDE cells or fewer."""
+    return F.least(
+        F.lit(MAX_LEVEL),
+        F.greatest(F.lit(0), F.ceil(F.log2(span / (MAX_CELLS_PER_SIDE * BASE_CELL_DEG))).cast("int")),
+    )
+
+
+def coarsen(base: Column, level: Column) -> Column:
     """Cell index at ``level`` of a base-cell index (floor division by 2**level)."""
     return F.call_function("shiftright", base, level.cast("int"))
 
@@ -84,10 +92,7 @@ def _search_cells(points: DataFrame) -> DataFrame:
     lat_lo = F.greatest(lat_lo, F.lit(-90.0))
     lat_hi = F.least(lat_hi, F.lit(90.0))
     span = F.greatest(lat_hi - lat_lo, lon_hi - lon_lo)
-    level = F.least(
-        F.lit(MAX_LEVEL),
-        F.greatest(F.lit(0), F.ceil(F.log2(span / (MAX_CELLS_PER_SIDE * BASE_CELL_DEG))).cast("int")),
-    )
+    level = level_for(span)
     lo_lat_b, lo_lon_b = base_cells(lat_lo, lon_lo)
     hi_lat_b, hi_lon_b = base_cells(lat_hi, lon_hi)
     framed = points.select(
@@ -96,10 +101,10 @@ def _search_cells(points: DataFrame) -> DataFrame:
         "longitude",
         "radius_km",
         level.alias("level"),
-        _coarsen(lo_lat_b, level).alias("lat_a"),
-        _coarsen(hi_lat_b, level).alias("lat_b"),
-        _coarsen(lo_lon_b, level).alias("lon_a"),
-        _coarsen(hi_lon_b, level).alias("lon_b"),
+        coarsen(lo_lat_b, level).alias("lat_a"),
+        coarsen(hi_lat_b, level).alias("lat_b"),
+        coarsen(lo_lon_b, level).alias("lon_a"),
+        coarsen(hi_lon_b, level).alias("lon_b"),
     )
     cells = framed.select(
         "point_id", "latitude", "longitude", "radius_km", "level",
@@ -125,7 +130,7 @@ def _search_cells(points: DataFrame) -> DataFrame:
     return cells.withColumn("interior", F.coalesce(interior, F.lit(False)))
 
 
-def _keyed_listings(listings: DataFrame, listing_cols: list[str], levels: list[int]) -> DataFrame:
+def keyed_listings(listings: DataFrame, listing_cols: list[str], levels: list[int]) -> DataFrame:
     """Valid listings with their cell at every level in ``levels``."""
     lat_b, lon_b = base_cells(F.col("latitude"), F.col("longitude"))
     valid = listings.where(valid_coordinates("latitude", "longitude")).select(
@@ -134,13 +139,13 @@ def _keyed_listings(listings: DataFrame, listing_cols: list[str], levels: list[i
     keyed = valid.withColumn("level", F.explode(F.array(*[F.lit(v) for v in levels])))
     return keyed.withColumns(
         {
-            "lat_cell": _coarsen(F.col("lat_base"), F.col("level")),
-            "lon_cell": _coarsen(F.col("lon_base"), F.col("level")),
+            "lat_cell": coarsen(F.col("lat_base"), F.col("level")),
+            "lon_cell": coarsen(F.col("lon_base"), F.col("level")),
         }
     ).drop("lat_base", "lon_base")
 
 
-def _levels_in_use(cells: DataFrame) -> list[int]:
+def levels_in_use(cells: DataFrame) -> list[int]:
     # At most MAX_LEVEL + 1 distinct values.
     return sorted(r[0] for r in cells.select("level").distinct().collect()) or [0]
 
@@ -162,8 +167,8 @@ def cell_summary(listings: DataFrame, levels: list[int]) -> DataFrame:
     rolled = base.withColumn("level", F.explode(F.array(*[F.lit(v) for v in levels])))
     return rolled.groupBy(
         "level",
-        _coarsen(F.col("lat_base"), F.col("level")).alias("lat_cell"),
-        _coarsen(F.col("lon_base"), F.col("level")).alias("lon_cell"),
+        coarsen(F.col("lat_base"), F.col("level")).alias("lat_cell"),
+        coarsen(F.col("lon_base"), F.col("level")).alias("lon_cell"),
     ).agg(F.sum("n").alias("n"), F.sum("priced").alias("priced"), F.sum("psum").alias("psum"))
 
 
@@ -188,7 +193,7 @@ def pairs_within(
         "point_id", F.col("latitude").alias("c_lat"), F.col("longitude").alias("c_lon"),
         "radius_km", "level", "lat_cell", "lon_cell",
     )
-    keyed = _keyed_listings(listings, listing_cols, levels if levels is not None else _levels_in_use(cells))
+    keyed = keyed_listings(listings, listing_cols, levels if levels is not None else levels_in_use(cells))
     joined = keyed.join(cells, ["level", "lat_cell", "lon_cell"])
     dist = great_circle_km("latitude", "longitude", "c_lat", "c_lon")
     return (
@@ -205,7 +210,7 @@ def radius_aggregates(silver: DataFrame, points: DataFrame) -> DataFrame:
     per-listing distances.  Centres with nothing in range are absent.
     """
     cells = _search_cells(points)
-    levels = _levels_in_use(cells)
+    levels = levels_in_use(cells)
     summary = cell_summary(silver, levels)
     inner = (
         cells.where("interior")
@@ -278,8 +283,8 @@ def knn_search_radius(points: DataFrame, summary: DataFrame, k: int) -> DataFram
         "latitude",
         "longitude",
         "level",
-        _coarsen(F.col("lat_base"), F.col("level")).alias("c_lat"),
-        _coarsen(F.col("lon_base"), F.col("level")).alias("c_lon"),
+        coarsen(F.col("lat_base"), F.col("level")).alias("c_lat"),
+        coarsen(F.col("lon_base"), F.col("level")).alias("c_lon"),
     )
     block = around.withColumn("d_lat", F.explode(steps)).withColumn("d_lon", F.explode(steps))
     block = block.withColumns(

@@ -26,13 +26,15 @@ from listingkit.operators import (
     market,
     metrics,
     models,
+    page_changes,
+    price_index,
     properties,
     quality,
     radius,
     search,
 )
 from listingkit.plans import bronze as bronze_plans
-from listingkit.plans import daily
+from listingkit.plans import daily, day_sketches
 from listingkit.plans import gold as gold_plans
 from listingkit.plans import history as history_plans
 from listingkit.plans import refresh as refresh_plans
@@ -669,3 +671,20 @@ def days_on_market_by_category_month(spark: SparkSession, tables_dir: str) -> Da
 def listing_comparable_values(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What each listing is worth by the ten most comparable ones near it, and how its price compares."""
     return comparables.comparable_values(silver(spark, tables_dir))
+
+
+def repeat_listing_price_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weekly asking-price index that compares each listing only with itself."""
+    return price_index.repeat_listing_price_index(bronze(spark, tables_dir))
+
+
+def result_page_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Listings that appeared, vanished or got another price between two fetches of a result page."""
+    return page_changes.result_page_changes(pages.scan_pages(spark, f"{tables_dir.rstrip('/')}/listing_pages.parquet", ("fetched_at",)))
+
+
+def approx_distinct_skus_by_period(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """About how many distinct listings each span of weeks saw, and how many stayed, from stored daily summaries."""
+    root = _run_root(spark, "approx_distinct_skus_by_period")
+    day_sketches.add_days(bronze(spark, tables_dir), root)
+    return day_sketches.distinct_by_weeks(day_sketches.read_days(spark, root))
