@@ -9,21 +9,22 @@ from __future__ import annotations
 
 import re
 from collections import Counter, defaultdict
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from dataclasses import dataclass
 from itertools import filterfalse
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from xxhash import xxh3_64_intdigest
 
 from listingkit.llm.common import add_text_columns, read_table, remainder, sample_rows, ship_package
 
-# Documents that the frequencies are taken from, at most, and terms chosen for each language.
+# Documents that the frequencies are taken from, at most.
 TRAINING_ROWS = 20_000
-KNOWN_TERMS = 300_000
 LONGEST_GRAM = 4
 REMEMBERED = 300_000
 UNDETERMINED = "und"
@@ -41,28 +42,45 @@ def _word_grams(word: str, n: int) -> list[str]:
     return [marked[i : i + n] for i in range(len(marked) - n + 1)]
 
 
+def _hashes(terms: Collection[str]) -> np.ndarray:
+    return np.fromiter(map(xxh3_64_intdigest, terms), np.uint64, len(terms)).view(np.int64)
+
+
 @dataclass
 class LanguageModel:
-    """Log frequency of each known word ("=word") and gram in each language."""
+    """Log frequency of each known word ("=word") and gram in each language, by the term's hash in rising order."""
 
     languages: list[str]
-    row_of: dict[str, int]
+    terms: np.ndarray
     log_frequency: np.ndarray
 
-    def word(self, word: str) -> np.ndarray:
-        if (row := self.row_of.get(f"={word}")) is not None:
-            return self.log_frequency[row]
+    def find(self, terms: Collection[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The terms' rows, and which of them are known."""
+        hashes = _hashes(terms)
+        rows = np.minimum(np.searchsorted(self.terms, hashes), len(self.terms) - 1)
+        return rows, self.terms[rows] == hashes
+
+    def spelled(self, word: str) -> np.ndarray:
+        """An unseen word's score: the mean of its known grams of the first length that has any."""
         for n in range(LONGEST_GRAM, 0, -1):
-            if known := [r for g in _word_grams(word, n) if (r := self.row_of.get(g)) is not None]:
-                return self.log_frequency[known].mean(0)
+            rows, known = self.find(_word_grams(word, n))
+            if known.any():
+                return self.log_frequency[rows[known]].mean(0)
         return np.zeros(len(self.languages), np.float32)
 
+    def words(self, words: list[str]) -> np.ndarray:
+        """One row of scores for each word."""
+        rows, known = self.find([f"={w}" for w in words])
+        scores = self.log_frequency[rows]
+        for i in np.flatnonzero(~known):
+            scores[i] = self.spelled(words[i])
+        return scores
+
 
 def learn_languages(documents: DataFrame, learn: Column, rows: int = TRAINING_ROWS) -> LanguageModel:
     """Frequencies from at most ``rows`` documents that ``learn`` admits and whose lang isn't NULL.
 
-    Each language's most frequent terms stay, KNOWN_TERMS at most, with their
-    counts in all languages.
+    Every term of these documents counts, however rare.
     """
     ship_package(documents.sparkSession)
     fit = documents.where(learn & F.col("lang").isNotNull() & F.col("text").isNotNull())
@@ -80,30 +98,22 @@ def learn_languages(documents: DataFrame, learn: Column, rows: int = TRAINING_RO
                 for size in range(1, LONGEST_GRAM + 1):
                     for gram in _word_grams(word, size):
                         terms[gram] += n
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([lang] * len(terms)), pa.array(list(terms)), pa.array(list(terms.values()), pa.int64())],
-                ["lang", "term", "n"],
-            )
-
-    counted = sample.mapInArrow(count, "lang string, term string, n long").groupBy("lang", "term").agg(F.sum("n").alias("n"))
-    counted = counted.persist()
-    place = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "term"))
-    chosen = counted.where("n > 1").withColumn("place", place).where(F.col("place") <= KNOWN_TERMS).select("term").distinct()
-    most = counted.join(chosen, "term").orderBy("term", "lang").toArrow()
-    counted.unpersist()
-    langs, terms, n = (most[c].to_pylist() for c in ("lang", "term", "n"))
-    languages = sorted(set(langs))
-    row_of = {term: i for i, term in enumerate(dict.fromkeys(terms))}
-    table = np.zeros((len(row_of), len(languages)), np.float64)
-    column = {lang: i for i, lang in enumerate(languages)}
-    for lang, term, times in zip(langs, terms, n, strict=True):
-        table[row_of[term], column[lang]] = times
-    # Words and grams of each length are distributions of their own.
-    kind = np.array([0 if t[0] == "=" and len(t) > 1 else len(t) for t in row_of], int)
-    for k in set(kind.tolist()):
-        part = table[kind == k] + 0.5
-        table[kind == k] = np.log(part / part.sum(0))
-    return LanguageModel(languages, row_of, table.astype(np.float32))
+            # Words and grams of each length are distributions of their own.
+            kinds = [0 if t[0] == "=" else len(t) for t in terms]
+            columns = [pa.array([lang] * len(terms)), pa.array(_hashes(terms)), pa.array(kinds, pa.int32()), pa.array(list(terms.values()), pa.int64())]
+            yield pa.RecordBatch.from_arrays(columns, ["lang", "term", "kind", "n"])
+
+    counted = sample.mapInArrow(count, "lang string, term long, kind int, n long")
+    found = counted.groupBy("lang", "term", "kind").agg(F.sum("n").alias("n")).toArrow()
+    languages = sorted(found["lang"].unique().to_pylist())
+    terms, first, row = np.unique(found["term"].to_numpy(), return_index=True, return_inverse=True)
+    table = np.full((len(terms), len(languages)), 0.5, np.float32)
+    table[row, pc.index_in(found["lang"], pa.array(languages, pa.string())).to_numpy()] += found["n"].to_numpy()
+    kind = found["kind"].to_numpy()[first]
+    for k in range(LONGEST_GRAM + 1):
+        part = table[kind == k]
+        table[kind == k] = np.log(part / part.sum(0, np.float64))
+    return LanguageModel(languages, terms, table)
 
 
 def detect_language(documents: DataFrame, model: LanguageModel) -> DataFrame:
@@ -134,9 +144,9 @@ def detect_language(documents: DataFrame, model: LanguageModel) -> DataFrame:
                     if len(known) + len(new) > REMEMBERED:
                         known.clear()
                         new = set(part)
-                    for word in new:
-                        rows[len(known)] = model.word(word)
-                        known[word] = len(known)
+                    if new:
+                        rows[len(known) : len(known) + len(new)] = model.words(list(new))
+                        known.update(zip(new, range(len(known), len(known) + len(new)), strict=True))
                     total += rows[np.fromiter(map(known.__getitem__, part), np.int64, len(part))].sum(0, np.float64)
                 share = np.exp(total - total.max())
                 best.append(model.languages[int(share.argmax())])

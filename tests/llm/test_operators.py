@@ -276,15 +276,30 @@ def test_language(spark, nothing):
     assert {r.lang_pred for r in language.detect_language(documents, unlearned).collect()} == {"und"}
 
 
-def test_rare_languages_keep_their_terms(spark, monkeypatch):
-    monkeypatch.setattr(language, "KNOWN_TERMS", 25)
-    rows = [(i, "the of the of", "en") for i in range(40)] + [(50, "été forêt été forêt the", "fr")]
+def test_every_term_counts_and_unseen_words_back_off(spark):
+    rows = [(i, "the of the of", "en") for i in range(40)] + [(50, "été forêt été forêt the unique", "fr")]
     documents = spark.createDataFrame(rows, "doc_id long, text string, lang string")
     model = language.learn_languages(documents, F.lit(True))
-    assert model.languages == ["en", "fr"] and "=forêt" in model.row_of
-    # A term chosen for one language keeps its single use in the other.
-    the, of = (model.log_frequency[model.row_of[term]][1] for term in ("=the", "=of"))
-    assert the > of
+    assert model.languages == ["en", "fr"]
+    words = Counter(w for _, text, _ in rows for w in text.split())
+    assert model.find([f"={w}" for w in words])[1].all()
+
+    def log_shares(terms_of, term):
+        """ln of the term's share in each language, half a count added to every term."""
+        counts = {lang: Counter(t for _, text, own in rows if own == lang for w in text.split() for t in terms_of(w)) for lang in ("en", "fr")}
+        kinds = len(counts["en"] | counts["fr"])
+        return [math.log((c[term] + 0.5) / (c.total() + 0.5 * kinds)) for c in counts.values()]
+
+    def grams(n):
+        return lambda w: [f"<{w}>"[i : i + n] for i in range(len(w) + 3 - n)]
+
+    scores = model.words(["the", "unique", "thé", "foret", "zzz"])
+    assert scores[0] == pytest.approx(log_shares(lambda w: [w], "the"), rel=1e-5)
+    assert scores[1] == pytest.approx(log_shares(lambda w: [w], "unique"), rel=1e-5)
+    # "thé" shares no four letters with a known word, but the three of "<th"; "foret" shares "<for".
+    assert scores[2] == pytest.approx(log_shares(grams(3), "<th"), rel=1e-5)
+    assert scores[3] == pytest.approx(log_shares(grams(4), "<for"), rel=1e-5)
+    assert scores[4].tolist() == [0.0, 0.0]
 
 
 def test_likelihood(documents, nothing, rows):
