@@ -12,7 +12,8 @@ gathered in one task.  Instead:
    whose ranks lie safely below and above the target rank;
 2. one grouping counts, per group, the values below ``lo`` and each
    distinct value inside the bracket;
-3. a window over those few bracketed values finds the exact answer.
+3. a window over those few bracketed values finds the exact answer, and the
+   counts confirm that it lies inside the bracket; the job fails if it doesn't.
 
 The sketch's rank error is at most ``n / ACCURACY``, and the bracket reaches
 ``MARGIN`` (three times that error) of n to each side, so the answer always
@@ -109,10 +110,16 @@ def exact_quantiles(
         .orderBy(F.col("__v").asc_nulls_first())
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    hits = counted.withColumn("__cum", F.sum("c").over(cum)).where(
-        F.col("__v").isNotNull() & (F.col("__cum") >= F.col("t"))
+    ranked = counted.withColumn("__cum", F.sum("c").over(cum))
+    inside = F.col("__v").isNotNull()
+    answers = ranked.groupBy(*group_by, "q").agg(
+        F.min(F.when(inside & (F.col("__cum") >= F.col("t")), F.col("__v"))).alias("v"),
+        F.bool_or(~inside & (F.col("__cum") >= F.col("t"))).alias("below"),
     )
-    answers = hits.groupBy(*group_by, "q").agg(F.min("__v").alias("v"))
+    # Never a wrong answer: the counts tell whether the target rank lies outside the bracket.
+    missed = F.col("below") | F.col("v").isNull()
+    outside = F.raise_error(F.lit("a quantile lies outside its sketch's bracket; raise ACCURACY or MARGIN")).cast("double")
+    answers = answers.withColumn("v", F.when(missed, outside).otherwise(F.col("v")))
     wide = answers.groupBy(*group_by).pivot("q", list(qs)).agg(F.first("v"))
     counts = sketch.select(*group_by, "n")
     out = _null_safe_join(counts, wide, group_by, "left")

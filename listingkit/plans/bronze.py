@@ -60,10 +60,15 @@ def pages_to_bronze(pages: DataFrame, ingest_date: dt.date | str | None = None,
     """
     carry = ("fetched_at",) if day_from_fetch else ()
     per_page = page_cards(distinct_ok_pages(pages), carry).dropDuplicates(["page_id"])
-    cards = explode_cards(per_page, carry)
-    day = F.to_date("fetched_at") if day_from_fetch else date_value(ingest_date)
-    rows = listing_fields(cards, ("page_id", "pos", *carry)).withColumn("date_ingested", day.cast("date"))
-    return rows.select(*BRONZE_COLUMNS)
+    return parsed_to_bronze(per_page, None if day_from_fetch else date_value(ingest_date))
+
+
+def parsed_to_bronze(per_page: DataFrame, day: Column | None = None) -> DataFrame:
+    """Bronze rows of parsed pages (see ``page_cards``), dated ``day`` or, when None, the day of ``fetched_at``."""
+    carry = ("fetched_at",) if day is None else ()
+    day = F.to_date("fetched_at") if day is None else day
+    rows = listing_fields(explode_cards(per_page, carry), ("page_id", "pos", *carry))
+    return rows.withColumn("date_ingested", day.cast("date")).select(*BRONZE_COLUMNS)
 
 
 def load_bronze(

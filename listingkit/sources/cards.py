@@ -116,7 +116,7 @@ def page_cards(
     inp = pages.select("page_id", *carry, "html")
     # Pages are parsed where they are read.  Only a table that fits a single
     # split (128 MB unless configured otherwise) is spread over the cores first.
-    if inp.rdd.getNumPartitions() == 1:
+    if not inp.isStreaming and inp.rdd.getNumPartitions() == 1:
         inp = inp.repartition(pages.sparkSession.sparkContext.defaultParallelism)
     out_schema = T.StructType(
         [T.StructField("page_id", T.LongType())]

@@ -29,10 +29,11 @@ from pyspark.sql import types as T
 from listingkit.functions.parse import lenient_double, positive_finite, split_geo_point, truncating_int
 from listingkit.operators.history import has_sku
 from listingkit.functions.geo import check_centre, great_circle_km
-from listingkit.plans.bronze import pages_to_bronze
+from listingkit.plans.bronze import parsed_to_bronze
 from listingkit.plans.upserts import SILVER, merge_first_sightings
 from listingkit.plans.versions import LayerStore
 from listingkit.schemas import BRONZE_COLUMNS, BRONZE_SCHEMA, DEFAULT_RADIUS_KM
+from listingkit.sources.cards import page_cards
 from listingkit.sources.pages import conform_pages, is_ok
 
 PAGE_STREAM_SCHEMA = T.StructType(
@@ -113,24 +114,28 @@ def pages_to_bronze_stream(
 ):
     """Parse pages into bronze rows as they arrive, each page_id exactly once.
 
-    The stream drops page_ids it has already seen (Spark's streaming
-    de-duplication, with the seen ids in the checkpointed state store), so
-    every micro-batch holds first arrivals only.  Successful pages are parsed
-    with ``date_ingested`` = the calendar date of the fetch; the others go to
-    the failed-pages sink.
+    Pages are parsed where they are read.  Only then does the stream drop the
+    page_ids it has already seen (Spark's streaming de-duplication, with the seen
+    ids in the checkpointed state store), so cards are shuffled for it and
+    not whole pages.  Successful pages give rows with ``date_ingested`` = the
+    calendar date of the fetch; the others go to the failed-pages sink.
     """
     stream = read_table_stream(spark, pages_path, PAGE_STREAM_SCHEMA, max_files_per_trigger)
-    first_arrivals = stream.dropDuplicates(["page_id"])
+    pages = conform_pages(stream, ("fetched_at",)).withColumns(
+        {"failed_html": F.when(~is_ok(), F.col("html")), "html": F.when(is_ok(), F.col("html"))}
+    )
+    parsed = page_cards(pages, ("url", "status_code", "fetched_at", "failed_html"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        pages = conform_pages(batch, ("fetched_at",))
-        rows = pages_to_bronze(pages, day_from_fetch=True)
-        rows.write.mode("overwrite").parquet(_batch_path(f"{bronze_root.rstrip('/')}/rows", batch_id))
-        pages.where(~is_ok()).select("page_id", "url", "status_code", "fetched_at", "html").write.mode(
-            "overwrite"
-        ).parquet(_batch_path(failed_root, batch_id))
+        batch = batch.persist()
+        parsed_to_bronze(batch).write.mode("overwrite").parquet(_batch_path(f"{bronze_root.rstrip('/')}/rows", batch_id))
+        failed = batch.where(~is_ok()).withColumnRenamed("failed_html", "html")
+        failed.select("page_id", "url", "status_code", "fetched_at", "html").write.mode("overwrite").parquet(
+            _batch_path(failed_root, batch_id)
+        )
+        batch.unpersist()
 
-    return _run(first_arrivals.writeStream.foreachBatch(handle), checkpoint, trigger)
+    return _run(parsed.dropDuplicates(["page_id"]).writeStream.foreachBatch(handle), checkpoint, trigger)
 
 
 def read_stream_bronze(spark: SparkSession, bronze_root: str) -> DataFrame:

@@ -6,6 +6,9 @@ import math
 import random
 from fractions import Fraction
 
+import pytest
+
+from listingkit.operators import quantiles
 from listingkit.operators.quantiles import exact_quantiles
 
 QS = {"p10": Fraction(1, 10), "q1": Fraction(1, 4), "med": Fraction(1, 2), "q3": Fraction(3, 4), "p99": Fraction(99, 100)}
@@ -35,3 +38,14 @@ def test_exact_quantiles_against_sorting(spark):
         assert got[g].n == len(values)
         for name, q in QS.items():
             assert got[g][name] == _lower_quantile(values, q), (g, name)
+
+
+@pytest.mark.parametrize("shift", [0.2, -0.2])
+def test_a_bracket_that_misses_fails_the_job(spark, monkeypatch, shift):
+    """Brackets that lie wholly above or below the median never give a wrong value."""
+    real = quantiles.F.percentile_approx
+    moved = lambda col, shares, accuracy: real(col, [q + shift for q in shares], accuracy)
+    monkeypatch.setattr(quantiles.F, "percentile_approx", moved)
+    df = spark.range(1000).selectExpr("1 AS g", "CAST(id AS double) AS v")
+    with pytest.raises(Exception, match="outside its sketch's bracket"):
+        exact_quantiles(df, ["g"], "v", {"med": "1/2"}).collect()

@@ -107,7 +107,9 @@ def test_page_stream_parses_each_page_once(spark, sf001, tmp_path):
     assert got.count() == want.count() and _same(got, want)
     failed = spark.read.parquet(f"{root}/failed")
     assert failed.select("page_id").distinct().count() == failed.count()
-    assert failed.where(F.col("status_code") == 200).count() == 0
+    others = {tuple(r) for r in pages.where("status_code IS NULL OR status_code <> 200").collect()}
+    assert {tuple(r) for r in failed.select(pages.columns).collect()} == others
+    assert any(status is None for _, _, status, *_ in others)
 
 
 def test_fetch_windows_drop_late_fetches(spark, tmp_path):
