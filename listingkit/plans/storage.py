@@ -49,6 +49,11 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath))
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    fs, jpath = _fs(spark, path)
+    return bool(fs.exists(jpath)) and bool(fs.getFileStatus(jpath).isDirectory())
+
+
 def unfinished_folders(spark: SparkSession, path: str, prefix: str) -> list[str]:
     """Completely written folders in ``path`` named ``prefix...`` that no run has marked finished."""
     fs, jpath = _fs(spark, path)

@@ -13,8 +13,9 @@ available and returns when done (scheduled runs); with, for example,
 ``{"processingTime": "1 minute"}`` it keeps running and returns the
 streaming query.
 
-Tables read from a stream are plain folders of Parquet files; a table stored
-as one file can be streamed through its folder with a file-name filter.
+Tables read from a stream are plain folders of Parquet files, whatever their
+name; a table stored as one file is streamed through its folder with a
+file-name filter.
 """
 
 from __future__ import annotations
@@ -30,6 +31,7 @@ from listingkit.functions.parse import lenient_double, positive_finite, split_ge
 from listingkit.operators.history import has_sku
 from listingkit.functions.geo import check_centre, great_circle_km
 from listingkit.plans.bronze import parsed_to_bronze
+from listingkit.plans.storage import is_folder
 from listingkit.plans.upserts import SILVER, merge_first_sightings
 from listingkit.plans.versions import LayerStore
 from listingkit.schemas import BRONZE_COLUMNS, BRONZE_SCHEMA, DEFAULT_RADIUS_KM
@@ -74,7 +76,7 @@ def read_table_stream(
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    if path.endswith(".parquet") and not path.endswith("/"):
+    if path.endswith(".parquet") and not is_folder(spark, path):
         folder, name = os.path.split(path)
         return reader.option("pathGlobFilter", name).parquet(folder)
     return reader.parquet(path)
