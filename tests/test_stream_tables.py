@@ -43,6 +43,7 @@ def stored(spark, tmp_path_factory):
     "report",
     [
         "category_counts_stream",
+        "daily_listing_counts_stream",
         "silver_listings_stream",
     ],
 )
