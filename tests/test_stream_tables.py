@@ -45,6 +45,7 @@ def stored(spark, tmp_path_factory):
         "category_counts_stream",
         "daily_listing_counts_stream",
         "fetch_status_windows_stream",
+        "pages_to_bronze_stream",
         "silver_listings_stream",
     ],
 )
