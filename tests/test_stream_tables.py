@@ -46,6 +46,7 @@ def stored(spark, tmp_path_factory):
         "daily_listing_counts_stream",
         "fetch_status_windows_stream",
         "pages_to_bronze_stream",
+        "price_drop_alerts_stream",
         "silver_listings_stream",
     ],
 )
