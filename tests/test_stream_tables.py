@@ -47,6 +47,7 @@ def stored(spark, tmp_path_factory):
         "fetch_status_windows_stream",
         "pages_to_bronze_stream",
         "price_drop_alerts_stream",
+        "radius_average_stream",
         "silver_listings_stream",
     ],
 )
