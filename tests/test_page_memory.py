@@ -29,3 +29,12 @@ def _python_steps(df):
 
 def test_cards_per_page_parses_row_by_row(spark, tables):
     assert _python_steps(reports.cards_per_page(spark, tables)) == ["BatchEvalPython"]
+
+
+@pytest.mark.parametrize("report", ["bronze_listings_load"])
+def test_stored_layers_parse_without_large_batches(spark, tables, monkeypatch, report):
+    def refuse(*_args, **_options):
+        raise AssertionError("whole Arrow batches of pages would be held in Python")
+
+    monkeypatch.setattr(type(spark.range(0)), "mapInPandas", refuse)
+    assert getattr(reports, report)(spark, tables).count() == 12
