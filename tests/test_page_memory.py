@@ -31,6 +31,10 @@ def test_cards_per_page_parses_row_by_row(spark, tables):
     assert _python_steps(reports.cards_per_page(spark, tables)) == ["BatchEvalPython"]
 
 
+def test_page_changes_parse_row_by_row(spark, tables):
+    assert _python_steps(reports.result_page_changes(spark, tables)) == ["BatchEvalPython"]
+
+
 @pytest.mark.parametrize("report", ["bronze_listings_load"])
 def test_stored_layers_parse_without_large_batches(spark, tables, monkeypatch, report):
     def refuse(*_args, **_options):
