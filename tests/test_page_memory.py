@@ -35,10 +35,10 @@ def test_page_changes_parse_row_by_row(spark, tables):
     assert _python_steps(reports.result_page_changes(spark, tables)) == ["BatchEvalPython"]
 
 
-@pytest.mark.parametrize("report", ["bronze_listings_load"])
-def test_stored_layers_parse_without_large_batches(spark, tables, monkeypatch, report):
+@pytest.mark.parametrize(("report", "rows"), [("bronze_listings_load", 12), ("listing_layers_refresh", 1)])
+def test_stored_layers_parse_without_large_batches(spark, tables, monkeypatch, report, rows):
     def refuse(*_args, **_options):
         raise AssertionError("whole Arrow batches of pages would be held in Python")
 
     monkeypatch.setattr(type(spark.range(0)), "mapInPandas", refuse)
-    assert getattr(reports, report)(spark, tables).count() == 12
+    assert getattr(reports, report)(spark, tables).count() == rows
