@@ -1,10 +1,9 @@
 """Listings inside market areas drawn on the map.
 
 An area is a simple polygon, dented or not, whose edges are straight in
-latitude and longitude.  It is covered with grid cells.  Cells that no edge
-touches lie wholly inside or outside, and a small per-cell summary counts their
-listings.  Only listings in cells along an edge are tested one by one, each
-against the edges at its cell's latitudes.
+latitude and longitude.  Blocks of neighbouring listings that no edge comes
+near lie wholly inside or outside, and only their totals are read.  Only
+listings near an edge are tested one by one.
 """
 
 from __future__ import annotations
@@ -12,21 +11,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from listingkit.functions.parse import counted_price
-from listingkit.operators.search import (
-    BASE_CELL_DEG,
-    base_cells,
-    cell_summary,
-    coarsen,
-    keyed_listings,
-    level_for,
-    levels_in_use,
-)
+from listingkit.operators.blocks import polygons, totals_by_region
 
 # A listing this close to an edge, in degrees, counts as on it.
 EDGE_TOLERANCE = 1e-9
-# Cells this close to an edge are tested listing by listing; wider than the tolerance, for rounding.
-CELL_MARGIN = 1e-8
 
 
 def _side(edge: Column, lat: Column, lon: Column) -> Column:
@@ -34,12 +22,13 @@ def _side(edge: Column, lat: Column, lon: Column) -> Column:
     return (edge.x2 - edge.x1) * (lat - edge.y1) - (lon - edge.x1) * (edge.y2 - edge.y1)
 
 
-def _on_edge(edge: Column, lat: Column, lon: Column) -> Column:
+def _gap(edge: Column, lat: Column, lon: Column) -> Column:
+    """Distance from the edge in degrees."""
     dx, dy = edge.x2 - edge.x1, edge.y2 - edge.y1
     along = F.try_divide((lon - edge.x1) * dx + (lat - edge.y1) * dy, dx * dx + dy * dy)
     # Corners given twice make an edge without length.
     along = F.least(F.greatest(F.coalesce(along, F.lit(0.0)), F.lit(0.0)), F.lit(1.0))
-    return F.hypot(lon - edge.x1 - along * dx, lat - edge.y1 - along * dy) <= EDGE_TOLERANCE
+    return F.hypot(lon - edge.x1 - along * dx, lat - edge.y1 - along * dy)
 
 
 def _inside(edges: Column, lat: Column, lon: Column) -> Column:
@@ -51,61 +40,28 @@ def _inside(edges: Column, lat: Column, lon: Column) -> Column:
     return F.aggregate(edges, F.lit(False), lambda odd, edge: odd != crosses(edge))
 
 
-def _area_cells(areas: DataFrame) -> DataFrame:
-    """The cells of each area: area_id, level, lat_cell, lon_cell, ``whole`` and the edges near the cell.
+def _outlines(areas: DataFrame) -> DataFrame:
+    """Each area's corners (``lats``, ``lons``), edges and box.
 
-    An area that goes on beyond the 180° meridian is covered once more, a full
-    turn away, where its listings have their coordinates.
+    An area that goes on beyond the 180° meridian comes once more, a full turn
+    away, where its listings have their coordinates.
     """
-    following = lambda i: F.get("corners", (i + 1) % F.size("corners"))
     turned = areas.withColumn("turn", F.explode(F.array(*[F.lit(t) for t in (-360.0, 0.0, 360.0)])))
-    edges = F.transform(
-        "corners",
-        lambda corner, i: F.struct(
-            corner.latitude.alias("y1"),
-            (corner.longitude + F.col("turn")).alias("x1"),
-            following(i).latitude.alias("y2"),
-            (following(i).longitude + F.col("turn")).alias("x2"),
-        ),
-    )
-    lats, lons = F.col("edges.y1"), F.col("edges.x1")
-    framed = turned.select("area_id", edges.alias("edges")).select(
-        "area_id",
-        "edges",
-        F.greatest(F.array_min(lats) - CELL_MARGIN, F.lit(-90.0)).alias("south"),
-        F.least(F.array_max(lats) + CELL_MARGIN, F.lit(90.0)).alias("north"),
-        F.greatest(F.array_min(lons) - CELL_MARGIN, F.lit(-180.0)).alias("west"),
-        F.least(F.array_max(lons) + CELL_MARGIN, F.lit(180.0)).alias("east"),
-    ).where("south <= north and west <= east")
-    level = level_for(F.greatest(F.col("north") - F.col("south"), F.col("east") - F.col("west")))
-    (lat_a, lon_a), (lat_b, lon_b) = (base_cells(F.col(y), F.col(x)) for y, x in (("south", "west"), ("north", "east")))
-    framed = framed.withColumn("level", level)
-    rows = framed.withColumn("lat_cell", F.explode(F.sequence(*[coarsen(c, F.col("level")) for c in (lat_a, lat_b)])))
-    cells = rows.withColumn("lon_cell", F.explode(F.sequence(*[coarsen(c, F.col("level")) for c in (lon_a, lon_b)])))
-
-    width = F.lit(BASE_CELL_DEG) * F.pow(F.lit(2.0), F.col("level"))
-    south, west = F.col("lat_cell") * width, F.col("lon_cell") * width
-    north, east = south + width, west + width
-
-    def at_latitudes(edge: Column) -> Column:
-        return (F.greatest(edge.y1, edge.y2) >= south - CELL_MARGIN) & (F.least(edge.y1, edge.y2) <= north + CELL_MARGIN)
-
-    def touches(edge: Column) -> Column:
-        sides = [_side(edge, lat, lon) for lat in (south, north) for lon in (west, east)]
-        margin = CELL_MARGIN * (1 + F.abs(edge.x2 - edge.x1) + F.abs(edge.y2 - edge.y1))
-        return (
-            (F.greatest(edge.x1, edge.x2) >= west - CELL_MARGIN)
-            & (F.least(edge.x1, edge.x2) <= east + CELL_MARGIN)
-            & (F.least(*sides) <= margin)
-            & (F.greatest(*sides) >= -margin)
-        )
-
-    near = cells.withColumn("edges", F.filter("edges", at_latitudes))
-    split = near.withColumn("whole", ~F.exists("edges", touches))
-    centre_inside = _inside(F.col("edges"), south + width / 2, west + width / 2)
-    return split.where(~F.col("whole") | centre_inside).select(
-        "area_id", "level", "lat_cell", "lon_cell", "whole", F.when(~F.col("whole"), F.col("edges")).alias("edges")
-    )
+    lats, lons = F.col("corners.latitude"), F.transform("corners.longitude", lambda lon: lon + F.col("turn"))
+    corners = turned.select("area_id", lats.alias("lats"), lons.alias("lons"))
+
+    def edge(y1: Column, i: Column) -> Column:
+        following = (i + 1) % F.size("lats")
+        ends = {"y1": y1, "x1": F.get("lons", i), "y2": F.get("lats", following), "x2": F.get("lons", following)}
+        return F.struct(*[value.alias(name) for name, value in ends.items()])
+
+    boxes = {
+        "south": F.greatest(F.array_min("lats") - EDGE_TOLERANCE, F.lit(-90.0)),
+        "north": F.least(F.array_max("lats") + EDGE_TOLERANCE, F.lit(90.0)),
+        "west": F.greatest(F.array_min("lons") - EDGE_TOLERANCE, F.lit(-180.0)),
+        "east": F.least(F.array_max("lons") + EDGE_TOLERANCE, F.lit(180.0)),
+    }
+    return corners.withColumns(boxes | {"edges": F.transform("lats", edge)}).where("south <= north and west <= east")
 
 
 def listings_by_area(listings: DataFrame, areas: DataFrame) -> DataFrame:
@@ -118,24 +74,14 @@ def listings_by_area(listings: DataFrame, areas: DataFrame) -> DataFrame:
     without listings, or without corners, gets a row of zeros.  Listings with
     missing or impossible coordinates are in no area; NaN prices don't count.
     """
-    listings = listings.select("price", "latitude", "longitude")
-    cells = _area_cells(areas.where(F.size("corners") > 0))
-    levels = levels_in_use(cells)
-    key = ["level", "lat_cell", "lon_cell"]
-    whole = cells.where("whole").select("area_id", *key).join(cell_summary(listings, levels), key)
-    tested = keyed_listings(listings, ["price"], levels).join(cells.where("not whole").drop("whole"), key)
-    lat, lon = F.col("latitude"), F.col("longitude")
-    kept = tested.where(_inside(F.col("edges"), lat, lon) | F.exists("edges", lambda edge: _on_edge(edge, lat, lon)))
-    price = counted_price("price")
-    single = kept.groupBy("area_id").agg(
-        F.count(F.lit(1)).alias("n"), F.count(price).alias("priced"), F.sum(price).alias("psum")
-    )
-    totals = whole.select("area_id", "n", "priced", "psum").unionByName(single).groupBy("area_id").agg(
-        F.sum("n").alias("listings"), F.sum("priced").alias("priced"), F.sum("psum").alias("psum")
-    )
+    outlines = _outlines(areas.where(F.size("corners") > 0))
+    lat, lon = F.col("b_lat"), F.col("b_lon")
+    gap = F.array_min(F.transform("edges", lambda edge: _gap(edge, lat, lon)))
+    inside = _inside(F.col("edges"), lat, lon)
+    totals = totals_by_region(listings, outlines, "area_id", inside, gap, polygons, EDGE_TOLERANCE)
     return areas.select("area_id").join(totals, "area_id", "left").select(
         "area_id",
-        F.coalesce("listings", F.lit(0)).cast("long").alias("listings"),
+        F.coalesce("n", F.lit(0)).cast("long").alias("listings"),
         F.coalesce("priced", F.lit(0)).cast("long").alias("priced"),
         F.when(F.col("priced") > 0, F.col("psum") / F.col("priced")).alias("avg_price"),
     )
