@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from listingkit.functions.geo import great_circle_km, valid_coordinates
 from listingkit.functions.parse import counted_price
+from listingkit.operators.blocks import KM_PER_DEGREE, circles, totals_by_region
 from listingkit.operators.quality import search_point_check
 from listingkit.plans.storage import shared_folder
 from listingkit.schemas import EARTH_RADIUS_KM
@@ -73,12 +74,8 @@ def _corner_km(lat: Column, lon: Column) -> Column:
     return F.lit(EARTH_RADIUS_KM) * F.acos(F.least(F.greatest(x, F.lit(-1.0)), F.lit(1.0)))
 
 
-def _search_cells(points: DataFrame) -> DataFrame:
-    """Each centre (point_id, latitude, longitude, radius_km) expanded to its grid cells.
-
-    Returns point_id, centre, radius, level, lat_cell, lon_cell and a flag
-    ``interior`` for cells lying entirely inside the circle.
-    """
+def _boxes(points: DataFrame) -> DataFrame:
+    """``points`` with the degrees that each circle stays within: south, north, west, east."""
     lat, lon, r = F.col("latitude"), F.col("longitude"), F.col("radius_km")
     delta = r / EARTH_RADIUS_KM
     dlat = F.degrees(delta) * 1.000001 + 1e-9
@@ -89,8 +86,19 @@ def _search_cells(points: DataFrame) -> DataFrame:
     wraps = reaches_pole | (lon - dlon < -180.0) | (lon + dlon > 180.0)
     lon_lo = F.when(wraps, F.lit(-180.0)).otherwise(lon - dlon)
     lon_hi = F.when(wraps, F.lit(180.0)).otherwise(lon + dlon)
-    lat_lo = F.greatest(lat_lo, F.lit(-90.0))
-    lat_hi = F.least(lat_hi, F.lit(90.0))
+    return points.withColumns(
+        {"south": F.greatest(lat_lo, F.lit(-90.0)), "north": F.least(lat_hi, F.lit(90.0)), "west": lon_lo, "east": lon_hi}
+    )
+
+
+def _search_cells(points: DataFrame) -> DataFrame:
+    """Each centre (point_id, latitude, longitude, radius_km) expanded to its grid cells.
+
+    Returns point_id, centre, radius, level, lat_cell, lon_cell and a flag
+    ``interior`` for cells lying entirely inside the circle.
+    """
+    points = _boxes(points)
+    lat_lo, lat_hi, lon_lo, lon_hi = (F.col(c) for c in ("south", "north", "west", "east"))
     span = F.greatest(lat_hi - lat_lo, lon_hi - lon_lo)
     level = level_for(span)
     lo_lat_b, lo_lon_b = base_cells(lat_lo, lon_lo)
@@ -206,26 +214,12 @@ def pairs_within(
 def radius_aggregates(silver: DataFrame, points: DataFrame) -> DataFrame:
     """Per centre: listings within its radius, priced listings and their price sum.
 
-    Interior cells come from the per-cell summary; boundary cells from exact
-    per-listing distances.  Centres with nothing in range are absent.
+    Centres with nothing in range are absent.
     """
-    cells = _search_cells(points)
-    levels = levels_in_use(cells)
-    summary = cell_summary(silver, levels)
-    inner = (
-        cells.where("interior")
-        .select("point_id", "level", "lat_cell", "lon_cell")
-        .join(summary, ["level", "lat_cell", "lon_cell"])
-        .groupBy("point_id")
-        .agg(F.sum("n").alias("n"), F.sum("priced").alias("priced"), F.sum("psum").alias("psum"))
-    )
-    edge_pairs = pairs_within(silver, points, ["price"], cells.where(~F.col("interior")), levels)
-    edge = edge_pairs.select("point_id", counted_price("price").alias("p")).groupBy("point_id").agg(
-        F.count(F.lit(1)).alias("n"), F.count("p").alias("priced"), F.sum("p").alias("psum")
-    )
-    return inner.unionByName(edge).groupBy("point_id").agg(
-        F.sum("n").alias("listings"), F.sum("priced").alias("priced"), F.sum("psum").alias("psum")
-    )
+    placed = _boxes(points.select("point_id", "latitude", "longitude", "radius_km"))
+    beyond = great_circle_km("b_lat", "b_lon", "latitude", "longitude") - F.col("radius_km")
+    found = totals_by_region(silver, placed, "point_id", beyond <= 0, F.abs(beyond) / KM_PER_DEGREE, circles)
+    return found.withColumnRenamed("n", "listings")
 
 
 def radius_price_by_point(silver: DataFrame, points: DataFrame) -> DataFrame:
