@@ -1,20 +1,9 @@
 """Buyer-search questions: listings near many search centres at once.
 
-Pairing every centre with every listing would be a cross join.  Instead the
-sphere is cut into latitude/longitude grid cells.  A *base cell* is a
-``BASE_CELL_DEG`` square; a cell of level ``l`` is a block of ``2**l`` by
-``2**l`` base cells, so every listing has exactly one cell per level and all
-levels nest.  Each centre expands into the cells of one level (chosen from
-its radius, so that it touches at most about ``MAX_CELLS_PER_SIDE`` cells per
-side) that its circle's bounding box touches, and meets listings in an
-equi-join on the cell.
-
-Cells whose four corners all lie well inside a centre's circle are counted
-from a small per-cell summary (listings, priced listings, price sum) instead
-of listing by listing; only listings in the circle's boundary cells are
-paired with the centre and tested with the exact distance.  In a dense area
-most listings sit in interior cells, so the pairs that are shuffled grow with
-the circle's perimeter rather than its area.
+Pairing every centre with every listing would be a cross join.  Instead
+listings lie in blocks of near neighbours (see ``operators.blocks``), and a
+centre meets only the blocks that its circle may touch.  Counts and averages
+need no pairs at all but near the circle's edge.
 """
 
 from __future__ import annotations
@@ -25,25 +14,22 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from listingkit.functions.geo import great_circle_km, valid_coordinates
-from listingkit.functions.parse import counted_price
-from listingkit.operators.blocks import KM_PER_DEGREE, circles, totals_by_region
+from listingkit.operators.blocks import KM_PER_DEGREE, block_bounds, circles, in_blocks, meet_blocks, totals_by_region
 from listingkit.operators.quality import search_point_check
 from listingkit.plans.storage import shared_folder
 from listingkit.schemas import EARTH_RADIUS_KM
 
-# Base cells are 1/64 degree (about 1.7 km); a binary fraction, so cell
-# indexes are exact multiplications rather than rounded divisions.
-CELLS_PER_DEGREE = 64
+# Listings per block where centres are paired with single listings.
+PAIR_BLOCK = 256
+# Cells of level 0 have this many to a degree (about 100 m each), a binary fraction, so cell
+# indexes are exact multiplications.  Each level doubles the side, up to one cell for all.
+CELLS_PER_DEGREE = 1024
 BASE_CELL_DEG = 1.0 / CELLS_PER_DEGREE
-MAX_CELLS_PER_SIDE = 24
-# Coarsest level: a single cell spans more than the whole sphere.
-MAX_LEVEL = 15
+MAX_LEVEL = 19
 # Half the circumference: a radius that reaches every point of the sphere.
 WHOLE_SPHERE_KM = math.pi * EARTH_RADIUS_KM
-# Interior cells are only trusted for circles well below a quarter of the globe,
-# where the farthest point of a cell from the centre is one of its corners.
-INTERIOR_MAX_RADIUS_KM = 2000.0
-INTERIOR_MARGIN_KM = 1e-6
+# Distances of nearly equal points are only good to some centimetres.
+MARGIN_KM = 1e-4
 
 
 def base_cells(lat: Column, lon: Column) -> tuple[Column, Column]:
@@ -54,14 +40,6 @@ def base_cells(lat: Column, lon: Column) -> tuple[Column, Column]:
     )
 
 
-def level_for(span: Column) -> Column:
-    """The finest level at which ``span`` degrees take about MAX_CELLS_PER_SIDE cells or fewer."""
-    return F.least(
-        F.lit(MAX_LEVEL),
-        F.greatest(F.lit(0), F.ceil(F.log2(span / (MAX_CELLS_PER_SIDE * BASE_CELL_DEG))).cast("int")),
-    )
-
-
 def coarsen(base: Column, level: Column) -> Column:
     """Cell index at ``level`` of a base-cell index (floor division by 2**level)."""
     return F.call_function("shiftright", base, level.cast("int"))
@@ -91,124 +69,50 @@ def _boxes(points: DataFrame) -> DataFrame:
     )
 
 
-def _search_cells(points: DataFrame) -> DataFrame:
-    """Each centre (point_id, latitude, longitude, radius_km) expanded to its grid cells.
-
-    Returns point_id, centre, radius, level, lat_cell, lon_cell and a flag
-    ``interior`` for cells lying entirely inside the circle.
-    """
-    points = _boxes(points)
-    lat_lo, lat_hi, lon_lo, lon_hi = (F.col(c) for c in ("south", "north", "west", "east"))
-    span = F.greatest(lat_hi - lat_lo, lon_hi - lon_lo)
-    level = level_for(span)
-    lo_lat_b, lo_lon_b = base_cells(lat_lo, lon_lo)
-    hi_lat_b, hi_lon_b = base_cells(lat_hi, lon_hi)
-    framed = points.select(
-        "point_id",
-        "latitude",
-        "longitude",
-        "radius_km",
-        level.alias("level"),
-        coarsen(lo_lat_b, level).alias("lat_a"),
-        coarsen(hi_lat_b, level).alias("lat_b"),
-        coarsen(lo_lon_b, level).alias("lon_a"),
-        coarsen(hi_lon_b, level).alias("lon_b"),
-    )
-    cells = framed.select(
-        "point_id", "latitude", "longitude", "radius_km", "level",
-        F.explode(F.sequence("lat_a", "lat_b")).alias("lat_cell"), "lon_a", "lon_b",
-    ).select(
-        "point_id", "latitude", "longitude", "radius_km", "level", "lat_cell",
-        F.explode(F.sequence("lon_a", "lon_b")).alias("lon_cell"),
-    )
-    # Cell corners in degrees (clamped to the valid range listings live in).
-    width = F.lit(BASE_CELL_DEG) * F.pow(F.lit(2.0), F.col("level"))
-    south = F.greatest(F.col("lat_cell") * width, F.lit(-90.0))
-    north = F.least((F.col("lat_cell") + 1) * width, F.lit(90.0))
-    west = F.greatest(F.col("lon_cell") * width, F.lit(-180.0))
-    east = F.least((F.col("lon_cell") + 1) * width, F.lit(180.0))
-    corners = [_corner_km(a, b) for a in (south, north) for b in (west, east)]
-    far = F.greatest(*corners)
-    near_lon = (F.abs(west - F.col("longitude")) < 90.0) & (F.abs(east - F.col("longitude")) < 90.0)
-    interior = (
-        (F.col("radius_km") <= INTERIOR_MAX_RADIUS_KM)
-        & near_lon
-        & (far <= F.col("radius_km") - INTERIOR_MARGIN_KM)
-    )
-    return cells.withColumn("interior", F.coalesce(interior, F.lit(False)))
-
-
-def keyed_listings(listings: DataFrame, listing_cols: list[str], levels: list[int]) -> DataFrame:
-    """Valid listings with their cell at every level in ``levels``."""
+def cell_summary(listings: DataFrame) -> DataFrame:
+    """Listings per (level, lat_cell, lon_cell), counted in the smallest cells and rolled up to the others."""
     lat_b, lon_b = base_cells(F.col("latitude"), F.col("longitude"))
-    valid = listings.where(valid_coordinates("latitude", "longitude")).select(
-        *listing_cols, "latitude", "longitude", lat_b.alias("lat_base"), lon_b.alias("lon_base")
-    )
-    keyed = valid.withColumn("level", F.explode(F.array(*[F.lit(v) for v in levels])))
-    return keyed.withColumns(
-        {
-            "lat_cell": coarsen(F.col("lat_base"), F.col("level")),
-            "lon_cell": coarsen(F.col("lon_base"), F.col("level")),
-        }
-    ).drop("lat_base", "lon_base")
-
-
-def levels_in_use(cells: DataFrame) -> list[int]:
-    # At most MAX_LEVEL + 1 distinct values.
-    return sorted(r[0] for r in cells.select("level").distinct().collect()) or [0]
-
-
-def cell_summary(listings: DataFrame, levels: list[int]) -> DataFrame:
-    """Per (level, cell): listings, priced listings and the sum of counted prices.
-
-    Aggregated once at base-cell resolution (map-side combine), then rolled
-    up to the coarser levels on that small table.
-    """
-    lat_b, lon_b = base_cells(F.col("latitude"), F.col("longitude"))
-    price = counted_price("price") if "price" in listings.columns else F.lit(None).cast("double")
-    base = (
-        listings.where(valid_coordinates("latitude", "longitude"))
-        .select(lat_b.alias("lat_base"), lon_b.alias("lon_base"), price.alias("p"))
-        .groupBy("lat_base", "lon_base")
-        .agg(F.count(F.lit(1)).alias("n"), F.count("p").alias("priced"), F.sum("p").alias("psum"))
-    )
-    rolled = base.withColumn("level", F.explode(F.array(*[F.lit(v) for v in levels])))
+    base = listings.groupBy(lat_b.alias("lat_base"), lon_b.alias("lon_base")).agg(F.count(F.lit(1)).alias("n"))
+    rolled = base.withColumn("level", F.explode(F.sequence(F.lit(0), F.lit(MAX_LEVEL))))
     return rolled.groupBy(
         "level",
         coarsen(F.col("lat_base"), F.col("level")).alias("lat_cell"),
         coarsen(F.col("lon_base"), F.col("level")).alias("lon_cell"),
-    ).agg(F.sum("n").alias("n"), F.sum("priced").alias("priced"), F.sum("psum").alias("psum"))
+    ).agg(F.sum("n").alias("n"))
 
 
-def pairs_within(
-    listings: DataFrame,
-    points: DataFrame,
-    listing_cols: list[str],
-    cells: DataFrame | None = None,
-    levels: list[int] | None = None,
-) -> DataFrame:
+def pairs_within(listings: DataFrame, points: DataFrame, listing_cols: list[str], nearest: int | None = None) -> DataFrame:
     """(centre, listing) pairs with the listing within the centre's radius.
 
-    ``points`` has point_id, latitude, longitude, radius_km; ``listings`` has
-    latitude and longitude plus ``listing_cols``.  Listings with invalid
-    coordinates never match.  ``cells`` restricts the search to given search
-    cells (for example the boundary cells only).  Returns point_id,
-    radius_km, the listing columns, latitude, longitude and distance_km.
+    ``points`` has point_id, latitude, longitude, radius_km and perhaps more;
+    ``listings`` has latitude and longitude plus ``listing_cols``.  Listings
+    with invalid coordinates never match.  With ``nearest``, pairs may be left
+    out that are surely not among a centre's so many nearest.  Returns the
+    points' other columns, the listing columns and distance_km.
     """
-    if cells is None:
-        cells = _search_cells(points)
-    cells = cells.select(
-        "point_id", F.col("latitude").alias("c_lat"), F.col("longitude").alias("c_lon"),
-        "radius_km", "level", "lat_cell", "lon_cell",
-    )
-    keyed = keyed_listings(listings, listing_cols, levels if levels is not None else levels_in_use(cells))
-    joined = keyed.join(cells, ["level", "lat_cell", "lon_cell"])
-    dist = great_circle_km("latitude", "longitude", "c_lat", "c_lon")
-    return (
-        joined.withColumn("distance_km", dist)
-        .where(F.col("distance_km") <= F.col("radius_km"))
-        .select("point_id", "radius_km", *listing_cols, "latitude", "longitude", "distance_km")
+    valid = listings.where(valid_coordinates("latitude", "longitude")).select(*listing_cols, "latitude", "longitude")
+    blocks = in_blocks(valid, PAIR_BLOCK)
+    tasks = int(listings.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    met = meet_blocks(_boxes(points).repartition(tasks, "point_id"), block_bounds(blocks, F.count(F.lit(1)).alias("held")))
+    middle = great_circle_km("b_lat", "b_lon", "latitude", "longitude")
+    half = F.col("half") * KM_PER_DEGREE + MARGIN_KM
+    met = met.where(middle - half <= F.col("radius_km"))
+    if nearest is not None:
+        # A block with enough listings bounds the distance of the last one wanted.
+        enough = F.min(F.when(F.col("held") >= nearest, middle + half)).over(Window.partitionBy("point_id"))
+        met = met.withColumn("radius_km", F.least("radius_km", enough)).where(middle - half <= F.col("radius_km"))
+    # Half of the distance formula is the same for all pairs of a listing or a centre.
+    a, b, a0, b0 = (F.radians(c) for c in ("latitude", "longitude", "latitude", "longitude"))
+    centres = met.select(
+        *[c for c in points.columns if c not in ("latitude", "longitude")],
+        "b_block", F.sin(a0).alias("sin0"), F.cos(a0).alias("cos0"), b0.alias("lon0"),
     )
+    placed = blocks.select(*listing_cols, "block", F.sin(a).alias("sin"), F.cos(a).alias("cos"), b.alias("lon"))
+    x = F.col("sin0") * F.col("sin") + F.col("cos0") * F.col("cos") * F.cos(F.col("lon") - F.col("lon0"))
+    distance = F.lit(EARTH_RADIUS_KM) * F.acos(F.least(F.greatest(x, F.lit(-1.0)), F.lit(1.0)))
+    pairs = centres.repartition(tasks, "b_block").join(placed.repartition(tasks, "block"), F.col("b_block") == F.col("block"))
+    found = pairs.withColumn("distance_km", distance).where(F.col("distance_km") <= F.col("radius_km"))
+    return found.drop("b_block", "block", "sin0", "cos0", "lon0", "sin", "cos", "lon")
 
 
 def radius_aggregates(silver: DataFrame, points: DataFrame) -> DataFrame:
@@ -295,7 +199,7 @@ def knn_search_radius(points: DataFrame, summary: DataFrame, k: int) -> DataFram
     east = F.least((F.col("c_lon") + 2) * width, F.lit(180.0))
     far = F.greatest(*[_corner_km(a, b) for a in (south, north) for b in (west, east)])
     corners_bound = (F.abs(west - F.col("longitude")) < 90.0) & (F.abs(east - F.col("longitude")) < 90.0)
-    radius = F.when((F.col("n") >= k) & corners_bound, far * (1 + 1e-9) + INTERIOR_MARGIN_KM)
+    radius = F.when((F.col("n") >= k) & corners_bound, far * (1 + 1e-9) + MARGIN_KM)
     best = per_level.groupBy("point_id", "latitude", "longitude").agg(F.min(radius).alias("radius_km"))
     return best.withColumn("radius_km", F.least(F.coalesce("radius_km", F.lit(WHOLE_SPHERE_KM)), F.lit(WHOLE_SPHERE_KM)))
 
@@ -304,19 +208,18 @@ def nearest_listings(silver: DataFrame, points: DataFrame, k: int = 5) -> DataFr
     """The k listings nearest to every valid search centre (ties: lower index first).
 
     A per-centre search radius that surely holds the k nearest comes from
-    the small per-cell summary (:func:`knn_search_radius`); one cell join
-    over those radii then ranks the candidates, planned with a per-partition
-    top-k, so no centre ever pairs with all listings unless fewer than k
-    are within reach.
+    the per-cell summary (:func:`knn_search_radius`).  Blocks of listings
+    within it narrow it further, so that a centre outside a city doesn't
+    pair with all of the city's listings.
     """
     located = silver.where(valid_coordinates("latitude", "longitude")).select("index", "latitude", "longitude")
-    summary = cell_summary(located, list(range(MAX_LEVEL + 1)))
+    summary = cell_summary(located)
     centres = search_point_check(points).where("valid").select("point_id", "latitude", "longitude")
     # One small row per centre, used twice below: computed once and stored in
     # the shared checkpoint folder.
     shared_folder(silver.sparkSession)
     radii = knn_search_radius(centres, summary, k).checkpoint()
-    pairs = pairs_within(located, radii, ["index"])
+    pairs = pairs_within(located, radii, ["index"], k)
     w = Window.partitionBy("point_id").orderBy(F.col("distance_km").asc(), F.col("index").asc())
     ranked = pairs.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
     return ranked.select("point_id", F.col("rank").cast("int"), "index", "distance_km")
