@@ -154,8 +154,8 @@ def search_point_alerts(silver: DataFrame, points: DataFrame, day=None) -> DataF
     latest = silver.agg(F.max("date_ingested")).scalar() if day is None else F.lit(day).cast("date")
     new = silver.where(F.col("date_ingested") == latest)
     valid_points = search_point_check(points).where("valid").select("point_id", "latitude", "longitude", "radius_km")
-    found = pairs_within(new, valid_points, ["index", "sku", "price"])
-    return found.join(points.select("point_id", "label"), "point_id").select(
+    labelled = valid_points.join(points.select("point_id", "label"), "point_id")
+    return pairs_within(new, labelled, ["index", "sku", "price"]).select(
         "point_id", "label", "index", "sku", "price", "distance_km"
     )
 

@@ -22,3 +22,15 @@ def test_nearest_listings_meet_few_others(spark):
     # The second centre's circle holds the whole city, but its nearest listings are in one corner.
     met = {r.point_id: r["count"] for r in search.pairs_within(city, radii, ["index"], 5).groupBy("point_id").count().collect()}
     assert 5 <= met[1] < 3000 and 5 <= met[2] < 3000
+
+
+def test_pairs_carry_what_is_known_of_the_centre(spark):
+    centres = [(1, 15.005, 123.005, 0.3, "a"), (2, 15.0, 123.0, 50.0, None)]
+    points = spark.createDataFrame(centres, "point_id long, latitude double, longitude double, radius_km double, label string")
+    city = _city(spark)
+    got = search.pairs_within(city, points, ["index"])
+    assert set(got.columns) == {"point_id", "radius_km", "label", "index", "distance_km"}
+    found = {(r.point_id, r.label, r["index"]) for r in got.collect()}
+    near = {p: search.great_circle_km("latitude", "longitude", lat, lon) <= km for p, lat, lon, km, _ in centres}
+    assert found == {(p, label, r["index"]) for p, *_, label in centres for r in city.where(near[p]).collect()}
+    assert 0 < sum(p == 1 for p, _, _ in found) < 6000
